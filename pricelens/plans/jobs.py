@@ -8,9 +8,11 @@ documents the parameters it accepts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import dims, register, windows
+from ..operators import audits, dims, distribution, register, selection, smoothing, timeline, ttest, windows
 from ..operators import fact as fact_ops
+from ..operators.selection import FilterSpec
 from .workspace import Workspace
 
 
@@ -111,3 +113,273 @@ def sales_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with weekday and category path."""
     ws = _ws(spark, data_dir)
     return dims.sales_with_calendar(ws.fact, ws.hierarchy)
+
+
+# ---- distributions -----------------------------------------------------------
+
+def coefficient_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change coefficients of every repricing with sales."""
+    return distribution.coefficient_slice(_ws(spark, data_dir).fact)
+
+
+def variation_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variation coefficients of every repricing with sales."""
+    return distribution.variation_coefficients(_ws(spark, data_dir).fact)
+
+
+def coefficient_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and shares of the change coefficients in 101 fixed bins."""
+    return distribution.coefficient_histogram(coefficient_slice(spark, data_dir))
+
+
+def zero_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of zero change coefficients (each, only one, all three)."""
+    return distribution.zero_indicators(coefficient_slice(spark, data_dir))
+
+
+def zero_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero coefficients per coefficient with shares of all repricings."""
+    return distribution.zero_share_table(coefficient_slice(spark, data_dir))
+
+
+def coefficient_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest value of each change coefficient."""
+    return distribution.coefficient_limits(_ws(spark, data_dir).fact)
+
+
+def approx_coefficient_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of each change coefficient."""
+    return distribution.approx_coefficient_quantiles(coefficient_slice(spark, data_dir))
+
+
+def approx_product_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct products with sales per department."""
+    return distribution.approx_product_counters(sales_with_calendar(spark, data_dir))
+
+
+def _selected_slice(spark: SparkSession, data_dir: str, spec: FilterSpec,
+                    fact: DataFrame | None = None) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    base = distribution.coefficient_slice(fact if fact is not None else ws.fact)
+    chosen = reprice_list(spark, data_dir, spec).select("product_code", "current_price_date")
+    return base.join(chosen, ["product_code", "current_price_date"], "left_semi")
+
+
+def filtered_distribution(spark: SparkSession, data_dir: str,
+                          spec: FilterSpec = selection.EXAMPLE_THRESHOLDS) -> DataFrame:
+    """Histogram of the change coefficients over the selected repricings.
+
+    Default selection: sales coefficient at least 10 after a price cut.
+    """
+    return distribution.coefficient_histogram(_selected_slice(spark, data_dir, spec))
+
+
+def selection_zero_share(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Zero-coefficient table over the selected repricings."""
+    return distribution.zero_share_table(_selected_slice(spark, data_dir, spec))
+
+
+def _both_metrics(spark: SparkSession, data_dir: str, spec: FilterSpec, build) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    old = build(_selected_slice(spark, data_dir, spec)).withColumn("metric", F.lit("old"))
+    new = build(_selected_slice(spark, data_dir, spec, ws.k_metrics)).withColumn("metric", F.lit("new"))
+    out = old.unionByName(new)
+    return out.select("metric", *[c for c in out.columns if c != "metric"])
+
+
+def new_metric_distribution(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Histogram of the old and the new (smoothed) coefficients over the selection."""
+    return _both_metrics(spark, data_dir, spec, distribution.coefficient_histogram)
+
+
+def new_metric_zero_share(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Zero-share table of the old and the new coefficients over the selection."""
+    return _both_metrics(spark, data_dir, spec, distribution.zero_share_table)
+
+
+# ---- selection ----------------------------------------------------------------
+
+def reprice_threshold_filter(spark: SparkSession, data_dir: str,
+                             spec: FilterSpec = selection.EXAMPLE_THRESHOLDS) -> DataFrame:
+    """Repricings meeting coefficient and price-change thresholds."""
+    return selection.reprice_threshold_filter(_ws(spark, data_dir).fact, spec)
+
+
+def price_range_filter(spark: SparkSession, data_dir: str, lo: float | None = None,
+                       hi: float | None = None) -> DataFrame:
+    """Products with a repricing whose new price lies in [lo, hi]."""
+    return selection.price_range_filter(_ws(spark, data_dir).fact, lo, hi)
+
+
+def status_filter(spark: SparkSession, data_dir: str, classes: tuple[str, ...] = ()) -> DataFrame:
+    """Products whose assortment class is chosen (all when none is)."""
+    return selection.status_filter(_ws(spark, data_dir).status, classes)
+
+
+def hierarchy_filter(spark: SparkSession, data_dir: str, levels: dict | None = None) -> DataFrame:
+    """Categories matching the chosen names at up to four levels."""
+    return selection.hierarchy_filter(_ws(spark, data_dir).hierarchy, levels or {})
+
+
+def hierarchy_facets(spark: SparkSession, data_dir: str, levels: dict | None = None) -> DataFrame:
+    """Cascading option lists of the four hierarchy levels."""
+    ws = _ws(spark, data_dir)
+    return selection.hierarchy_facets(ws.hierarchy, selection.hierarchy_filter(ws.hierarchy, levels or {}))
+
+
+def reprice_list(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Repricings matching every active filter."""
+    ws = _ws(spark, data_dir)
+    return selection.reprice_list(ws.fact, ws.hierarchy, ws.status, spec)
+
+
+def matching_product_codes(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Codes offered under the selection with their matching repricings."""
+    return selection.matching_product_codes(reprice_list(spark, data_dir, spec))
+
+
+def product_counters(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Matching products beside all products of the fact."""
+    return selection.product_counters(reprice_list(spark, data_dir, spec), _ws(spark, data_dir).fact)
+
+
+def price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest new price over the fact."""
+    return selection.price_bounds(_ws(spark, data_dir).fact)
+
+
+def default_product_code(spark: SparkSession, data_dir: str) -> str | None:
+    """The product a per-product view opens on: the one with most fact rows."""
+    return timeline.busiest_product_code(_ws(spark, data_dir).fact)
+
+
+def _code(spark: SparkSession, data_dir: str, product_code: str | None) -> str:
+    code = product_code if product_code is not None else default_product_code(spark, data_dir)
+    return code if code is not None else ""
+
+
+def product_id_lookup(spark: SparkSession, data_dir: str, product_code: str | None = None) -> DataFrame:
+    """Internal product ids behind a product code."""
+    return selection.product_id_lookup(_ws(spark, data_dir).fact, _code(spark, data_dir, product_code))
+
+
+def reprice_options(spark: SparkSession, data_dir: str, product_code: str | None = None) -> DataFrame:
+    """Labelled repricing dates of one product."""
+    return selection.reprice_options(_ws(spark, data_dir).fact, _code(spark, data_dir, product_code))
+
+
+def reprice_date_filter(spark: SparkSession, data_dir: str, product_code: str | None = None,
+                        dates: list | None = None) -> DataFrame:
+    """Daily rows of one product for chosen repricing dates."""
+    return selection.reprice_date_filter(_ws(spark, data_dir).fact, _code(spark, data_dir, product_code),
+                                         dates)
+
+
+def date_window_filter(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Fact rows inside a closed date window."""
+    return selection.date_window_filter(_ws(spark, data_dir).fact, start, end)
+
+
+DEFAULT_ALGORITHMS = ["Конкурентный", "Ручной"]
+
+
+def algorithm_filter(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Fact repricings decided by one of the chosen pricing algorithms."""
+    ws = _ws(spark, data_dir)
+    return selection.algorithm_filter(ws.fact, ws.algorithms,
+                                      DEFAULT_ALGORITHMS if names is None else names)
+
+
+# ---- per-product views -----------------------------------------------------------
+
+def product_timeline(spark: SparkSession, data_dir: str, product_code: str | None = None,
+                     spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Daily rows of one product, flagged where its repricing is selected."""
+    code = _code(spark, data_dir, product_code)
+    return timeline.product_timeline(_ws(spark, data_dir).fact, reprice_list(spark, data_dir, spec), code)
+
+
+def timeline_series(spark: SparkSession, data_dir: str, product_code: str | None = None,
+                    spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Chart-ready daily series of one product."""
+    return timeline.timeline_series(product_timeline(spark, data_dir, product_code, spec))
+
+
+def timeline_series_smoothed(spark: SparkSession, data_dir: str, product_code: str | None = None) -> DataFrame:
+    """Smoothed daily series of one product."""
+    return timeline.timeline_series_smoothed(_ws(spark, data_dir).k_metrics,
+                                             _code(spark, data_dir, product_code))
+
+
+def reprice_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotation values of the timeline charts per repricing."""
+    return timeline.reprice_markers(_ws(spark, data_dir).fact)
+
+
+def product_reprice_card(spark: SparkSession, data_dir: str, product_code: str | None = None) -> DataFrame:
+    """Card of one product with its tested repricings."""
+    ws = _ws(spark, data_dir)
+    return timeline.product_reprice_card(ws.fact, ws.ttest, _code(spark, data_dir, product_code))
+
+
+def reprices_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repricings, sale days and repricing span per product."""
+    return timeline.reprices_per_product(_ws(spark, data_dir).fact)
+
+
+# ---- smoothing and tests -----------------------------------------------------------
+
+def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-row trailing moving means per product-repricing series."""
+    return smoothing.rolling_means(_ws(spark, data_dir).fact)
+
+
+def k_metrics_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed-metric table."""
+    return _ws(spark, data_dir).k_metrics
+
+
+def rolling_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients recomputed on the smoothed series, one row per series."""
+    return smoothing.rolling_coefficients(_ws(spark, data_dir).k_metrics)
+
+
+def reprice_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test details per repricing and metric."""
+    return ttest.reprice_ttest(_ws(spark, data_dir).fact)
+
+
+def reprice_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normality of the daily values per repricing and metric."""
+    return ttest.reprice_normality(_ws(spark, data_dir).fact)
+
+
+def ttest_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict strings and normality flags per repricing."""
+    return _ws(spark, data_dir).ttest
+
+
+def ttest_sunburst(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Verdict counts per metric over the selected repricings."""
+    return ttest.ttest_sunburst(_ws(spark, data_dir).ttest, reprice_list(spark, data_dir, spec))
+
+
+def algorithm_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict counts per pricing algorithm."""
+    ws = _ws(spark, data_dir)
+    return ttest.algorithm_effect_summary(ws.ttest, ws.fact, ws.algorithms)
+
+
+# ---- audits -----------------------------------------------------------------------
+
+def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose references point at nothing, per check."""
+    s = _ws(spark, data_dir).src
+    return audits.reference_integrity_report(s.sales_register, s.counterparty, s.products,
+                                             s.price_change_coefficients, s.category_dim,
+                                             s.weekly_seasonality, s.pricing_final, s.pricing_types)
+
+
+def reprice_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repricings disagreeing with their product's previous repricing."""
+    return audits.reprice_chain_check(_ws(spark, data_dir).src.price_change_coefficients)

@@ -13,9 +13,8 @@ import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import dims, fact as fact_ops, register, windows
+from ..operators import dims, fact as fact_ops, register, smoothing, ttest, windows
 from ..operators.register import SaleRules
 from ..session import path_key, shared_dir
 from ..sources.tables import Sources, load_sources
@@ -99,5 +98,21 @@ class Workspace:
     def algorithms(self) -> DataFrame:
         return dims.algorithm_reprices(self.src.pricing_final, self.src.pricing_types)
 
-    def fact_with_code(self) -> DataFrame:
-        return self.fact.where(F.col("product_code").isNotNull())
+    # ---- derived marts, materialised like the fact --------------------------
+
+    def _materialise(self, name: str, plan: DataFrame) -> DataFrame:
+        key = path_key(self.spark.sparkContext.applicationId, self.data_dir, self.rules)
+        path = shared_dir(self.spark, "pricelens", name, key)
+        plan.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def k_metrics(self) -> DataFrame:
+        """Smoothed-metric table (moving means, recomputed coefficients)."""
+        plan = smoothing.k_metrics_new(self.fact)
+        return self._materialise("k_metrics_new", plan.sortWithinPartitions("product_code"))
+
+    @cached_property
+    def ttest(self) -> DataFrame:
+        """Verdicts and normality flags per repricing."""
+        return self._materialise("t_test_results", ttest.ttest_results(self.fact))
