@@ -89,8 +89,54 @@ algorithms AS (
 ),
 slice AS (
     SELECT product_code, current_price_date,
-           arg_min(koef_change_sale, product_id) AS koef_change_sale,
-           arg_min(koef_change_revenue, product_id) AS koef_change_revenue,
-           arg_min(koef_change_profit, product_id) AS koef_change_profit
+           arg_min_null(koef_change_sale, product_id) AS koef_change_sale,
+           arg_min_null(koef_change_revenue, product_id) AS koef_change_revenue,
+           arg_min_null(koef_change_profit, product_id) AS koef_change_profit
     FROM fact_coded GROUP BY ALL
+),
+busiest AS (
+    SELECT product_code FROM fact_coded GROUP BY product_code
+    ORDER BY count(*) DESC, product_code LIMIT 1
+),
+status_first AS (
+    SELECT product_code, arg_min_null(product_id, product_id) AS product_id,
+           arg_min_null(class_product, product_id) AS class_product
+    FROM status GROUP BY product_code
+),
+own_price AS (
+    SELECT product_code, current_price_date, arg_min_null(current_price, product_id) AS own_price
+    FROM fact_coded GROUP BY ALL
+),
+selected_all AS (
+    SELECT t.product_code, t.current_price_date, true AS reprice_flag,
+           s.product_id, s.class_product, o.own_price AS current_price
+    FROM (SELECT DISTINCT product_code, current_price_date FROM fact_coded
+          WHERE category_id IN (SELECT category_id FROM hierarchy)) t
+    JOIN status_first s ON s.product_code = t.product_code
+    JOIN own_price o ON o.product_code = t.product_code AND o.current_price_date = t.current_price_date
+),
+threshold_example AS (
+    SELECT DISTINCT product_code, current_price_date, true AS reprice_flag, category_id
+    FROM fact_coded
+    WHERE koef_change_sale >= 10 AND NOT isnan(koef_change_sale)
+      AND delta_price <= 0 AND NOT isnan(delta_price)
+),
+selected_example AS (
+    SELECT s.* FROM selected_all s
+    WHERE EXISTS (SELECT 1 FROM threshold_example t
+                  WHERE t.product_code = s.product_code AND t.current_price_date = s.current_price_date
+                    AND t.category_id IN (SELECT category_id FROM hierarchy))
+),
+variation AS (
+    SELECT product_code, current_price_date,
+           arg_min_null(koef_var_sale, product_id) AS koef_var_sale,
+           arg_min_null(koef_var_revenue, product_id) AS koef_var_revenue,
+           arg_min_null(koef_var_profit, product_id) AS koef_var_profit
+    FROM fact_coded GROUP BY ALL
+),
+bins AS (
+    SELECT k AS bin,
+           CASE WHEN k = 0 THEN '-inf'::DOUBLE ELSE round(-80 + (k - 1) * 208 / 99, 2) END AS lo,
+           CASE WHEN k = 100 THEN 'inf'::DOUBLE ELSE round(-80 + k * 208 / 99, 2) END AS hi
+    FROM range(101) t(k)
 )

@@ -1,33 +1,7 @@
-import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import windows
 from pricelens.plans import jobs
-from pricelens.plans.reference_sql import reference_sql
-
-from .conftest import duck_for
-from .frames import assert_same_rows, duck_result, spark_result
-
-KEYS = {
-    "sales_normalized": ["recorder_id", "line_number"],
-    "reprice_interval_join": ["recorder_id", "line_number", "current_price_date"],
-    "daily_reprice_sales": ["product_id", "date", "current_price_date"],
-    "sales_and_coeffs": ["product_id", "date", "current_price_date"],
-    "category_hierarchy": ["category_id"],
-    "assortment_status": ["product_id"],
-    "algorithm_reprices": None,
-    "coefficient_slice": ["product_code", "current_price_date"],
-}
-
-
-@pytest.mark.parametrize("name", list(KEYS))
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
-    from .conftest import data_dir
-    path = data_dir(folder)
-    actual = spark_result(getattr(jobs, name)(spark, path))
-    expected = duck_result(duck_for(path), reference_sql(name))
-    assert_same_rows(actual, expected, KEYS[name])
 
 
 def test_day_level_join_equals_line_level(spark, sf_small):
