@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from ..functions.stats import small_df_grid
+
 SQL_DIR = Path(__file__).with_name("sql")
 
 
@@ -19,8 +21,14 @@ def reference_sql_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
+    """The full statement of one report: shared definitions plus its own body.
+
+    The shared part names the exact Student-t critical values for small
+    degrees of freedom as a placeholder, filled with the same table of
+    quantiles the Spark test uses (it is a mathematical table, not data).
+    """
     common = (SQL_DIR / "common.sql").read_text(encoding="utf-8").rstrip()
+    grid = ", ".join(repr(v) for v in small_df_grid())
+    common = common.replace("{{T_CRITICAL_GRID}}", grid)
     body = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").strip()
-    if body.startswith(","):
-        return f"{common}\n{body}\n"
     return f"{common}\n{body}\n"

@@ -139,4 +139,187 @@ bins AS (
            CASE WHEN k = 0 THEN '-inf'::DOUBLE ELSE round(-80 + (k - 1) * 208 / 99, 2) END AS lo,
            CASE WHEN k = 100 THEN 'inf'::DOUBLE ELSE round(-80 + k * 208 / 99, 2) END AS hi
     FROM range(101) t(k)
+),
+test_moments AS (
+    SELECT product_code, current_price_date, arg_min_null(delta_price, product_id) AS delta_price,
+           count(CASE WHEN date < current_price_date THEN clean_count_sale END) AS sales_nb,
+           avg(CASE WHEN date < current_price_date THEN clean_count_sale END) AS sales_mb,
+           var_samp(CASE WHEN date < current_price_date THEN clean_count_sale END) AS sales_vb,
+           count(CASE WHEN date >= current_price_date THEN clean_count_sale END) AS sales_na,
+           avg(CASE WHEN date >= current_price_date THEN clean_count_sale END) AS sales_ma,
+           var_samp(CASE WHEN date >= current_price_date THEN clean_count_sale END) AS sales_va,
+           count(CASE WHEN date < current_price_date THEN fact_revenue_clean END) AS revenue_nb,
+           avg(CASE WHEN date < current_price_date THEN fact_revenue_clean END) AS revenue_mb,
+           var_samp(CASE WHEN date < current_price_date THEN fact_revenue_clean END) AS revenue_vb,
+           count(CASE WHEN date >= current_price_date THEN fact_revenue_clean END) AS revenue_na,
+           avg(CASE WHEN date >= current_price_date THEN fact_revenue_clean END) AS revenue_ma,
+           var_samp(CASE WHEN date >= current_price_date THEN fact_revenue_clean END) AS revenue_va,
+           count(CASE WHEN date < current_price_date THEN fact_profit_clean END) AS profit_nb,
+           avg(CASE WHEN date < current_price_date THEN fact_profit_clean END) AS profit_mb,
+           var_samp(CASE WHEN date < current_price_date THEN fact_profit_clean END) AS profit_vb,
+           count(CASE WHEN date >= current_price_date THEN fact_profit_clean END) AS profit_na,
+           avg(CASE WHEN date >= current_price_date THEN fact_profit_clean END) AS profit_ma,
+           var_samp(CASE WHEN date >= current_price_date THEN fact_profit_clean END) AS profit_va
+    FROM fact_coded GROUP BY product_code, current_price_date
+),
+test_long AS (
+    SELECT product_code, current_price_date, delta_price, 'sales' AS metric, sales_nb AS nb, sales_mb AS mb,
+           sales_vb AS vb, sales_na AS na, sales_ma AS ma, sales_va AS va FROM test_moments
+    UNION ALL
+    SELECT product_code, current_price_date, delta_price, 'revenue' AS metric, revenue_nb AS nb, revenue_mb AS mb,
+           revenue_vb AS vb, revenue_na AS na, revenue_ma AS ma, revenue_va AS va FROM test_moments
+    UNION ALL
+    SELECT product_code, current_price_date, delta_price, 'profit' AS metric, profit_nb AS nb, profit_mb AS mb,
+           profit_vb AS vb, profit_na AS na, profit_ma AS ma, profit_va AS va FROM test_moments
+),
+test_welch AS (
+    SELECT *, vb / nb AS s1, va / na AS s2,
+           nb >= 2 AND na >= 2 AND vb IS NOT NULL AND va IS NOT NULL AND vb / nb + va / na > 0 AS ok
+    FROM test_long
+),
+test_stat AS (
+    SELECT *,
+           CASE WHEN ok THEN (ma - mb) / sqrt(s1 + s2) END AS t_stat,
+           CASE WHEN ok THEN (s1 + s2) * (s1 + s2) / (s1 * s1 / (nb - 1) + s2 * s2 / (na - 1)) END AS welch_df
+    FROM test_welch
+),
+-- Two-sided 5 % Student-t critical value: exact grid for 1 <= df < 2, Hill (1970) above.
+hill_a AS (
+    SELECT *, 1.0 / (welch_df - 0.5) AS ha FROM test_stat
+),
+hill_b AS (
+    SELECT *, 48.0 / (ha * ha) AS hb FROM hill_a
+),
+hill_c AS (
+    SELECT *, ((20700.0 * ha / hb - 98.0) * ha - 16.0) * ha + 96.36 AS hc0 FROM hill_b
+),
+hill_d AS (
+    SELECT *, ((94.5 / (hb + hc0) - 3.0) / hb + 1.0) * sqrt(ha * pi() / 2) * welch_df AS hd FROM hill_c
+),
+hill_y AS (
+    SELECT *, pow(hd * 0.05, 2.0 / welch_df) AS hy0,
+           CASE WHEN welch_df < 5 THEN hc0 + 0.3 * (welch_df - 4.5) * (CAST(-1.959963984540054 AS DOUBLE) + 0.6)
+                ELSE hc0 END AS hc1
+    FROM hill_d
+),
+hill_z AS (
+    SELECT *, (((0.05 * hd * CAST(-1.959963984540054 AS DOUBLE) - 5.0) * CAST(-1.959963984540054 AS DOUBLE) - 7.0) * CAST(-1.959963984540054 AS DOUBLE)
+               - 2.0) * CAST(-1.959963984540054 AS DOUBLE) + hb + hc1 AS hc2
+    FROM hill_y
+),
+test_crit AS (
+    SELECT *,
+           CASE WHEN welch_df IS NULL OR welch_df < 1 THEN NULL
+                WHEN welch_df < 2 THEN
+                    list_extract(grid, CAST(least(floor((welch_df - 1.0) / 0.01), 99) AS INTEGER) + 1)
+                    + (list_extract(grid, CAST(least(floor((welch_df - 1.0) / 0.01), 99) AS INTEGER) + 2)
+                       - list_extract(grid, CAST(least(floor((welch_df - 1.0) / 0.01), 99) AS INTEGER) + 1))
+                      * ((welch_df - 1.0) / 0.01 - least(floor((welch_df - 1.0) / 0.01), 99))
+                WHEN hy0 > 0.05 + ha THEN
+                    sqrt(welch_df * (exp(ha * pow((((((0.4 * CAST(3.8414588206941254 AS DOUBLE) + 6.3) * CAST(3.8414588206941254 AS DOUBLE) + 36.0)
+                        * CAST(3.8414588206941254 AS DOUBLE) + 94.5) / hc2 - CAST(3.8414588206941254 AS DOUBLE) - 3.0) / hb + 1.0)
+                        * CAST(-1.959963984540054 AS DOUBLE), 2)) - 1.0))
+                ELSE sqrt(welch_df * ((((1.0 / (((welch_df + 6.0) / (welch_df * hy0) - 0.089 * hd - 0.822)
+                        * (welch_df + 2.0) * 3.0) + 0.5 / (welch_df + 4.0)) * hy0 - 1.0)
+                        * (welch_df + 1.0) / (welch_df + 2.0) + 1.0 / hy0)))
+           END AS t_crit
+    FROM hill_z, (SELECT [{{T_CRITICAL_GRID}}]::DOUBLE[] AS grid) g
+),
+test_rows AS (
+    SELECT product_code, current_price_date, metric, nb AS n_before, na AS n_after,
+           mb AS mean_before, ma AS mean_after, t_stat, welch_df,
+           coalesce(abs(t_stat) > t_crit, false) AS significant,
+           CASE WHEN delta_price > 0 THEN 'up' WHEN delta_price < 0 THEN 'down' END AS direction,
+           CASE WHEN coalesce(abs(t_stat) > t_crit, false) AND t_stat > 0 THEN 'positive'
+                WHEN coalesce(abs(t_stat) > t_crit, false) AND t_stat < 0 THEN 'negative'
+                ELSE 'unknown' END AS effect
+    FROM test_crit
+),
+norm_base AS (
+    SELECT product_code, current_price_date, 'sales' AS metric, clean_count_sale AS x FROM fact_coded
+    UNION ALL
+    SELECT product_code, current_price_date, 'revenue' AS metric, fact_revenue_clean AS x FROM fact_coded
+    UNION ALL
+    SELECT product_code, current_price_date, 'profit' AS metric, fact_profit_clean AS x FROM fact_coded
+),
+norm_mean AS (
+    SELECT product_code, current_price_date, metric, avg(x) AS mu, count(x) AS n
+    FROM norm_base GROUP BY ALL
+),
+norm_moments AS (
+    SELECT b.product_code, b.current_price_date, b.metric, m.n,
+           avg((b.x - m.mu) * (b.x - m.mu)) AS m2,
+           avg((b.x - m.mu) * (b.x - m.mu) * (b.x - m.mu)) AS m3,
+           avg((b.x - m.mu) * (b.x - m.mu) * (b.x - m.mu) * (b.x - m.mu)) AS m4
+    FROM norm_base b JOIN norm_mean m USING (product_code, current_price_date, metric)
+    GROUP BY b.product_code, b.current_price_date, b.metric, m.n
+),
+norm_rows AS (
+    SELECT product_code, current_price_date, metric, n,
+           CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) END AS skewness,
+           CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS excess_kurtosis,
+           CASE WHEN m2 > 0 THEN exp(-(n / 6.0 * (pow(m3 / pow(m2, 1.5), 2)
+                                                   + pow(m4 / (m2 * m2) - 3, 2) / 4)) / 2) END AS jb_p_value
+    FROM norm_moments
+),
+norm_flags AS (
+    SELECT *, CASE WHEN n < 3 THEN NULL WHEN coalesce(m2_pos, false) = false THEN false
+                   ELSE jb_p_value >= 0.05 END AS is_normal
+    FROM (SELECT *, jb_p_value IS NOT NULL AS m2_pos FROM norm_rows) x
+),
+test_verdicts AS (
+    SELECT t.product_code, t.current_price_date, t.metric,
+           CASE t.direction WHEN 'up' THEN '👍' WHEN 'down' THEN '👎' ELSE '' END
+           || CASE t.effect WHEN 'positive' THEN '✅' WHEN 'negative' THEN '❌' ELSE '❔' END AS conclusion,
+           nf.is_normal
+    FROM test_rows t JOIN norm_flags nf USING (product_code, current_price_date, metric)
+),
+test_results AS (
+    SELECT product_code, current_price_date,
+           max(CASE WHEN metric = 'sales' THEN conclusion END) AS tt_string_conclusion_sales,
+           max(CASE WHEN metric = 'profit' THEN conclusion END) AS tt_string_conclusion_profit,
+           max(CASE WHEN metric = 'revenue' THEN conclusion END) AS tt_string_conclusion_revenue,
+           bool_or(CASE WHEN metric = 'sales' THEN is_normal END) AS norm_usage_sales,
+           bool_or(CASE WHEN metric = 'profit' THEN is_normal END) AS norm_usage_profit,
+           bool_or(CASE WHEN metric = 'revenue' THEN is_normal END) AS norm_usage_revenue
+    FROM test_verdicts GROUP BY product_code, current_price_date
+),
+rolled AS (
+    SELECT product_code, product_id, date, current_price_date, current_price, last_price,
+           clean_count_sale, fact_revenue_clean, fact_profit_clean,
+           CASE WHEN count(*) OVER w = 3 THEN avg(clean_count_sale) OVER w END AS clean_count_sale_mean,
+           CASE WHEN count(*) OVER w = 3 THEN avg(fact_revenue_clean) OVER w END AS fact_revenue_clean_mean,
+           CASE WHEN count(*) OVER w = 3 THEN avg(fact_profit_clean) OVER w END AS fact_profit_clean_mean
+    FROM fact
+    WINDOW w AS (PARTITION BY product_id, current_price_date ORDER BY date
+                 ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+),
+rolled_stats AS (
+    SELECT *,
+           avg(CASE WHEN date < current_price_date THEN clean_count_sale_mean END) OVER s AS sb,
+           avg(CASE WHEN date >= current_price_date THEN clean_count_sale_mean END) OVER s AS sa,
+           stddev_samp(clean_count_sale_mean) OVER s AS ssd, avg(clean_count_sale_mean) OVER s AS smu,
+           avg(CASE WHEN date < current_price_date THEN fact_revenue_clean_mean END) OVER s AS rb,
+           avg(CASE WHEN date >= current_price_date THEN fact_revenue_clean_mean END) OVER s AS ra,
+           stddev_samp(fact_revenue_clean_mean) OVER s AS rsd, avg(fact_revenue_clean_mean) OVER s AS rmu,
+           avg(CASE WHEN date < current_price_date THEN fact_profit_clean_mean END) OVER s AS pb,
+           avg(CASE WHEN date >= current_price_date THEN fact_profit_clean_mean END) OVER s AS pa,
+           stddev_samp(fact_profit_clean_mean) OVER s AS psd, avg(fact_profit_clean_mean) OVER s AS pmu
+    FROM rolled
+    WINDOW s AS (PARTITION BY product_id, current_price_date)
+),
+k_metrics AS (
+    SELECT product_code, product_id, date, current_price_date, current_price, last_price,
+           CASE WHEN sa IS NOT NULL AND sb IS NOT NULL AND sb <> 0
+                THEN round(100.0 * (sa - sb) / abs(sb), 2) ELSE 0.0 END AS koef_change_sale,
+           CASE WHEN ra IS NOT NULL AND rb IS NOT NULL AND rb <> 0
+                THEN round(100.0 * (ra - rb) / abs(rb), 2) ELSE 0.0 END AS koef_change_revenue,
+           CASE WHEN pa IS NOT NULL AND pb IS NOT NULL AND pb <> 0
+                THEN round(100.0 * (pa - pb) / abs(pb), 2) ELSE 0.0 END AS koef_change_profit,
+           CASE WHEN smu <> 0 THEN round(ssd / abs(smu), 4) END AS koef_var_sale,
+           CASE WHEN rmu <> 0 THEN round(rsd / abs(rmu), 4) END AS koef_var_revenue,
+           CASE WHEN pmu <> 0 THEN round(psd / abs(pmu), 4) END AS koef_var_profit,
+           clean_count_sale, clean_count_sale_mean, fact_revenue_clean, fact_revenue_clean_mean,
+           fact_profit_clean, fact_profit_clean_mean
+    FROM rolled_stats
 )
