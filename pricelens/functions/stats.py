@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALPHA = 0.05
@@ -81,7 +81,7 @@ def t_quantile_exact(df: float, alpha: float = ALPHA) -> float:
 
 
 def hill_t_quantile(df: float, alpha: float = ALPHA) -> float:
-    """Hill's approximation in plain Python (same formula as :func:`t_critical`)."""
+    """Hill's approximation in plain Python (same formula as :func:`with_t_critical`)."""
     if abs(df - 1) < 1e-12:
         return -math.tan((alpha + 1) * math.pi / 2)
     if abs(df - 2) < 1e-12:
@@ -111,54 +111,63 @@ def small_df_grid() -> tuple[float, ...]:
     return tuple(t_quantile_exact(1 + k * GRID_STEP) for k in range(101))
 
 
-def _hill_expr(n: Column) -> Column:
-    p = F.lit(ALPHA)
-    a = F.lit(1.0) / (n - F.lit(0.5))
-    b = F.lit(48.0) / (a * a)
-    c0 = ((F.lit(20700.0) * a / b - F.lit(98.0)) * a - F.lit(16.0)) * a + F.lit(96.36)
-    d = ((F.lit(94.5) / (b + c0) - F.lit(3.0)) / b + F.lit(1.0)) * F.sqrt(a * F.lit(math.pi / 2)) * n
-    y0 = F.pow(d * p, F.lit(2.0) / n)
+def with_t_critical(df: DataFrame, dof: str, out: str) -> DataFrame:
+    """Adds ``out``: the two-sided 5 % critical value of Student's t at ``dof``.
+
+    Null for df below 1 or null. The terms of Hill's formula are added as
+    columns one step at a time, so each is computed once per row rather than
+    inlined into every place that uses it.
+    """
+    n = F.col(dof)
+    tmp = [f"__{out}_{k}" for k in ("a", "b", "c", "d", "y", "c2")]
+    a, b, c, d, y0, c2 = (F.col(t) for t in tmp)
     x = F.lit(Z_LOWER)
-    c1 = F.when(n < 5, c0 + F.lit(0.3) * (n - F.lit(4.5)) * (x + F.lit(0.6))).otherwise(c0)
-    c2 = (((F.lit(0.05) * d * x - F.lit(5.0)) * x - F.lit(7.0)) * x - F.lit(2.0)) * x + b + c1
-    yy = x * x
-    y1 = (((((F.lit(0.4) * yy + F.lit(6.3)) * yy + F.lit(36.0)) * yy + F.lit(94.5)) / c2
-           - yy - F.lit(3.0)) / b + F.lit(1.0)) * x
+    xx = F.lit(Z_LOWER * Z_LOWER)
+    staged = (df.withColumn(tmp[0], F.lit(1.0) / (n - F.lit(0.5)))
+              .withColumn(tmp[1], F.lit(48.0) / (a * a)))
+    staged = staged.withColumn(
+        tmp[2], ((F.lit(20700.0) * a / b - F.lit(98.0)) * a - F.lit(16.0)) * a + F.lit(96.36))
+    staged = staged.withColumn(
+        tmp[3], ((F.lit(94.5) / (b + c) - F.lit(3.0)) / b + F.lit(1.0)) * F.sqrt(a * F.lit(math.pi / 2)) * n)
+    staged = staged.withColumn(tmp[4], F.pow(d * F.lit(ALPHA), F.lit(2.0) / n))
+    c1 = F.when(n < 5, c + F.lit(0.3) * (n - F.lit(4.5)) * (x + F.lit(0.6))).otherwise(c)
+    staged = staged.withColumn(
+        tmp[5], (((F.lit(0.05) * d * x - F.lit(5.0)) * x - F.lit(7.0)) * x - F.lit(2.0)) * x + b + c1)
+    y1 = (((((F.lit(0.4) * xx + F.lit(6.3)) * xx + F.lit(36.0)) * xx + F.lit(94.5)) / c2
+           - xx - F.lit(3.0)) / b + F.lit(1.0)) * x
     normal_branch = F.expm1(a * y1 * y1)
     tail_branch = (((F.lit(1.0) / (((n + F.lit(6.0)) / (n * y0) - F.lit(0.089) * d - F.lit(0.822))
                                    * (n + F.lit(2.0)) * F.lit(3.0)) + F.lit(0.5) / (n + F.lit(4.0)))
                     * y0 - F.lit(1.0)) * (n + F.lit(1.0)) / (n + F.lit(2.0)) + F.lit(1.0) / y0)
-    y = F.when(y0 > F.lit(0.05) + a, normal_branch).otherwise(tail_branch)
-    return F.sqrt(n * y)
-
+    hill = F.sqrt(n * F.when(y0 > F.lit(0.05) + a, normal_branch).otherwise(tail_branch))
 
-def t_critical(df: Column) -> Column:
-    """Two-sided 5 % critical value of Student's t at real df ≥ 1 (null below 1)."""
     grid = small_df_grid()
     arr = F.array(*[F.lit(v) for v in grid])
-    pos = (df - F.lit(1.0)) / F.lit(GRID_STEP)
+    pos = (n - F.lit(1.0)) / F.lit(GRID_STEP)
     k = F.least(F.floor(pos), F.lit(99.0)).cast("int")
-    frac = pos - k
     lo = F.element_at(arr, k + 1)
     hi = F.element_at(arr, k + 2)
-    interp = lo + (hi - lo) * frac
-    return (F.when(df.isNull() | F.isnan(df) | (df < 1), F.lit(None).cast("double"))
-            .when(df < 2, interp)
-            .otherwise(_hill_expr(df)))
+    interp = lo + (hi - lo) * (pos - k)
+    value = (F.when(n.isNull() | F.isnan(n) | (n < 1), F.lit(None).cast("double"))
+             .when(n < 2, interp).otherwise(hill))
+    return staged.withColumn(out, value).drop(*tmp)
 
 
-def welch(n1: Column, m1: Column, v1: Column, n2: Column, m2: Column, v2: Column) -> tuple[Column, Column]:
-    """Welch t statistic (sample 2 minus sample 1) and Satterthwaite df.
+def with_welch(df: DataFrame, n1: str, m1: str, v1: str, n2: str, m2: str, v2: str,
+               t_out: str = "t_stat", df_out: str = "welch_df") -> DataFrame:
+    """Adds the Welch t statistic (sample 2 minus sample 1) and Satterthwaite df.
 
     Both null when a side has fewer than 2 values or the standard error is 0.
     """
-    s1 = v1 / n1
-    s2 = v2 / n2
-    se2 = s1 + s2
-    ok = (n1 >= 2) & (n2 >= 2) & v1.isNotNull() & v2.isNotNull() & (se2 > 0)
-    t = F.when(ok, (m2 - m1) / F.sqrt(se2))
-    dof = F.when(ok, se2 * se2 / (s1 * s1 / (n1 - 1) + s2 * s2 / (n2 - 1)))
-    return t, dof
+    s1, s2 = f"__{t_out}_s1", f"__{t_out}_s2"
+    staged = (df.withColumn(s1, F.col(v1) / F.col(n1)).withColumn(s2, F.col(v2) / F.col(n2)))
+    se2 = F.col(s1) + F.col(s2)
+    ok = ((F.col(n1) >= 2) & (F.col(n2) >= 2) & F.col(v1).isNotNull() & F.col(v2).isNotNull()
+          & (se2 > 0))
+    staged = staged.withColumn(t_out, F.when(ok, (F.col(m2) - F.col(m1)) / F.sqrt(se2)))
+    staged = staged.withColumn(df_out, F.when(ok, se2 * se2 / (F.col(s1) * F.col(s1) / (F.col(n1) - 1)
+                                                               + F.col(s2) * F.col(s2) / (F.col(n2) - 1))))
+    return staged.drop(s1, s2)
 
 
 def jarque_bera_p(n: Column, skew: Column, excess_kurtosis: Column) -> Column:

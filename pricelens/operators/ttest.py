@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.stats import jarque_bera_p, t_critical, welch
+from ..functions.stats import jarque_bera_p, with_t_critical, with_welch
 
 # Metric name → cleaned fact column.
 METRICS = {"sales": "clean_count_sale", "revenue": "fact_revenue_clean", "profit": "fact_profit_clean"}
@@ -50,23 +50,27 @@ def _long(moments: DataFrame) -> DataFrame:
         .select("product_code", "current_price_date", "delta_price", "r.*")
 
 
-def reprice_ttest(fact: DataFrame) -> DataFrame:
-    """Per repricing and metric: sizes, means, Welch t, df, significance, verdict parts."""
-    lg = _long(_moments(fact))
-    t, dof = welch(F.col("nb"), F.col("mb"), F.col("vb"), F.col("na"), F.col("ma"), F.col("va"))
-    lg = lg.withColumn("t_stat", t).withColumn("welch_df", dof)
-    significant = F.coalesce(F.abs(F.col("t_stat")) > t_critical(F.col("welch_df")), F.lit(False))
+def _tested(fact: DataFrame) -> DataFrame:
+    """Long per-metric moments with t statistic, df, critical value and verdict parts."""
+    lg = with_welch(_long(_moments(fact)), "nb", "mb", "vb", "na", "ma", "va")
+    lg = with_t_critical(lg, "welch_df", "t_crit")
+    significant = F.coalesce(F.abs(F.col("t_stat")) > F.col("t_crit"), F.lit(False))
     direction = (F.when(F.col("delta_price") > 0, F.lit("up"))
                  .when(F.col("delta_price") < 0, F.lit("down")))
-    effect = (F.when(significant & (F.col("t_stat") > 0), F.lit("positive"))
-              .when(significant & (F.col("t_stat") < 0), F.lit("negative"))
+    lg = lg.withColumn("significant", significant).withColumn("direction", direction)
+    effect = (F.when(F.col("significant") & (F.col("t_stat") > 0), F.lit("positive"))
+              .when(F.col("significant") & (F.col("t_stat") < 0), F.lit("negative"))
               .otherwise(F.lit("unknown")))
-    return lg.select(
+    return lg.withColumn("effect", effect)
+
+
+def reprice_ttest(fact: DataFrame) -> DataFrame:
+    """Per repricing and metric: sizes, means, Welch t, df, significance, verdict parts."""
+    return _tested(fact).select(
         "product_code", "current_price_date", "metric",
         F.col("nb").cast("bigint").alias("n_before"), F.col("na").cast("bigint").alias("n_after"),
         F.col("mb").alias("mean_before"), F.col("ma").alias("mean_after"),
-        "t_stat", "welch_df", significant.alias("significant"),
-        direction.alias("direction"), effect.alias("effect"))
+        "t_stat", "welch_df", "significant", "direction", "effect")
 
 
 def reprice_normality(fact: DataFrame) -> DataFrame:
@@ -102,19 +106,14 @@ def ttest_results(fact: DataFrame) -> DataFrame:
     Verdicts and normality flags are both functions of the per-repricing
     moments, so they come from one aggregation, pivoted back to one row.
     """
-    lg = _long(_moments(fact))
-    t, dof = welch(F.col("nb"), F.col("mb"), F.col("vb"), F.col("na"), F.col("ma"), F.col("va"))
-    sig = F.coalesce(F.abs(t) > t_critical(dof), F.lit(False))
-    direction = (F.when(F.col("delta_price") > 0, F.lit("up"))
-                 .when(F.col("delta_price") < 0, F.lit("down")))
-    effect = (F.when(sig & (t > 0), F.lit("positive")).when(sig & (t < 0), F.lit("negative"))
-              .otherwise(F.lit("unknown")))
+    lg = _tested(fact)
     p = jarque_bera_p(F.col("n").cast("double"), F.col("skew"), F.col("kurt"))
     normal = (F.when(F.col("n") < 3, F.lit(None).cast("boolean"))
               .when(F.coalesce(F.col("vp"), F.lit(0.0)) <= 0, F.lit(False))
               .otherwise(p >= F.lit(NORMALITY_ALPHA)))
     per = lg.select("product_code", "current_price_date", "metric",
-                    verdict(direction, effect).alias("conclusion"), normal.alias("is_normal"))
+                    verdict(F.col("direction"), F.col("effect")).alias("conclusion"),
+                    normal.alias("is_normal"))
     # The three metric rows of a repricing come from one input row, so this
     # regrouping reads rows already partitioned by the same key.
     return per.groupBy("product_code", "current_price_date").agg(
