@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..operators import audits, dims, distribution, register, selection, smoothing, timeline, ttest, windows
 from ..operators import fact as fact_ops
 from ..operators.selection import FilterSpec
+from ..streaming import register_stream
+from . import refresh
 from .workspace import Workspace
 
 
@@ -383,3 +385,30 @@ def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprice_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repricings disagreeing with their product's previous repricing."""
     return audits.reprice_chain_check(_ws(spark, data_dir).src.price_change_coefficients)
+
+
+# ---- snapshot and streams -------------------------------------------------------------
+
+def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven snapshot tables; one row per table with its row count."""
+    return refresh.snapshot_refresh(spark, data_dir)
+
+
+def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshot with declared types; presence and rows per table."""
+    return refresh.snapshot_load(spark, data_dir)
+
+
+def register_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current register kept from the register read as a stream."""
+    return register_stream.register_current_version(spark, data_dir)
+
+
+def daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily qualifying sales per product kept from the register stream."""
+    return register_stream.daily_sales_stream(spark, data_dir)
+
+
+def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily repricing fact kept from the register stream."""
+    return register_stream.fact_incremental_upsert(spark, data_dir)
