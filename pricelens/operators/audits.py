@@ -68,3 +68,40 @@ def reprice_chain_check(price_changes: DataFrame) -> DataFrame:
         F.when(price_bad, F.lit("last_price")),
         F.when(delta_bad, F.lit("delta_price"))))
     return (r.select("product_id", "current_price_date", F.explode(problems).alias("problem")))
+
+
+def _percent_change(after, before):
+    ok = after.isNotNull() & before.isNotNull() & (before != 0)
+    return F.when(ok, F.round(F.lit(100.0) * (after - before) / F.abs(before), 2)).otherwise(F.lit(0.0))
+
+
+def reprice_coefficients_recompute(daily: DataFrame) -> DataFrame:
+    """Change and variation coefficients recomputed from the daily sales of each window.
+
+    Uses the seasonality-free daily sums of matched lines (quantity, net
+    revenue, profit = net revenue - cost) per (product, repricing). Before =
+    days before the repricing date, after = from it on. Change = percent
+    change of the daily mean after vs before, rounded to 2 places (0 when a
+    side has no days or the mean before is 0); variation = sample deviation /
+    |mean| over the whole window. The stored values are carried beside the
+    recomputed ones with their differences, to audit the precomputed table.
+    """
+    before = F.col("date") < F.col("current_price_date")
+    values = {"sale": F.col("count_sale"), "revenue": F.col("sum_sale_clean"),
+              "profit": F.col("sum_sale_clean") - F.col("cost_price_clean")}
+    aggs = []
+    for k, x in values.items():
+        aggs += [F.avg(F.when(before, x)).alias(f"{k}_b"), F.avg(F.when(~before, x)).alias(f"{k}_a"),
+                 F.stddev_samp(x).alias(f"{k}_sd"), F.avg(x).alias(f"{k}_mu"),
+                 F.max(f"koef_change_{k}").alias(f"stored_change_{k}"),
+                 F.max(f"koef_var_{k}").alias(f"stored_var_{k}")]
+    per = daily.groupBy("product_id", "current_price_date").agg(
+        F.count(F.lit(1)).alias("sale_days"), *aggs)
+    cols = ["product_id", "current_price_date", "sale_days"]
+    for k in values:
+        change = _percent_change(F.col(f"{k}_a"), F.col(f"{k}_b"))
+        var = F.when(F.col(f"{k}_mu") != 0, F.round(F.col(f"{k}_sd") / F.abs(F.col(f"{k}_mu")), 4))
+        cols += [change.alias(f"koef_change_{k}"), F.col(f"stored_change_{k}").alias(f"stored_koef_change_{k}"),
+                 (change - F.col(f"stored_change_{k}")).alias(f"diff_koef_change_{k}"),
+                 var.alias(f"koef_var_{k}"), F.col(f"stored_var_{k}").alias(f"stored_koef_var_{k}")]
+    return per.select(*cols)

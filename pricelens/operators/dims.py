@@ -99,3 +99,22 @@ def sales_with_calendar(fact: DataFrame, hierarchy: DataFrame) -> DataFrame:
                     "clean_count_sale", "fact_revenue_clean", "fact_profit_clean",
                     calendar_weekday(F.col("date")).alias("week_day"),
                     "department_name", "name_2", "name_3", "name_4", "category_name"))
+
+
+def weekday_sales_profile(sales_calendar: DataFrame) -> DataFrame:
+    """Cleaned sales, revenue and profit by department and weekday.
+
+    Sums and daily means per (department, weekday) over the fact rows inside
+    the calendar; the share of each weekday within its department shows the
+    weekly pattern left after seasonal cleaning.
+    """
+    rows = sales_calendar.where(F.col("week_day").isNotNull())
+    per = rows.groupBy("department_name", "week_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("clean_count_sale").alias("clean_count_sale"),
+        F.sum("fact_revenue_clean").alias("fact_revenue_clean"),
+        F.sum("fact_profit_clean").alias("fact_profit_clean"),
+        F.avg("clean_count_sale").alias("mean_clean_count_sale"))
+    dept = Window.partitionBy("department_name")
+    return per.withColumn("sales_share",
+                          F.try_divide(F.col("clean_count_sale"), F.sum("clean_count_sale").over(dept)))

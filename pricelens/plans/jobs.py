@@ -412,3 +412,13 @@ def daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily repricing fact kept from the register stream."""
     return register_stream.fact_incremental_upsert(spark, data_dir)
+
+
+def reprice_coefficients_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change and variation coefficients recomputed from the register, beside the stored ones."""
+    return audits.reprice_coefficients_recompute(_ws(spark, data_dir).fact)
+
+
+def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales by department and weekday."""
+    return dims.weekday_sales_profile(sales_with_calendar(spark, data_dir))
