@@ -1,19 +1,11 @@
-from pyspark.sql import functions as F
-
 from pricelens.operators import windows
 from pricelens.plans import jobs
 
+from .frames import assert_same_rows, spark_result
+
 
 def test_day_level_join_equals_line_level(spark, sf_small):
+    """The pre-aggregated day-level join gives the same rows as grouping line pairs."""
     ws = jobs.Workspace.of(spark, sf_small)
     direct = windows.daily_reprice_from_pairs(ws.pairs, ws.reprices)
-    fast = ws.daily
-    assert direct.exceptAll(fast).count() == 0 or _close_frames(direct, fast)
-    assert direct.count() == fast.count()
-
-
-def _close_frames(a, b):
-    key = ["product_id", "date", "current_price_date"]
-    j = a.alias("a").join(b.alias("b"), key)
-    bad = j.where(F.abs(F.col("a.sum_sale") - F.col("b.sum_sale")) > 1e-6)
-    return bad.count() == 0
+    assert_same_rows(spark_result(ws.daily), spark_result(direct.select(ws.daily.columns)))
