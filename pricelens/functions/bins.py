@@ -54,5 +54,6 @@ def bin_of(x: Column) -> Column:
 
 def bins_table(spark: SparkSession) -> DataFrame:
     """The 101 bins with their labels (a fixed, tiny table)."""
-    labs = labels()
-    return spark.createDataFrame([(k, labs[k]) for k in range(N_EDGES + 1)], "bin int, label string")
+    labs = F.array(*[F.lit(x) for x in labels()])
+    return spark.range(N_EDGES + 1).select(F.col("id").cast("int").alias("bin"),
+                                           F.element_at(labs, F.col("id").cast("int") + 1).alias("label"))

@@ -63,3 +63,9 @@ def real(c: str | Column) -> Column:
 
 def first_non_null(*cols: str | Column) -> Column:
     return F.coalesce(*[col(c) for c in cols])
+
+
+def literal_rows(spark, rows: list[tuple], names: list[str]):
+    """A tiny constant table built inside the JVM (no Python-to-JVM data transfer)."""
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(r, names)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

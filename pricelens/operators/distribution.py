@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.bins import bin_of, bins_table
-from ..functions.columns import is_zero, not_zero, real
+from ..functions.columns import is_zero, literal_rows, not_zero, real
 
 CHANGE_COEFFICIENTS = ["koef_change_sale", "koef_change_revenue", "koef_change_profit"]
 VARIATION_COEFFICIENTS = ["koef_var_sale", "koef_var_revenue", "koef_var_profit"]
@@ -148,7 +148,7 @@ def approx_coefficient_quantiles(slice_: DataFrame, quantiles: list[float] | Non
     agg = finite.groupBy("coefficient").agg(
         F.percentile_approx("x", F.array(*[F.lit(q) for q in qs]), accuracy).alias("vals"),
         F.count(F.lit(1)).alias("n"))
-    names = slice_.sparkSession.createDataFrame([(c,) for c in CHANGE_COEFFICIENTS], "coefficient string")
+    names = literal_rows(slice_.sparkSession, [(c,) for c in CHANGE_COEFFICIENTS], ["coefficient"])
     full = F.broadcast(names).join(agg, "coefficient", "left")
     qarr = F.array(*[F.lit(q) for q in qs])
     return (full.select("coefficient", F.posexplode(qarr).alias("i", "q"), "vals", "n")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import literal_rows
 from .windows import MEASURES, REPRICE_ATTRIBUTES
 
 # Placeholder for a missing measure before dividing by the seasonal factor.
@@ -65,8 +66,8 @@ def seasonality_gaps(fact: DataFrame, seasonality: DataFrame) -> DataFrame:
               .groupBy("reason").agg(F.count(F.lit(1)).alias("fact_rows"),
                                      F.countDistinct("category_id").alias("categories")))
     spark = fact.sparkSession
-    names = spark.createDataFrame([("no_category", 1), ("category_without_factors", 2),
-                                   ("week_missing", 3), ("null_factor", 4)], "reason string, o int")
+    names = literal_rows(spark, [("no_category", 1), ("category_without_factors", 2),
+                                 ("week_missing", 3), ("null_factor", 4)], ["reason", "o"])
     return (F.broadcast(names).join(counts, "reason", "left")
             .select("reason", F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
                     F.coalesce("categories", F.lit(0)).cast("bigint").alias("categories"), "o")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import ts_ntz
+from ..functions.columns import literal_rows, ts_ntz
 
 LINE_KEY = ["recorder_id", "line_number"]
 
@@ -64,10 +64,11 @@ class SaleRules:
 def current_lines(register: DataFrame) -> DataFrame:
     """Latest version of every register line, exact repeats collapsed.
 
-    A hash aggregate keyed by the line: ``max`` over a struct that leads with
-    ``recorded_at`` picks the latest version. Partial aggregation runs before
-    the shuffle, so re-sent copies are merged map-side; keys hold at most a
-    handful of versions, so no key can be hot.
+    One aggregation keyed by the line: ``max`` over a struct that leads with
+    ``recorded_at`` picks the latest version (Spark runs it sort-based, as the
+    struct holds text). Partial aggregation runs before the shuffle, so
+    re-sent copies are merged map-side; a key holds a handful of versions,
+    so no key can be hot.
     """
     others = [c for c in register.columns if c not in LINE_KEY and c != "recorded_at"]
     latest = F.max(F.struct("recorded_at", *others)).alias("v")
@@ -79,9 +80,9 @@ def current_lines(register: DataFrame) -> DataFrame:
 def qualifying_lines(register: DataFrame, rules: SaleRules = SaleRules()) -> DataFrame:
     """Current register lines that count as sales.
 
-    Only the line key and ``recorded_at`` decide the current version, so the
-    filter can run after the version pick without changing the result; it is
-    applied after, as the rules read columns of the chosen version.
+    The rules read the chosen version's columns, so they apply after the
+    version pick: filtering first could keep an out-of-date version of a
+    line whose latest version no longer qualifies.
     """
     return current_lines(register).where(rules.qualifies())
 
@@ -146,7 +147,7 @@ def register_lateness(register: DataFrame) -> DataFrame:
               .when(delay <= 7 * 24 * hour, 3).otherwise(4))
     counts = cur.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("lines"))
     spark = register.sparkSession
-    names = spark.createDataFrame(LATENESS_BUCKETS, "bucket string, b int")
+    names = literal_rows(spark, LATENESS_BUCKETS, ["bucket", "b"])
     total = counts.agg(F.sum("lines").alias("total"))
     return (F.broadcast(names).join(counts, "b", "left").crossJoin(F.broadcast(total))
             .select("bucket",

@@ -30,6 +30,7 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.rules = rules
+        self._build_lock = threading.RLock()
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, rules: SaleRules = SaleRules()) -> "Workspace":
@@ -80,9 +81,10 @@ class Workspace:
         Sorting lets Parquet row-group statistics skip most of the file when
         a report asks for one product.
         """
-        plan = self.fact_plan().sortWithinPartitions("product_code", "current_price_date", "date")
-        plan.write.mode("overwrite").parquet(self.fact_path)
-        return self.spark.read.parquet(self.fact_path)
+        with self._build_lock:
+            plan = self.fact_plan().sortWithinPartitions("product_code", "current_price_date", "date")
+            plan.write.mode("overwrite").parquet(self.fact_path)
+            return self.spark.read.parquet(self.fact_path)
 
     # ---- dimensions -------------------------------------------------------
 
@@ -103,8 +105,9 @@ class Workspace:
     def _materialise(self, name: str, plan: DataFrame) -> DataFrame:
         key = path_key(self.spark.sparkContext.applicationId, self.data_dir, self.rules)
         path = shared_dir(self.spark, "pricelens", name, key)
-        plan.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        with self._build_lock:
+            plan.write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
 
     @cached_property
     def k_metrics(self) -> DataFrame:
