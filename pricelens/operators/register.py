@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import literal_rows, ts_ntz
@@ -64,17 +64,15 @@ class SaleRules:
 def current_lines(register: DataFrame) -> DataFrame:
     """Latest version of every register line, exact repeats collapsed.
 
-    One aggregation keyed by the line: ``max`` over a struct that leads with
-    ``recorded_at`` picks the latest version (Spark runs it sort-based, as the
-    struct holds text). Partial aggregation runs before the shuffle, so
-    re-sent copies are merged map-side; a key holds a handful of versions,
-    so no key can be hot.
+    One shuffle by the line key, then the newest ``recorded_at`` per key is
+    kept (``row_number`` over the key's versions; Spark pushes the
+    one-row-per-key limit into the sort). Rows equal in key and
+    ``recorded_at`` are copies, so which copy is kept does not matter. A key
+    holds a handful of versions, so no key can be hot.
     """
-    others = [c for c in register.columns if c not in LINE_KEY and c != "recorded_at"]
-    latest = F.max(F.struct("recorded_at", *others)).alias("v")
-    out = register.groupBy(*LINE_KEY).agg(latest)
-    return out.select(*LINE_KEY, *[F.col(f"v.{c}").alias(c) for c in others],
-                      F.col("v.recorded_at").alias("recorded_at")).select(register.columns)
+    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("recorded_at").desc())
+    return (register.withColumn("_version_rank", F.row_number().over(w))
+            .where(F.col("_version_rank") == 1).drop("_version_rank"))
 
 
 def qualifying_lines(register: DataFrame, rules: SaleRules = SaleRules()) -> DataFrame:
