@@ -65,8 +65,9 @@ def current_lines(register: DataFrame) -> DataFrame:
     """Latest version of every register line, exact repeats collapsed.
 
     One shuffle by the line key, then the newest ``recorded_at`` per key is
-    kept (``row_number`` over the key's versions; Spark pushes the
-    one-row-per-key limit into the sort). Rows equal in key and
+    kept (``row_number`` over the key's versions; Spark applies the
+    one-row-per-key limit on both sides of the shuffle, so re-sent copies are
+    dropped before they travel). Rows equal in key and
     ``recorded_at`` are copies, so which copy is kept does not matter. A key
     holds a handful of versions, so no key can be hot.
     """
