@@ -7,9 +7,9 @@ column choices made later reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,8 +42,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(_table_path(base_dir, name))
     elif fmt == "csv":
-        df = (spark.read.schema(schema).option("header", True)
-              .option("nullValue", "").csv(f"{base_dir.rstrip('/')}/{name}.csv"))
+        # Blanks are data here (a buyer kind with a leading blank is not the
+        # same kind), so surrounding whitespace is kept as written.
+        df = (spark.read.schema(schema).option("header", True).option("nullValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .csv(f"{base_dir.rstrip('/')}/{name}.csv"))
     else:
         raise ValueError(f"unsupported format {fmt}")
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -91,13 +94,15 @@ class Sources:
 def load_sources(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Sources:
     """Load every source table under ``base_dir`` with its declared schema.
 
-    Raises :class:`MissingTableError` naming the first absent table when the
-    folder is on a local file system; on remote stores Spark's own
-    path-not-found error names it.
+    Raises :class:`MissingTableError` naming the first absent table (Spark
+    checks that a path exists when the DataFrame is defined, on any store).
     """
-    if "://" not in base_dir or base_dir.startswith("file:"):
-        local = base_dir.replace("file://", "").replace("file:", "")
-        for name in SOURCES:
-            if not os.path.exists(_table_path(local, name)) and fmt == "parquet":
-                raise MissingTableError(name, base_dir)
-    return Sources(**{name: read_table(spark, base_dir, name, fmt=fmt) for name in SOURCES})
+    tables = {}
+    for name in SOURCES:
+        try:
+            tables[name] = read_table(spark, base_dir, name, fmt=fmt)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
+                raise MissingTableError(name, base_dir) from err
+            raise
+    return Sources(**tables)
