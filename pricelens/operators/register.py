@@ -139,11 +139,15 @@ def register_lateness(register: DataFrame) -> DataFrame:
     appear; share is relative to all current lines.
     """
     cur = current_lines(register).select("period", "recorded_at")
-    delay = (F.unix_micros(F.col("recorded_at").cast("timestamp"))
-             - F.unix_micros(F.col("period").cast("timestamp")))
-    hour = 3600 * 1_000_000
-    bucket = (F.when(delay < 0, 0).when(delay <= hour, 1).when(delay <= 24 * hour, 2)
-              .when(delay <= 7 * 24 * hour, 3).otherwise(4))
+    # Both times are local and zone-less: subtracting them gives a day-time
+    # interval that does not depend on the session time zone (no
+    # daylight-saving shifts), compared with interval bounds.
+    delay = F.col("recorded_at") - F.col("period")
+    bucket = (F.when(delay < F.expr("INTERVAL '0' SECOND"), 0)
+              .when(delay <= F.expr("INTERVAL '1' HOUR"), 1)
+              .when(delay <= F.expr("INTERVAL '1' DAY"), 2)
+              .when(delay <= F.expr("INTERVAL '7' DAY"), 3)
+              .otherwise(4))
     counts = cur.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("lines"))
     spark = register.sparkSession
     names = literal_rows(spark, LATENESS_BUCKETS, ["bucket", "b"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +53,25 @@ def path_key(*values: object) -> str:
     """Short stable hash used to name folders after their inputs."""
     text = "|".join(str(v) for v in values)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
+def code_fingerprint() -> str:
+    """Short hash of this package's source files.
+
+    Part of the names of stored state (stream tables, default snapshot
+    versions), so state written by a different version of the code is never
+    mistaken for this version's output.
+    """
+    global _FINGERPRINT
+    if _FINGERPRINT is None:
+        root = Path(__file__).resolve().parent
+        digest = hashlib.sha1()
+        for path in sorted(root.rglob("*")):
+            if path.suffix in (".py", ".sql") and path.is_file():
+                digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+                digest.update(path.read_bytes())
+        _FINGERPRINT = digest.hexdigest()[:12]
+    return _FINGERPRINT
+
+
+_FINGERPRINT: str | None = None

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import path_key
+from ..session import code_fingerprint, path_key
 from .schemas import OPTIONAL_SNAPSHOT_TABLES, REQUIRED_SNAPSHOT_TABLES, SNAPSHOT_TABLES
 from .tables import MissingTableError
 
@@ -28,7 +28,8 @@ COMMITS_SCHEMA = "table_name string, snapshot_version string, row_count long, co
 
 
 def snapshot_version(as_of: str | dt.date, run_time: dt.datetime) -> str:
-    return f"{run_time:%Y%m%dT%H%M%S}-{path_key(str(as_of)[:10])}"
+    """Version name of a refresh: its stamp, its parameters and the code that ran it."""
+    return f"{run_time:%Y%m%dT%H%M%S}-{path_key(str(as_of)[:10], code_fingerprint())}"
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:

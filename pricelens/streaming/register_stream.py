@@ -29,12 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from .. import __version__
 from ..operators import fact as fact_ops
 from ..operators import register as reg
 from ..operators import windows
 from ..operators.register import LINE_KEY, SaleRules
-from ..session import path_key, shared_dir
+from ..session import code_fingerprint, path_key, shared_dir
 from ..sources import schemas
 from ..sources.tables import Sources, load_sources
 from .tables import PartitionedTable, StepLog, hash_bucket, stage_once
@@ -187,7 +186,7 @@ class RegisterPipeline:
 def pipeline_root(spark: SparkSession, data_dir: str, level: str, rules: SaleRules) -> str:
     """Default home of a pipeline's tables and checkpoint under the shared folder."""
     return shared_dir(spark, "pricelens", "stream", level,
-                      path_key(data_dir.rstrip("/"), rules, __version__))
+                      path_key(data_dir.rstrip("/"), rules, code_fingerprint()))
 
 
 def register_current_version(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -369,3 +369,17 @@ def test_chain_check(spark):
     ])
     got = sorted((x["current_price_date"].month, x["problem"]) for x in audits.reprice_chain_check(r).collect())
     assert got == [(3, "delta_price"), (3, "last_price_date"), (4, "delta_price"), (4, "last_price")]
+
+
+def test_lateness_ignores_session_time_zone(spark):
+    # 02:29 does not exist in Berlin on 2023-03-26 (clocks jump 02:00 → 03:00);
+    # zone-less times are 59 minutes apart regardless of the session zone.
+    rows = register_rows(spark, [dict(period=T(2023, 3, 26, 1, 30), recorded_at=T(2023, 3, 26, 2, 29)),
+                                 dict(recorder_id="b", period=T(2023, 3, 26, 5), recorded_at=T(2023, 3, 26, 4))])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        got = {r["bucket"]: r["lines"] for r in register.register_lateness(rows).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {"negative": 1, "hour": 1, "day": 0, "week": 0, "later": 0}
