@@ -49,22 +49,12 @@ def not_zero(c: str | Column) -> Column:
     return ~is_zero(c)
 
 
-def is_finite(c: str | Column) -> Column:
-    c = col(c)
-    return (c.isNotNull() & ~F.isnan(c)
-            & (c != F.lit(float("inf"))) & (c != F.lit(float("-inf"))))
-
-
 def real(c: str | Column) -> Column:
     """The value, with NaN turned into null (infinities kept)."""
     c = col(c)
     return F.when(~F.isnan(c), c)
 
 
-def first_non_null(*cols: str | Column) -> Column:
-    return F.coalesce(*[col(c) for c in cols])
-
-
 def literal_rows(spark, rows: list[tuple], names: list[str]):
     """A tiny constant table built inside the JVM (no Python-to-JVM data transfer)."""
     structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(r, names)]) for r in rows]

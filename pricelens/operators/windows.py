@@ -58,12 +58,6 @@ def window_midnight_day(cpd: Column, periodic: Column) -> Column:
     return F.date_add(cpd, periodic + F.lit(1))
 
 
-def in_window(period: Column, cpd: Column, periodic: Column) -> Column:
-    """Exact window test on the sale timestamp."""
-    return period.between(midnight(window_start(cpd, periodic)),
-                          midnight(window_midnight_day(cpd, periodic)))
-
-
 def reprice_interval_join(lines: DataFrame, reprices: DataFrame) -> DataFrame:
     """Pairs of a normalised sale line and each repricing window containing it.
 
