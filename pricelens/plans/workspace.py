@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dims, fact as fact_ops, register, smoothing, ttest, windows
 from ..operators.register import SaleRules
-from ..session import path_key, shared_dir
+from ..session import has_shared_dir, path_key, shared_dir
 from ..sources.tables import Sources, load_sources
 
 _CACHE: dict[tuple, "Workspace"] = {}
@@ -79,8 +79,11 @@ class Workspace:
         """The materialised daily fact, sorted by product code inside each file.
 
         Sorting lets Parquet row-group statistics skip most of the file when
-        a report asks for one product.
+        a report asks for one product. Without a shared checkpoint folder the
+        fact stays a plan and each report recomputes it.
         """
+        if not has_shared_dir(self.spark):
+            return self.fact_plan()
         with self._build_lock:
             plan = self.fact_plan().sortWithinPartitions("product_code", "current_price_date", "date")
             plan.write.mode("overwrite").parquet(self.fact_path)
@@ -103,6 +106,8 @@ class Workspace:
     # ---- derived marts, materialised like the fact --------------------------
 
     def _materialise(self, name: str, plan: DataFrame) -> DataFrame:
+        if not has_shared_dir(self.spark):
+            return plan
         key = path_key(self.spark.sparkContext.applicationId, self.data_dir, self.rules)
         path = shared_dir(self.spark, "pricelens", name, key)
         with self._build_lock:

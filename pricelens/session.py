@@ -49,6 +49,10 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, *[p.strip("/") for p in parts if p]])
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def path_key(*values: object) -> str:
     """Short stable hash used to name folders after their inputs."""
     text = "|".join(str(v) for v in values)
