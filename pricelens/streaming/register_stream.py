@@ -2,20 +2,21 @@
 
 Register lines arrive in any order and split: exact repeats, re-posted
 versions of a document line (later ``recorded_at``) and late lines for past
-days. Each micro-batch is applied to up to four tables, all rewritten only
-in the partitions the batch touches:
-
-* ``register``: current version of every line, partitioned by a hash bucket
-  of (recorder_id, line_number), so a key's earlier version is found by
-  reading its bucket only;
-* ``lines``: qualifying, normalised current lines, partitioned by sale day
-  and a product bucket;
+days. Each micro-batch is applied to up to four tables:
+
+* ``register``: every version that was current when it arrived, appended to
+  the partition of its key's hash bucket and read back latest-per-key
+  (merge on read). A batch looks up its keys' stored versions by reading only
+  their buckets and only five columns, and never rewrites this table;
+* ``lines``: qualifying, normalised current lines, partitioned by week of
+  sale and a product bucket;
 * ``daily``: per (product, day) line counts and sums (with the midnight-only
   part kept apart for the window edge), same partitioning;
 * ``fact``: the daily fact around each repricing, same partitioning.
 
-A batch first fixes its *plan* — the touched keys, their previous versions
-and the winning versions — before any table changes; every later step is a
+The last three are rewritten only in the partitions whose product-days the
+batch changes. A batch first fixes its *plan* — the versions that win and
+the versions they replace — before any table changes; every later step is a
 pure function of the plan and of tables this batch has already updated, so
 replaying a batch after a failure gives the same tables.
 """
@@ -86,6 +87,10 @@ class RegisterPipeline:
                               .cast("int"))
                 .withColumn("part_bucket", hash_bucket(["product_id"], self.product_buckets)))
 
+    def current_register(self) -> DataFrame:
+        """The current version of every line received so far."""
+        return reg.current_lines(self.register.rows())
+
     def __post_init__(self):
         self.log = StepLog(self.spark, self.root)
         self.register = PartitionedTable(self.spark, self.root, "register", schemas.SALES_REGISTER,
@@ -107,9 +112,21 @@ class RegisterPipeline:
         def plan() -> DataFrame:
             incoming = reg.current_lines(batch.select(*schemas.SALES_REGISTER.fieldNames()))
             touched = incoming.select(bucket.alias("part_bucket")).distinct()
-            previous = (self.register.read_partitions(touched).drop("part_bucket")
-                        .join(incoming.select(*LINE_KEY), LINE_KEY, "left_semi"))
-            winners = reg.current_lines(previous.unionByName(incoming))
+            stored = reg.current_lines(
+                self.register.read_partitions(touched)
+                .select(*LINE_KEY, "recorded_at", "product_id", "period")
+                .join(incoming.select(*LINE_KEY), LINE_KEY, "left_semi"))
+            # Only versions newer than the stored one change anything; a stale
+            # or repeated version is dropped here.
+            joined = incoming.alias("i").join(stored.alias("s"), LINE_KEY, "left")
+            changed = joined.where(F.col("s.recorded_at").isNull()
+                                   | (F.col("i.recorded_at") > F.col("s.recorded_at")))
+            winners = changed.select(*LINE_KEY, *[F.col(f"i.{c}").alias(c) for c in incoming.columns
+                                                   if c not in LINE_KEY])
+            previous = changed.where(F.col("s.recorded_at").isNotNull()).select(
+                *LINE_KEY, *[(F.col(f"s.{f.name}") if f.name in ("recorded_at", "product_id", "period")
+                              else F.lit(None).cast(f.dataType)).alias(f.name)
+                             for f in schemas.SALES_REGISTER.fields if f.name not in LINE_KEY])
             return (previous.withColumn("role", F.lit("previous"))
                     .unionByName(winners.withColumn("role", F.lit("winner"))))
 
@@ -118,11 +135,7 @@ class RegisterPipeline:
         winners = fixed.where(F.col("role") == "winner").drop("role")
         keys = winners.select(*LINE_KEY)
 
-        reg_parts = winners.select(bucket.alias("part_bucket")).distinct()
-        self.register.replace_partitions(
-            batch_id, self.log, reg_parts,
-            lambda: (self.register.read_partitions(reg_parts).join(keys, LINE_KEY, "left_anti")
-                     .unionByName(winners.withColumn("part_bucket", bucket))))
+        self.register.append(batch_id, self.log, winners.withColumn("part_bucket", bucket))
         if self.level == "register":
             return
 
@@ -195,7 +208,7 @@ def register_current_version(spark: SparkSession, data_dir: str, root: str | Non
     root = root or pipeline_root(spark, data_dir, "register", rules)
     pipe = RegisterPipeline(spark, root, load_sources(spark, data_dir), "register", rules)
     pipe.run(data_dir)
-    return pipe.register.rows()
+    return pipe.current_register()
 
 
 def daily_sales_stream(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -115,6 +115,21 @@ class PartitionedTable:
          .partitionBy(*self.partition_cols).parquet(self.path))
 
 
+    def append(self, batch_id: int, step_log: StepLog, rows: DataFrame) -> None:
+        """Add rows (carrying the partition columns) without rewriting anything.
+
+        For tables read back with a latest-version rule, a repeated append
+        after a failure only adds exact copies, which that rule collapses.
+        """
+        step = f"{self.name}"
+        if step_log.done(batch_id, step):
+            return
+        (rows.select(*[f.name for f in self.schema.fields], *self.partition_cols)
+         .withColumn(MARKER, F.lit(False)).select(*[f.name for f in self.stored_schema.fields])
+         .write.mode("append").partitionBy(*self.partition_cols).parquet(self.path))
+        step_log.record(batch_id, step)
+
+
 def hash_bucket(cols: list[str | Column], buckets: int) -> Column:
     """Stable bucket number of a key, 0 .. buckets - 1."""
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")

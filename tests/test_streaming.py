@@ -65,7 +65,7 @@ def streamed(spark, odd_dir):
 
 def test_register_is_current_version(spark, odd_dir, streamed):
     src = load_sources(spark, odd_dir)
-    assert_same_rows(spark_result(streamed.register.rows()),
+    assert_same_rows(spark_result(streamed.current_register()),
                      spark_result(reg.current_lines(src.sales_register)))
 
 
