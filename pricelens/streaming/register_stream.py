@@ -91,6 +91,21 @@ class RegisterPipeline:
         """The current version of every line received so far."""
         return reg.current_lines(self.register.rows())
 
+    def compact_register(self, compaction_id: int) -> None:
+        """Rewrite every register bucket to its current versions only.
+
+        Maintenance run between stream runs. It is staged and logged like a
+        batch (under the negative id), so a compaction interrupted half way
+        is completed by running it again with the same id.
+        """
+        step_id = -abs(int(compaction_id))
+        self.log.begin(step_id)
+        parts = self.register.read().select("part_bucket").distinct()
+        self.register.replace_partitions(
+            step_id, self.log, parts,
+            lambda: reg.current_lines(self.register.read().drop("part_bucket"))
+            .withColumn("part_bucket", hash_bucket(LINE_KEY, self.register_buckets)))
+
     def __post_init__(self):
         self.log = StepLog(self.spark, self.root)
         self.register = PartitionedTable(self.spark, self.root, "register", schemas.SALES_REGISTER,

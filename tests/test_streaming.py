@@ -90,3 +90,10 @@ def test_replayed_last_batch_changes_nothing(spark, streamed):
     empty = streamed.register.rows().where(F.lit(False))
     streamed.process_batch(empty, last)
     assert_same_rows(spark_result(streamed.fact.rows()), before)
+
+
+def test_compaction_keeps_current_versions_only(spark, odd_dir, streamed):
+    before = spark_result(streamed.current_register())
+    streamed.compact_register(1)
+    assert_same_rows(spark_result(streamed.current_register()), before)
+    assert streamed.register.rows().count() == len(before[1])
