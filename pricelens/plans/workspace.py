@@ -31,6 +31,7 @@ class Workspace:
         self.data_dir = data_dir
         self.rules = rules
         self._build_lock = threading.RLock()
+        self._built: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, rules: SaleRules = SaleRules()) -> "Workspace":
@@ -69,12 +70,23 @@ class Workspace:
         return fact_ops.sales_and_coeffs(self.daily, self.src.products,
                                          self.src.weekly_seasonality)
 
-    @cached_property
-    def fact_path(self) -> str:
+    def _once(self, name: str, build):
+        """Build a materialised table at most once, even with concurrent callers."""
+        with self._build_lock:
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
+
+    def _materialise(self, name: str, plan: DataFrame) -> DataFrame:
+        """Write ``plan`` under the shared folder and read it back (cuts the lineage)."""
+        if not has_shared_dir(self.spark):
+            return plan
         key = path_key(self.spark.sparkContext.applicationId, self.data_dir, self.rules)
-        return shared_dir(self.spark, "pricelens", "fact", key)
+        path = shared_dir(self.spark, "pricelens", name, key)
+        plan.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
-    @cached_property
+    @property
     def fact(self) -> DataFrame:
         """The materialised daily fact, sorted by product code inside each file.
 
@@ -82,12 +94,8 @@ class Workspace:
         a report asks for one product. Without a shared checkpoint folder the
         fact stays a plan and each report recomputes it.
         """
-        if not has_shared_dir(self.spark):
-            return self.fact_plan()
-        with self._build_lock:
-            plan = self.fact_plan().sortWithinPartitions("product_code", "current_price_date", "date")
-            plan.write.mode("overwrite").parquet(self.fact_path)
-            return self.spark.read.parquet(self.fact_path)
+        return self._once("fact", lambda: self._materialise(
+            "fact", self.fact_plan().sortWithinPartitions("product_code", "current_price_date", "date")))
 
     # ---- dimensions -------------------------------------------------------
 
@@ -105,22 +113,14 @@ class Workspace:
 
     # ---- derived marts, materialised like the fact --------------------------
 
-    def _materialise(self, name: str, plan: DataFrame) -> DataFrame:
-        if not has_shared_dir(self.spark):
-            return plan
-        key = path_key(self.spark.sparkContext.applicationId, self.data_dir, self.rules)
-        path = shared_dir(self.spark, "pricelens", name, key)
-        with self._build_lock:
-            plan.write.mode("overwrite").parquet(path)
-            return self.spark.read.parquet(path)
-
-    @cached_property
+    @property
     def k_metrics(self) -> DataFrame:
         """Smoothed-metric table (moving means, recomputed coefficients)."""
-        plan = smoothing.k_metrics_new(self.fact)
-        return self._materialise("k_metrics_new", plan.sortWithinPartitions("product_code"))
+        return self._once("k_metrics_new", lambda: self._materialise(
+            "k_metrics_new", smoothing.k_metrics_new(self.fact).sortWithinPartitions("product_code")))
 
-    @cached_property
+    @property
     def ttest(self) -> DataFrame:
         """Verdicts and normality flags per repricing."""
-        return self._materialise("t_test_results", ttest.ttest_results(self.fact))
+        return self._once("t_test_results", lambda: self._materialise(
+            "t_test_results", ttest.ttest_results(self.fact)))
