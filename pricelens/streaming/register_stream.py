@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -211,6 +212,39 @@ class RegisterPipeline:
         query.awaitTermination()
 
 
+LINES_PER_REGISTER_BUCKET = 2_000_000
+PRODUCTS_PER_PRODUCT_BUCKET = 20_000
+MAX_REGISTER_BUCKETS = 65_536
+MAX_PRODUCT_BUCKETS = 1_024
+
+
+def open_pipeline(spark: SparkSession, root: str, sources: Sources, level: str = "fact",
+                  rules: SaleRules = SaleRules()) -> RegisterPipeline:
+    """A pipeline whose partition grain is fixed at its first run.
+
+    The first run sizes the buckets from the data (about two million register
+    lines per key bucket, twenty thousand products per product bucket) and
+    stores the choice beside the tables; later runs reuse it, since changing
+    a bucket count would move keys between buckets.
+    """
+    path = f"{root}/_grain"
+    schema = "register_buckets int, product_buckets int, days_per_partition int"
+    try:
+        row = spark.read.schema(schema).parquet(path).first()
+    except AnalysisException:
+        row = None
+    if row is None:
+        lines = sources.sales_register.count()
+        products = sources.products.count()
+        grain = (max(1, min(MAX_REGISTER_BUCKETS, lines // LINES_PER_REGISTER_BUCKET)),
+                 max(1, min(MAX_PRODUCT_BUCKETS, products // PRODUCTS_PER_PRODUCT_BUCKET)),
+                 DAYS_PER_PARTITION)
+        spark.createDataFrame([grain], schema).coalesce(1).write.mode("overwrite").parquet(path)
+    else:
+        grain = (row["register_buckets"], row["product_buckets"], row["days_per_partition"])
+    return RegisterPipeline(spark, root, sources, level, rules, *grain)
+
+
 def pipeline_root(spark: SparkSession, data_dir: str, level: str, rules: SaleRules) -> str:
     """Default home of a pipeline's tables and checkpoint under the shared folder."""
     return shared_dir(spark, "pricelens", "stream", level,
@@ -221,7 +255,7 @@ def register_current_version(spark: SparkSession, data_dir: str, root: str | Non
                              rules: SaleRules = SaleRules()) -> DataFrame:
     """Current register maintained from the stream of register files in ``data_dir``."""
     root = root or pipeline_root(spark, data_dir, "register", rules)
-    pipe = RegisterPipeline(spark, root, load_sources(spark, data_dir), "register", rules)
+    pipe = open_pipeline(spark, root, load_sources(spark, data_dir), "register", rules)
     pipe.run(data_dir)
     return pipe.current_register()
 
@@ -230,7 +264,7 @@ def daily_sales_stream(spark: SparkSession, data_dir: str, root: str | None = No
                        rules: SaleRules = SaleRules()) -> DataFrame:
     """Daily qualifying sales per product, maintained from the register stream."""
     root = root or pipeline_root(spark, data_dir, "daily", rules)
-    pipe = RegisterPipeline(spark, root, load_sources(spark, data_dir), "daily", rules)
+    pipe = open_pipeline(spark, root, load_sources(spark, data_dir), "daily", rules)
     pipe.run(data_dir)
     return pipe.daily.rows().select("product_id", "date", "lines", *windows.MEASURES)
 
@@ -239,6 +273,6 @@ def fact_incremental_upsert(spark: SparkSession, data_dir: str, root: str | None
                             rules: SaleRules = SaleRules()) -> DataFrame:
     """The daily repricing fact, maintained from the register stream."""
     root = root or pipeline_root(spark, data_dir, "fact", rules)
-    pipe = RegisterPipeline(spark, root, load_sources(spark, data_dir), "fact", rules)
+    pipe = open_pipeline(spark, root, load_sources(spark, data_dir), "fact", rules)
     pipe.run(data_dir)
     return pipe.fact.rows()
