@@ -36,18 +36,19 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str,
         run_time = dt.datetime.fromisoformat(str(as_of)[:10])
     version = snapshot.snapshot_version(as_of, run_time)
     ws = Workspace(spark, data_dir, SaleRules(as_of=str(as_of)[:10]))
+    done = snapshot.committed_in_version(spark, root, version)
     counts: dict[str, int] = {}
 
     counts["sales_and_coeffs"] = snapshot.write_table(spark, root, "sales_and_coeffs",
                                                       ws.fact_plan(), version)
     fact = snapshot.read_version(spark, root, "sales_and_coeffs", version)
-    counts["hierarchy"] = snapshot.write_table(spark, root, "hierarchy", ws.hierarchy, version)
+    counts["hierarchy"] = snapshot.write_table(spark, root, "hierarchy", ws.hierarchy, version, done)
     counts["algorithms_reprices"] = snapshot.write_table(spark, root, "algorithms_reprices",
-                                                         ws.algorithms, version)
+                                                         ws.algorithms, version, done)
     counts["assortment_status_products"] = snapshot.write_table(
-        spark, root, "assortment_status_products", ws.status, version)
+        spark, root, "assortment_status_products", ws.status, version, done)
     stamp = spark.createDataFrame([(run_time,)], "write_date timestamp_ntz")
-    counts["write_date"] = snapshot.write_table(spark, root, "write_date", stamp, version)
+    counts["write_date"] = snapshot.write_table(spark, root, "write_date", stamp, version, done)
     counts["t_test_results"] = snapshot.write_table(spark, root, "t_test_results",
                                                     ttest.ttest_results(fact), version)
     counts["k_metrics_new"] = snapshot.write_table(spark, root, "k_metrics_new",

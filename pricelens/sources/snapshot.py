@@ -48,9 +48,24 @@ def committed_rows(spark: SparkSession, root: str, table: str, version: str) ->
     return None if row is None or row["n"] is None else int(row["n"])
 
 
-def write_table(spark: SparkSession, root: str, table: str, df: DataFrame, version: str) -> int:
-    """Write one table as ``version`` and commit it; a committed version is not rewritten."""
-    done = committed_rows(spark, root, table, version)
+def committed_in_version(spark: SparkSession, root: str, version: str) -> dict[str, int]:
+    """Tables already committed under ``version``, with their row counts (one small read)."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return {}
+    rows = (commits.where(F.col(VERSION_COL) == version).groupBy("table_name")
+            .agg(F.max("row_count").alias("n")).collect())
+    return {r["table_name"]: int(r["n"]) for r in rows}
+
+
+def write_table(spark: SparkSession, root: str, table: str, df: DataFrame, version: str,
+                committed: dict[str, int] | None = None) -> int:
+    """Write one table as ``version`` and commit it; a committed version is not rewritten.
+
+    ``committed`` is the result of :func:`committed_in_version` when the caller
+    writes several tables of one version.
+    """
+    done = committed.get(table) if committed is not None else committed_rows(spark, root, table, version)
     if done is not None:
         return done
     schema = SNAPSHOT_TABLES[table]
