@@ -40,7 +40,7 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str,
     counts: dict[str, int] = {}
 
     counts["sales_and_coeffs"] = snapshot.write_table(spark, root, "sales_and_coeffs",
-                                                      ws.fact_plan(), version)
+                                                      ws.fact_plan(), version, done)
     fact = snapshot.read_version(spark, root, "sales_and_coeffs", version)
     counts["hierarchy"] = snapshot.write_table(spark, root, "hierarchy", ws.hierarchy, version, done)
     counts["algorithms_reprices"] = snapshot.write_table(spark, root, "algorithms_reprices",
@@ -50,9 +50,9 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str,
     stamp = spark.createDataFrame([(run_time,)], "write_date timestamp_ntz")
     counts["write_date"] = snapshot.write_table(spark, root, "write_date", stamp, version, done)
     counts["t_test_results"] = snapshot.write_table(spark, root, "t_test_results",
-                                                    ttest.ttest_results(fact), version)
+                                                    ttest.ttest_results(fact), version, done)
     counts["k_metrics_new"] = snapshot.write_table(spark, root, "k_metrics_new",
-                                                   smoothing.k_metrics_new(fact), version)
+                                                   smoothing.k_metrics_new(fact), version, done)
     return spark.createDataFrame([(t, counts[t]) for t in SNAPSHOT_TABLES],
                                  "table_name string, row_count long")
 
