@@ -141,15 +141,15 @@ def ttest_sunburst(results: DataFrame, selected: DataFrame) -> DataFrame:
 def algorithm_effect_summary(results: DataFrame, fact: DataFrame, algorithms: DataFrame) -> DataFrame:
     """Verdict counts per pricing algorithm, metric and conclusion.
 
-    A repricing belongs to every algorithm named by a decision for one of
-    its code's products on its date, once per name; with no named decision
-    it belongs to null.
+    A repricing belongs to every algorithm named by a decision dated to its
+    day for any product the fact holds under its code, once per name; with
+    no named decision it belongs to null.
     """
     code_products = (fact.where(F.col("product_code").isNotNull())
-                     .select("product_code", "product_id", "current_price_date").distinct())
+                     .select("product_code", "product_id").distinct())
     named = (algorithms.where(F.col("algorithm_name").isNotNull())
              .select("product_id", "current_price_date", "algorithm_name").distinct())
-    names = (code_products.join(named, ["product_id", "current_price_date"])
+    names = (code_products.join(named, "product_id")
              .select("product_code", "current_price_date", "algorithm_name").distinct())
     tagged = results.join(names, ["product_code", "current_price_date"], "left")
     return (_conclusions_long_with(tagged).groupBy("algorithm_name", "metric", "conclusion")

@@ -1,7 +1,7 @@
 , names AS (
-    SELECT DISTINCT f.product_code, f.current_price_date, a.algorithm_name
-    FROM (SELECT DISTINCT product_code, product_id, current_price_date FROM fact_coded) f
-    JOIN algorithms a ON a.product_id = f.product_id AND a.current_price_date = f.current_price_date
+    SELECT DISTINCT f.product_code, a.current_price_date, a.algorithm_name
+    FROM (SELECT DISTINCT product_code, product_id FROM fact_coded) f
+    JOIN algorithms a ON a.product_id = f.product_id
     WHERE a.algorithm_name IS NOT NULL
 ),
 tagged AS (
