@@ -131,8 +131,50 @@ def daily_reprice_from_pairs(pairs: DataFrame, reprices: DataFrame) -> DataFrame
         "product_id", "date", "current_price_date", *REPRICE_ATTRIBUTES, *MEASURES)
 
 
-def overlapping_window_lines(pairs: DataFrame) -> DataFrame:
-    """Lines counted in two or more repricing windows of their product."""
+def window_coverage(reprices: DataFrame) -> DataFrame:
+    """Per (product, day): how many repricing windows cover it, and which.
+
+    ``*_any`` counts windows whose whole days include the day (what a line at
+    any time of that day sees); ``*_midnight`` also counts windows whose last
+    instant is that day's midnight (what a line posted exactly at midnight
+    sees). Built from the repricings alone: at most 2·periodic + 2 rows each.
+    """
+    cpd, per = F.col("current_price_date"), F.col("periodic")
+    days = reprices.select(
+        "product_id", "current_price_date", "periodic",
+        F.explode(F.sequence(window_start(cpd, per), window_midnight_day(cpd, per))).alias("sale_day"))
+    full = F.col("sale_day") <= window_last_full_day(cpd, per)
+    return days.groupBy("product_id", "sale_day").agg(
+        F.count_if(full).alias("windows_any"),
+        F.min(F.when(full, cpd)).alias("first_any"), F.max(F.when(full, cpd)).alias("last_any"),
+        F.count(F.lit(1)).alias("windows_midnight"),
+        F.min(cpd).alias("first_midnight"), F.max(cpd).alias("last_midnight"))
+
+
+def overlapping_window_lines(lines: DataFrame, reprices: DataFrame) -> DataFrame:
+    """Lines counted in two or more repricing windows of their product.
+
+    Each line is matched to the coverage of its (product, day) — one row per
+    key — so the join never multiplies lines by windows; days covered by
+    fewer than two windows are dropped before the join.
+    """
+    cover = window_coverage(reprices).where(F.col("windows_midnight") >= 2)
+    keyed = lines.select("recorder_id", "line_number", "product_id", "period",
+                         F.to_date("period").alias("sale_day"))
+    joined = keyed.join(cover, ["product_id", "sale_day"], "inner")
+    at_midnight = F.col("period") == midnight(F.col("sale_day"))
+
+    def pick(name: str):
+        return F.when(at_midnight, F.col(f"{name}_midnight")).otherwise(F.col(f"{name}_any"))
+
+    return (joined.select("recorder_id", "line_number", "product_id",
+                          pick("windows").alias("windows"), pick("first").alias("first_reprice"),
+                          pick("last").alias("last_reprice"))
+            .where(F.col("windows") >= 2))
+
+
+def overlapping_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Reference form of :func:`overlapping_window_lines`: group the line pairs."""
     return (pairs.groupBy("recorder_id", "line_number")
             .agg(F.min("product_id").alias("product_id"),
                  F.count(F.lit(1)).alias("windows"),

@@ -64,7 +64,8 @@ def duplicate_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines counted in more than one repricing window of their product."""
-    return windows.overlapping_window_lines(_ws(spark, data_dir).pairs)
+    ws = _ws(spark, data_dir)
+    return windows.overlapping_window_lines(ws.normalized, ws.reprices)
 
 
 def repricings_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,8 +121,10 @@ def test_window_edges_and_overlaps(spark):
     fast = windows.daily_reprice_sales(lines, windows.reprice_events(reprices))
     direct = windows.daily_reprice_from_pairs(pairs, windows.reprice_events(reprices))
     assert sorted(fast.collect()) == sorted(direct.collect())
-    overl = {r["recorder_id"]: r["windows"] for r in windows.overlapping_window_lines(pairs).collect()}
+    overl = {r["recorder_id"]: r["windows"] for r in windows.overlapping_from_pairs(pairs).collect()}
     assert overl == {"both": 2, "last-day": 2, "edge-midnight": 2}
+    fast = windows.overlapping_window_lines(lines, windows.reprice_events(reprices))
+    assert sorted(fast.collect()) == sorted(windows.overlapping_from_pairs(pairs).collect())
 
 
 def test_midnight_only_lines_on_the_edge_day(spark):
