@@ -253,7 +253,8 @@ def price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_product_code(spark: SparkSession, data_dir: str) -> str | None:
     """The product a per-product view opens on: the one with most fact rows."""
-    return timeline.busiest_product_code(_ws(spark, data_dir).fact)
+    ws = _ws(spark, data_dir)
+    return ws.once("busiest_product_code", lambda: timeline.busiest_product_code(ws.fact))
 
 
 def _code(spark: SparkSession, data_dir: str, product_code: str | None) -> str:

@@ -31,7 +31,7 @@ class Workspace:
         self.data_dir = data_dir
         self.rules = rules
         self._build_lock = threading.RLock()
-        self._built: dict[str, DataFrame] = {}
+        self._built: dict[str, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, rules: SaleRules = SaleRules()) -> "Workspace":
@@ -70,8 +70,8 @@ class Workspace:
         return fact_ops.sales_and_coeffs(self.daily, self.src.products,
                                          self.src.weekly_seasonality)
 
-    def _once(self, name: str, build):
-        """Build a materialised table at most once, even with concurrent callers."""
+    def once(self, name: str, build):
+        """Build a value (usually a materialised table) at most once, even with concurrent callers."""
         with self._build_lock:
             if name not in self._built:
                 self._built[name] = build()
@@ -94,7 +94,7 @@ class Workspace:
         a report asks for one product. Without a shared checkpoint folder the
         fact stays a plan and each report recomputes it.
         """
-        return self._once("fact", lambda: self._materialise(
+        return self.once("fact", lambda: self._materialise(
             "fact", self.fact_plan().sortWithinPartitions("product_code", "current_price_date", "date")))
 
     # ---- dimensions -------------------------------------------------------
@@ -116,11 +116,11 @@ class Workspace:
     @property
     def k_metrics(self) -> DataFrame:
         """Smoothed-metric table (moving means, recomputed coefficients)."""
-        return self._once("k_metrics_new", lambda: self._materialise(
+        return self.once("k_metrics_new", lambda: self._materialise(
             "k_metrics_new", smoothing.k_metrics_new(self.fact).sortWithinPartitions("product_code")))
 
     @property
     def ttest(self) -> DataFrame:
         """Verdicts and normality flags per repricing."""
-        return self._once("t_test_results", lambda: self._materialise(
+        return self.once("t_test_results", lambda: self._materialise(
             "t_test_results", ttest.ttest_results(self.fact)))
