@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, packing, token_files, warc
+from . import byte_bpe, packing, shingle_join, token_files, warc
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,3 +46,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = warc.write_archives(_table(spark, folder, "pages"))
     return warc.read_archives(archives, payloads=False).where("record_type != 'gap'").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: 90 % of three-word shingles in common."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"), words=3, threshold=90)
