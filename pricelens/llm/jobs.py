@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, packing, shingle_join, token_files, warc
+from . import byte_bpe, packing, repeated_text, shingle_join, token_files, warc
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,3 +51,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: 90 % of three-word shingles in common."""
     return shingle_join.similar_documents(_table(spark, folder, "documents"), words=3, threshold=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 100 bytes that occur earlier are removed."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeats(documents, length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
