@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, packing, repeated_text, shingle_join, token_files, warc
+from . import byte_bpe, packing, personal_data, repeated_text, shingle_join, token_files, warc
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,3 +58,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return repeated_text.remove_repeats(documents, length=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    spans = F.col("personal_data")
+    counts = [personal_data.span_count(spans, kind).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
+    base = F.filter(spans, lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_text(base), 256).alias("base_sha256"),
+                        personal_data.span_text(spans).alias("spans"))
