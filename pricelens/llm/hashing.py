@@ -37,14 +37,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs without ASCII white space, A-Z lower-cased) and each word's text number."""
+def word_hashes(texts: list[bytes], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (runs without ASCII white space) and each word's text number.
+
+    ``fold_case`` reads A-Z as a-z.
+    """
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     inside = np.concatenate([[False], ~((data == 32) | ((data >= 9) & (data <= 13)))])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     begins = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
-    return span_hashes(data, starts, ends, LOWER_VALUES), np.searchsorted(begins, starts, "right") - 1
+    return span_hashes(data, starts, ends, LOWER_VALUES if fold_case else BYTE_VALUES), np.searchsorted(begins, starts, "right") - 1
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, packing, personal_data, repeated_text, shingle_join, token_files, warc
+from . import byte_bpe, embedding_dedup, fertility, packing, personal_data, repeated_text, shingle_join, token_files, warc
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,3 +68,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter(spans, lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(personal_data.span_text(base), 256).alias("base_sha256"),
                         personal_data.span_text(spans).alias("spans"))
+
+
+def fertility_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document and whether the vocabulary rules keep it."""
+    judged = fertility.judge_documents(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "n_tokens", *fertility.MEASURES)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near duplicates at a cosine of 0.9 and the one vector kept of each group."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"), least_cosine=0.9)
