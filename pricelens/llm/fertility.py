@@ -20,8 +20,10 @@ from .word_encoding import REMEMBERED_WORDS, batch_rows, text_groups
 SYMBOLS = b"#*$%&|<>"
 #: Measures that have a band in every language.
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
-#: How far outside the 5 % and 95 % points a value may lie, in distances from them to the median.
-REACH = 3.0
+#: How far outside the quartiles a value may lie, in distances from them to the median.
+REACH = 5.0
+#: Documents that a language and length need to have bands.
+LEAST_DOCUMENTS = 30
 #: Tokens a text needs for its measures to say anything.
 LEAST_TOKENS = 50
 
@@ -98,8 +100,7 @@ def _measured(docs: DataFrame, vocabulary_path: str) -> DataFrame:
                 rows.append((doc_id, lang, len(ws), chars, sum(map(joined.count, [bytes([s]) for s in SYMBOLS])),
                              repeated_lines(text), repeated_words(own), len(ids), chars / len(ids) if len(ids) else None,
                              float(vocabulary.is_byte[ids].mean()) if len(ids) else None,
-                             # Long texts repeat words: measured against the most that their length allows.
-                             entropy / np.log2(min(len(ids), 1000)) if len(ids) > 1 else entropy))
+                             entropy))
             kinds = [pa.int64(), pa.string(), *[pa.int64()] * 6, *[pa.float64()] * 3]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              [c.split()[0] for c in MEASURED.split(", ")])
@@ -112,22 +113,26 @@ def judge_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     ``base_failed`` marks texts under ten words or with over 20 % of their words
     in repeated five-word windows. Of the others, a text is kept if each measure
-    lies in its language's band: from the median, ``REACH`` times as far beyond
-    the 5 % or 95 % point as that point is away. Texts of under ``LEAST_TOKENS``
-    tokens have no reliable measures and pass. Bands come from all documents
-    that pass the base rules; a null language is one of its own. Null texts have
-    no words and fail.
+    lies in the band of its language and length (by powers of two, since entropy
+    grows with length). Bands come from all documents that pass the base rules,
+    and end ``REACH`` times as far beyond each quartile as that is from the
+    median. Texts of under ``LEAST_TOKENS`` tokens, or of a language and length
+    with under ``LEAST_DOCUMENTS`` documents, have no band and pass. A null
+    language is one of its own. Null texts have no words and fail.
     """
     measured = _measured(docs, vocabulary_path).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     telling = ~F.col("base_failed") & (F.col("n_tokens") >= LEAST_TOKENS)
-    points = measured.where(telling).groupBy(F.coalesce("lang", F.lit("")).alias("language")).agg(
-        *(F.percentile_approx(m, [0.05, 0.5, 0.95], 1000).alias(f"{m}_points") for m in MEASURES))
+    language, length_class = F.coalesce("lang", F.lit("")), F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
+    points = measured.where(telling).groupBy(language.alias("language"), length_class.alias("length_class")).agg(
+        F.count("*").alias("n_documents"),
+        *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_points") for m in MEASURES))
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(f"{m}_points")[i] for i in range(3))
-        slack = F.lit(0.02) * middle + 0.005  # for languages whose documents hardly differ
+        slack = F.lit(0.01) * middle + 0.005  # where documents hardly differ
         inside &= F.col(m).between(low - REACH * (middle - low) - slack, high + REACH * (high - middle) + slack)
-    judged = measured.join(points, F.coalesce("lang", F.lit("")) == F.col("language"), "left")
-    kept = ~F.col("base_failed") & F.when(telling, inside).otherwise(True)
-    return judged.withColumn("kept", F.coalesce(kept, F.lit(False))).drop("language", *(f"{m}_points" for m in MEASURES))
+    judged = measured.join(points, (language == F.col("language")) & (length_class == F.col("length_class")), "left")
+    kept = ~F.col("base_failed") & F.when(telling & (F.col("n_documents") >= LEAST_DOCUMENTS), inside).otherwise(True)
+    return judged.withColumn("kept", F.coalesce(kept, F.lit(False))).drop(
+        "language", "length_class", "n_documents", *(f"{m}_points" for m in MEASURES))

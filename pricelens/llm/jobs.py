@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, embedding_dedup, fertility, packing, personal_data, repeated_text, shingle_join, token_files, warc
+from . import byte_bpe, co_training, embedding_dedup, fertility, packing, personal_data, repeated_text, shingle_join, token_files, warc
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,3 +80,9 @@ def fertility_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's near duplicates at a cosine of 0.9 and the one vector kept of each group."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"), least_cosine=0.9)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality and whether it is kept."""
+    scored = co_training.classify_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "quality", "kept")
