@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from .word_encoding import batch_rows, text_groups
 
@@ -181,4 +182,4 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                     [*part.columns, pa.array(quality, pa.float64(), mask=np.full(len(rows), model is None)), pa.array(kept)],
                     [*part.schema.names, "quality", "kept"])
 
-    return docs.mapInArrow(score, docs.schema.add("quality", "double").add("kept", "boolean"))
+    return docs.mapInArrow(score, StructType([*docs.schema.fields]).add("quality", "double").add("kept", "boolean"))

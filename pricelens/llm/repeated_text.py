@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from . import sketch
 from .hashing import span_hashes
@@ -257,5 +258,5 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                      pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
                     [*(n for n in part.schema.names if n != "removed_spans"), *new])
 
-    schema = docs.schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
+    schema = StructType([*docs.schema.fields]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
     return joined.mapInArrow(cut, schema)
