@@ -74,7 +74,7 @@ def _regions(docs: DataFrame, length: int) -> DataFrame:
     """Text whose stretches may recur: runs of such stretches with one anchor."""
 
     def stretches(batches):
-        for group in text_groups(batch_rows(batches, "doc_id", "text_key", "text"), 2_000_000):
+        for group in text_groups(batch_rows(batches, "doc_id", "text_key", "text")):
             yield group, Stretches([(t or "").encode("utf-8") for *_, t in group], length)
 
     def anchors(batches):

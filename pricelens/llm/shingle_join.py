@@ -111,7 +111,7 @@ def _frequent(sets: DataFrame) -> np.ndarray:
             for value in batch.column("shingles").to_pylist():
                 held.append(np.frombuffer(value, np.uint64))
                 n += len(held[-1])
-                if n > sketch.GATHERED:
+                if n > 2_000_000:
                     yield _counts(held)
                     held, n = [], 0
         if held:

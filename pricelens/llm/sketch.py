@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from .storage import shared_folder
 #: The bitmap has 2 ** BITS bits (128 MB), in parts of 2 ** PART_BITS bits.
 BITS, PART_BITS = 30, 22
 #: Hashes gathered before a task sends what it has seen.
-GATHERED = 8_000_000
+GATHERED = 6_000_000
 
 SEEN = "part int, once binary, twice binary"
 
@@ -33,19 +34,18 @@ def _bitmap(bits: np.ndarray) -> bytes:
     return zlib.compress(np.packbits(marks, bitorder="little").tobytes(), 1)
 
 
-def _seen(hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    places = np.sort((np.concatenate(hashes) >> np.uint64(64 - BITS)).astype(np.uint32))
+def _seen(places: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    places = np.concatenate(places)
+    places.sort()
     new = np.concatenate([[True], places[1:] != places[:-1]])
     again = np.unique(places[~new])
     once = places[new]
-    for part in range(1 << (BITS - PART_BITS)):
-        cuts = np.array([part, part + 1], np.uint64) << np.uint64(PART_BITS)
-        mine = once[slice(*np.searchsorted(once, cuts))]
-        if len(mine):
-            low = (1 << PART_BITS) - 1
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int32()), "once": [_bitmap(mine & low)],
-                "twice": [_bitmap(again[slice(*np.searchsorted(again, cuts))] & low)]})
+    cuts = np.arange((1 << (BITS - PART_BITS)) + 1, dtype=np.int64) << PART_BITS
+    low = (1 << PART_BITS) - 1
+    for part, (a, b), (c, d) in zip(range(len(cuts)), pairwise(np.searchsorted(once, cuts)), pairwise(np.searchsorted(again, cuts))):
+        if b > a:
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "once": [_bitmap(once[a:b] & low)],
+                                              "twice": [_bitmap(again[c:d] & low)]})
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +68,7 @@ def recurring(frame: DataFrame, hashes: Callable[[Iterable[pa.RecordBatch]], Ite
     def gather(batches):
         held, n = [], 0
         for array in hashes(batches):
-            held.append(array)
+            held.append((array >> np.uint64(64 - BITS)).astype(np.uint32))
             n += len(array)
             if n >= GATHERED:
                 yield from _seen(held)
