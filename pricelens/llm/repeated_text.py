@@ -84,16 +84,17 @@ def _regions(docs: DataFrame, length: int) -> DataFrame:
     anchor_path = sketch.recurring(docs, anchors)
 
     def contents(batches):
-        bits = sketch.load(anchor_path)
+        [bits] = sketch.load(anchor_path)
         for _, all_of in stretches(batches):
             yield all_of.hashes(sketch.recurs(bits, all_of.anchor_hashes))
 
     content_path = sketch.recurring(docs, contents)
 
     def regions(batches):
+        anchor_bits, content_bits = sketch.load(anchor_path, content_path)
         for group, all_of in stretches(batches):
-            which = np.flatnonzero(sketch.recurs(sketch.load(anchor_path), all_of.anchor_hashes))
-            which = which[sketch.recurs(sketch.load(content_path), all_of.hashes(which))]
+            which = np.flatnonzero(sketch.recurs(anchor_bits, all_of.anchor_hashes))
+            which = which[sketch.recurs(content_bits, all_of.hashes(which))]
             if not len(which):
                 continue
             breaks = (np.diff(which) != 1) | (np.diff(all_of.anchors[which]) != 0) | (np.diff(all_of.owners[which]) != 0)

@@ -85,7 +85,7 @@ def _profiles(docs: DataFrame, words: int, threshold: int) -> DataFrame:
     path = sketch.recurring(docs, tokens)
 
     def profile(batches):
-        bits = sketch.load(path)
+        [bits] = sketch.load(path)
         for group, sets in sets_of(batches):
             recurs = np.split(sketch.recurs(bits, np.concatenate(sets)), np.cumsum([len(s) for s in sets])[:-1])
             rows = []

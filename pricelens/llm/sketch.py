@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,8 +19,8 @@ from pyspark.sql import DataFrame
 
 from .storage import shared_folder
 
-#: The bitmap has 2 ** BITS bits (128 MB), in parts of 2 ** PART_BITS bits.
-BITS, PART_BITS = 30, 22
+#: The bitmap has 2 ** BITS bits (64 MB), in parts of 2 ** PART_BITS bits.
+BITS, PART_BITS = 29, 21
 #: Hashes gathered before a task sends what it has seen.
 GATHERED = 6_000_000
 
@@ -84,9 +83,19 @@ def recurring(frame: DataFrame, hashes: Callable[[Iterable[pa.RecordBatch]], Ite
     return path
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> np.ndarray:
-    """The bitmap's bytes, read once per worker."""
+_loaded: dict[str, np.ndarray] = {}
+
+
+def load(*paths: str) -> list[np.ndarray]:
+    """The bytes of each bitmap, read once per worker. Bitmaps of earlier calls are let go."""
+    for path in set(_loaded).difference(paths):
+        del _loaded[path]
+    for path in set(paths).difference(_loaded):
+        _loaded[path] = _read(path)
+    return [_loaded[path] for path in paths]
+
+
+def _read(path: str) -> np.ndarray:
     bits = np.zeros(1 << (BITS - 3), np.uint8)
     store, root = fs.FileSystem.from_uri(path)
     size = 1 << (PART_BITS - 3)
