@@ -104,11 +104,15 @@ def sales_with_calendar(fact: DataFrame, hierarchy: DataFrame) -> DataFrame:
 def weekday_sales_profile(sales_calendar: DataFrame) -> DataFrame:
     """Cleaned sales, revenue and profit by department and weekday.
 
-    Sums and daily means per (department, weekday) over the fact rows inside
+    Sums and daily means per (department, weekday) over products' days inside
     the calendar; the share of each weekday within its department shows the
-    weekly pattern left after seasonal cleaning.
+    weekly pattern left after seasonal cleaning. A day that lies in several
+    repricing windows counts once, as the window that holds most of it sees it.
     """
-    rows = sales_calendar.where(F.col("week_day").isNotNull())
+    measures = ["clean_count_sale", "fact_revenue_clean", "fact_profit_clean"]
+    rows = (sales_calendar.where(F.col("week_day").isNotNull())
+            .groupBy("department_name", "week_day", "product_id", "date")
+            .agg(F.max(F.struct(*measures)).alias("day")).select("department_name", "week_day", "day.*"))
     per = rows.groupBy("department_name", "week_day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("clean_count_sale").alias("clean_count_sale"),

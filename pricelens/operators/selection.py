@@ -70,7 +70,9 @@ EXAMPLE_THRESHOLDS = FilterSpec.of(thresholds={"koef_change_sale": (10, AT_LEAST
 
 
 def threshold_condition(spec: FilterSpec) -> Column | None:
-    conds = [t.condition(F.col(c)) for c, t in spec.thresholds if c in THRESHOLD_COLUMNS]
+    if unknown := [c for c, _ in spec.thresholds if c not in THRESHOLD_COLUMNS]:
+        raise ValueError(f"no thresholds on {', '.join(unknown)}; possible are {', '.join(THRESHOLD_COLUMNS)}")
+    conds = [t.condition(F.col(c)) for c, t in spec.thresholds]
     conds = [c for c in conds if c is not None]
     return reduce(lambda a, b: a & b, conds) if conds else None
 

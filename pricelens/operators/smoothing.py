@@ -35,9 +35,9 @@ def rolling_means(fact: DataFrame) -> DataFrame:
 
 
 def _change(after: Column, before: Column) -> Column:
-    """Percent change of the mean after vs before; 0 when a side is missing or before is 0."""
+    """Percent change of the mean after vs before; null when a side has no data or before is 0."""
     ok = after.isNotNull() & before.isNotNull() & (before != 0)
-    return F.when(ok, F.round(F.lit(100.0) * (after - before) / F.abs(before), 2)).otherwise(F.lit(0.0))
+    return F.when(ok, F.round(F.lit(100.0) * (after - before) / F.abs(before), 2))
 
 
 def _variation(std: Column, mean: Column) -> Column:

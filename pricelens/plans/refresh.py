@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import smoothing, ttest
 from ..operators.register import DEFAULT_AS_OF, SaleRules
-from ..session import path_key, shared_dir
+from ..session import input_fingerprint, path_key, shared_dir
 from ..sources import snapshot
-from ..sources.schemas import SNAPSHOT_TABLES
+from ..sources.schemas import SNAPSHOT_TABLES, SOURCES
 from .workspace import Workspace
 
 
@@ -29,12 +29,14 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str,
     """Write all seven snapshot tables; returns (table_name, row_count).
 
     ``run_time`` is the stamp written to ``write_date``; it defaults to the
-    start of the as-of day, so a rerun with the same parameters writes the
-    same snapshot.
+    start of the as-of day. A rerun with the same parameters over unchanged
+    source files completes or reuses what is written; changed files make a new
+    version. Either way the result becomes the current snapshot.
     """
     if run_time is None:
         run_time = dt.datetime.fromisoformat(str(as_of)[:10])
-    version = snapshot.snapshot_version(as_of, run_time)
+    version = snapshot.snapshot_version(
+        as_of, run_time, input_fingerprint(spark, *(f"{data_dir}/{name}.parquet" for name in SOURCES)))
     ws = Workspace(spark, data_dir, SaleRules(as_of=str(as_of)[:10]))
     done = snapshot.committed_in_version(spark, root, version)
     counts: dict[str, int] = {}
@@ -53,17 +55,16 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str,
                                                     ttest.ttest_results(fact), version, done)
     counts["k_metrics_new"] = snapshot.write_table(spark, root, "k_metrics_new",
                                                    smoothing.k_metrics_new(fact), version, done)
+    current = snapshot.latest_versions(spark, root)
+    if behind := {t: n for t, n in counts.items() if current[t][0] != version}:
+        snapshot.commit(spark, root, version, behind)
     return spark.createDataFrame([(t, counts[t]) for t in SNAPSHOT_TABLES],
                                  "table_name string, row_count long")
 
 
-def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the default snapshot of a source folder."""
-    return refresh_snapshot(spark, data_dir, default_root(spark, data_dir))
-
-
-def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh (skipping tables already committed) and load the default snapshot."""
-    root = default_root(spark, data_dir)
-    refresh_snapshot(spark, data_dir, root)
+def snapshot_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the snapshot at ``root``; without a location, refresh and load the source folder's own."""
+    if root is None:
+        root = default_root(spark, data_dir)
+        refresh_snapshot(spark, data_dir, root)
     return snapshot.snapshot_report(spark, root)

@@ -311,11 +311,11 @@ rolled_stats AS (
 k_metrics AS (
     SELECT product_code, product_id, date, current_price_date, current_price, last_price,
            CASE WHEN sa IS NOT NULL AND sb IS NOT NULL AND sb <> 0
-                THEN round(100.0 * (sa - sb) / abs(sb), 2) ELSE 0.0 END AS koef_change_sale,
+                THEN round(100.0 * (sa - sb) / abs(sb), 2) END AS koef_change_sale,
            CASE WHEN ra IS NOT NULL AND rb IS NOT NULL AND rb <> 0
-                THEN round(100.0 * (ra - rb) / abs(rb), 2) ELSE 0.0 END AS koef_change_revenue,
+                THEN round(100.0 * (ra - rb) / abs(rb), 2) END AS koef_change_revenue,
            CASE WHEN pa IS NOT NULL AND pb IS NOT NULL AND pb <> 0
-                THEN round(100.0 * (pa - pb) / abs(pb), 2) ELSE 0.0 END AS koef_change_profit,
+                THEN round(100.0 * (pa - pb) / abs(pb), 2) END AS koef_change_profit,
            CASE WHEN smu <> 0 THEN round(ssd / abs(smu), 4) END AS koef_var_sale,
            CASE WHEN rmu <> 0 THEN round(rsd / abs(rmu), 4) END AS koef_var_revenue,
            CASE WHEN pmu <> 0 THEN round(psd / abs(pmu), 4) END AS koef_var_profit,

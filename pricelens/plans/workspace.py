@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dims, fact as fact_ops, register, smoothing, ttest, windows
 from ..operators.register import SaleRules
-from ..session import has_shared_dir, path_key, shared_dir
+from ..session import has_shared_dir, input_fingerprint, path_key, shared_dir
+from ..sources.schemas import SOURCES
 from ..sources.tables import Sources, load_sources
 
 _CACHE: dict[tuple, "Workspace"] = {}
@@ -32,15 +33,21 @@ class Workspace:
         self.rules = rules
         self._build_lock = threading.RLock()
         self._built: dict[str, object] = {}
+        self.inputs = ""
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, rules: SaleRules = SaleRules()) -> "Workspace":
-        """The session's workspace for this folder and rules (built on first use)."""
+        """The session's workspace for this folder and rules.
+
+        Built on first use, and anew when a source table's files have changed.
+        """
         key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), rules)
+        inputs = input_fingerprint(spark, *(f"{data_dir}/{name}.parquet" for name in SOURCES))
         with _LOCK:
             ws = _CACHE.get(key)
-            if ws is None:
+            if ws is None or ws.inputs != inputs:
                 ws = _CACHE[key] = cls(spark, data_dir, rules)
+                ws.inputs = inputs
         return ws
 
     @cached_property
@@ -81,7 +88,7 @@ class Workspace:
         """Write ``plan`` under the shared folder and read it back (cuts the lineage)."""
         if not has_shared_dir(self.spark):
             return plan
-        key = path_key(self.spark.sparkContext.applicationId, self.data_dir, self.rules)
+        key = path_key(self.spark.sparkContext.applicationId, self.data_dir, self.rules, self.inputs)
         path = shared_dir(self.spark, "pricelens", name, key)
         plan.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -59,23 +58,24 @@ def path_key(*values: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
-def code_fingerprint() -> str:
-    """Short hash of this package's source files.
+#: Part of the names of stored state. Raise it when a change makes stored tables unreadable or wrong.
+STATE_VERSION = 2
 
-    Part of the names of stored state (stream tables, default snapshot
-    versions), so state written by a different version of the code is never
-    mistaken for this version's output.
+
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Short hash of the files under some paths: names, sizes and times of change.
+
+    Read from the file system's listing, so it costs no job and works on any store.
     """
-    global _FINGERPRINT
-    if _FINGERPRINT is None:
-        root = Path(__file__).resolve().parent
-        digest = hashlib.sha1()
-        for path in sorted(root.rglob("*")):
-            if path.suffix in (".py", ".sql") and path.is_file():
-                digest.update(path.relative_to(root).as_posix().encode("utf-8"))
-                digest.update(path.read_bytes())
-        _FINGERPRINT = digest.hexdigest()[:12]
-    return _FINGERPRINT
-
-
-_FINGERPRINT: str | None = None
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    seen = []
+    for path in paths:
+        location = jvm.org.apache.hadoop.fs.Path(path)
+        store = location.getFileSystem(conf)
+        if not store.exists(location):
+            continue
+        files = store.listFiles(location, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return path_key(*sorted(seen))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import code_fingerprint, path_key
+from ..session import STATE_VERSION, path_key
 from .schemas import OPTIONAL_SNAPSHOT_TABLES, REQUIRED_SNAPSHOT_TABLES, SNAPSHOT_TABLES
 from .tables import MissingTableError
 
@@ -27,9 +27,9 @@ VERSION_COL = "snapshot_version"
 COMMITS_SCHEMA = "table_name string, snapshot_version string, row_count long, committed_at timestamp"
 
 
-def snapshot_version(as_of: str | dt.date, run_time: dt.datetime) -> str:
-    """Version name of a refresh: its stamp, its parameters and the code that ran it."""
-    return f"{run_time:%Y%m%dT%H%M%S}-{path_key(str(as_of)[:10], code_fingerprint())}"
+def snapshot_version(as_of: str | dt.date, run_time: dt.datetime, inputs: str) -> str:
+    """Version name of a refresh: its stamp, its parameters and the source files it read."""
+    return f"{run_time:%Y%m%dT%H%M%S}-{path_key(str(as_of)[:10], inputs, STATE_VERSION)}"
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -73,10 +73,16 @@ def write_table(spark: SparkSession, root: str, table: str, df: DataFrame, versi
     (out.withColumn(VERSION_COL, F.lit(version)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION_COL).parquet(f"{root}/{table}"))
     rows = read_version(spark, root, table, version).count()
-    (spark.createDataFrame([(table, version, rows)], "table_name string, snapshot_version string, row_count long")
+    commit(spark, root, version, {table: rows})
+    return rows
+
+
+def commit(spark: SparkSession, root: str, version: str, counts: dict[str, int]) -> None:
+    """Make ``version`` the current one of some written tables."""
+    (spark.createDataFrame([(t, version, n) for t, n in counts.items()],
+                           "table_name string, snapshot_version string, row_count long")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
-    return rows
 
 
 def read_version(spark: SparkSession, root: str, table: str, version: str) -> DataFrame:

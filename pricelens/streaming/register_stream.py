@@ -35,7 +35,7 @@ from ..operators import fact as fact_ops
 from ..operators import register as reg
 from ..operators import windows
 from ..operators.register import LINE_KEY, SaleRules
-from ..session import code_fingerprint, path_key, shared_dir
+from ..session import STATE_VERSION, path_key, shared_dir
 from ..sources import schemas
 from ..sources.tables import Sources, load_sources
 from .tables import PartitionedTable, StepLog, hash_bucket, stage_once
@@ -92,20 +92,29 @@ class RegisterPipeline:
         """The current version of every line received so far."""
         return reg.current_lines(self.register.rows())
 
-    def compact_register(self, compaction_id: int) -> None:
+    def compact_register(self) -> None:
         """Rewrite every register bucket to its current versions only.
 
         Maintenance run between stream runs. It is staged and logged like a
-        batch (under the negative id), so a compaction interrupted half way
-        is completed by running it again with the same id.
+        batch. One that was interrupted while it replaced buckets is completed
+        first, before this or any later batch changes the register.
         """
-        step_id = -abs(int(compaction_id))
+        self._complete_compaction()
+        self._compact(self.log.last_compaction()[0] - 1)
+
+    def _complete_compaction(self) -> None:
+        last, steps = self.log.last_compaction()
+        if self.register.name in steps and "compacted" not in steps:
+            self._compact(last)
+
+    def _compact(self, step_id: int) -> None:
         self.log.begin(step_id)
         parts = self.register.read().select("part_bucket").distinct()
         self.register.replace_partitions(
             step_id, self.log, parts,
             lambda: reg.current_lines(self.register.read().drop("part_bucket"))
             .withColumn("part_bucket", hash_bucket(LINE_KEY, self.register_buckets)))
+        self.log.record(step_id, "compacted")
 
     def __post_init__(self):
         self.log = StepLog(self.spark, self.root)
@@ -122,6 +131,7 @@ class RegisterPipeline:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        self._complete_compaction()
         self.log.begin(batch_id)
         bucket = hash_bucket(LINE_KEY, self.register_buckets)
 
@@ -193,24 +203,46 @@ class RegisterPipeline:
 
     # ---- running the stream --------------------------------------------------
 
-    def start(self, source_dir: str, file_glob: str = "sales_register.parquet",
+    def start(self, source: str, file_glob: str | None = None,
               max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+        """Start the stream over ``source``: a register file, or a folder to which files are added."""
         reader = (self.spark.readStream.schema(schemas.SALES_REGISTER)
-                  .option("pathGlobFilter", file_glob))
+                  .option("basePath", source.rstrip("/").rpartition("/")[0]))
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        stream = reader.parquet(source_dir)
+        stream = reader.parquet(source)
         writer = (stream.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", f"{self.root}/_checkpoint"))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
-    def run(self, source_dir: str, file_glob: str = "sales_register.parquet",
+    def run(self, source: str, file_glob: str | None = None,
             max_files_per_trigger: int | None = None) -> None:
-        """Process everything that has arrived, then stop."""
-        query = self.start(source_dir, file_glob, max_files_per_trigger)
+        """Process everything that has arrived, then stop.
+
+        Files only ever arrive: one that changed after it was processed is an error.
+        """
+        self._check_arrivals(source)
+        query = self.start(source, file_glob, max_files_per_trigger)
         query.awaitTermination()
 
+    def _check_arrivals(self, source: str) -> None:
+        path, schema = f"{self.root}/_arrivals", "path string, length long, modificationTime timestamp"
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+                 .select("path", "length", "modificationTime"))
+        try:
+            known = self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            known = self.spark.createDataFrame([], schema)
+        old = known.select("path", F.col("length").alias("old_length"), F.col("modificationTime").alias("old_time"))
+        both = files.join(old, "path", "left")
+        changed = both.where("length != old_length OR modificationTime != old_time").first()
+        if changed:
+            raise ValueError(f"{changed['path']} changed after it was processed; add new versions of lines as new files")
+        files.join(old, "path", "left_anti").coalesce(1).write.mode("append").parquet(path)
+
 
 LINES_PER_REGISTER_BUCKET = 2_000_000
 PRODUCTS_PER_PRODUCT_BUCKET = 20_000
@@ -248,7 +280,7 @@ def open_pipeline(spark: SparkSession, root: str, sources: Sources, level: str =
 def pipeline_root(spark: SparkSession, data_dir: str, level: str, rules: SaleRules) -> str:
     """Default home of a pipeline's tables and checkpoint under the shared folder."""
     return shared_dir(spark, "pricelens", "stream", level,
-                      path_key(data_dir.rstrip("/"), rules, code_fingerprint()))
+                      path_key(data_dir.rstrip("/"), rules, STATE_VERSION))
 
 
 def register_current_version(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -256,7 +288,7 @@ def register_current_version(spark: SparkSession, data_dir: str, root: str | Non
     """Current register maintained from the stream of register files in ``data_dir``."""
     root = root or pipeline_root(spark, data_dir, "register", rules)
     pipe = open_pipeline(spark, root, load_sources(spark, data_dir), "register", rules)
-    pipe.run(data_dir)
+    pipe.run(f"{data_dir}/sales_register.parquet")
     return pipe.current_register()
 
 
@@ -265,7 +297,7 @@ def daily_sales_stream(spark: SparkSession, data_dir: str, root: str | None = No
     """Daily qualifying sales per product, maintained from the register stream."""
     root = root or pipeline_root(spark, data_dir, "daily", rules)
     pipe = open_pipeline(spark, root, load_sources(spark, data_dir), "daily", rules)
-    pipe.run(data_dir)
+    pipe.run(f"{data_dir}/sales_register.parquet")
     return pipe.daily.rows().select("product_id", "date", "lines", *windows.MEASURES)
 
 
@@ -274,5 +306,5 @@ def fact_incremental_upsert(spark: SparkSession, data_dir: str, root: str | None
     """The daily repricing fact, maintained from the register stream."""
     root = root or pipeline_root(spark, data_dir, "fact", rules)
     pipe = open_pipeline(spark, root, load_sources(spark, data_dir), "fact", rules)
-    pipe.run(data_dir)
+    pipe.run(f"{data_dir}/sales_register.parquet")
     return pipe.fact.rows()

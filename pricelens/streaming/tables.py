@@ -48,6 +48,16 @@ class StepLog:
             rows = []
         self._batch, self._steps = batch_id, {r["step"] for r in rows}
 
+    def last_compaction(self) -> tuple[int, set[str]]:
+        """Id and completed steps of the latest compaction; 0 before the first. Their ids count down."""
+        try:
+            log = self.spark.read.schema("batch_id long, step string").parquet(self.path)
+            rows = log.where("batch_id < 0").collect()
+        except AnalysisException:
+            rows = []
+        last = min((r["batch_id"] for r in rows), default=0)
+        return last, {r["step"] for r in rows if r["batch_id"] == last}
+
     def done(self, batch_id: int, step: str) -> bool:
         if self._batch != batch_id:
             self.begin(batch_id)
@@ -110,7 +120,7 @@ class PartitionedTable:
              .write.mode("overwrite").parquet(staging))
             step_log.record(batch_id, step)
         staged = self.spark.read.schema(self.stored_schema).parquet(staging)
-        (staged.repartition(*self.partition_cols).write.mode("overwrite")
+        (staged.hint("rebalance", *self.partition_cols).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_cols).parquet(self.path))
 
@@ -126,7 +136,7 @@ class PartitionedTable:
             return
         (rows.select(*[f.name for f in self.schema.fields], *self.partition_cols)
          .withColumn(MARKER, F.lit(False)).select(*[f.name for f in self.stored_schema.fields])
-         .write.mode("append").partitionBy(*self.partition_cols).parquet(self.path))
+         .hint("rebalance", *self.partition_cols).write.mode("append").partitionBy(*self.partition_cols).parquet(self.path))
         step_log.record(batch_id, step)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from pricelens.plans.refresh import refresh_snapshot
 from pricelens.plans.workspace import Workspace
+from pricelens.session import input_fingerprint
 from pricelens.sources import snapshot
+from pricelens.sources.schemas import SOURCES
 from pricelens.sources.tables import MissingTableError
 
 
@@ -47,7 +49,8 @@ def test_restart_after_partial_refresh_completes_it(spark, sf_tiny):
     with pytest.raises(MissingTableError):
         snapshot.load_snapshot(spark, root)
     # A refresh that stopped after its first table: only the fact is committed.
-    version = snapshot.snapshot_version("2024-02-01", dt.datetime(2024, 2, 1))
+    version = snapshot.snapshot_version(
+        "2024-02-01", dt.datetime(2024, 2, 1), input_fingerprint(spark, *(f"{sf_tiny}/{t}.parquet" for t in SOURCES)))
     snapshot.write_table(spark, root, "sales_and_coeffs", Workspace(spark, sf_tiny).fact_plan(), version)
     with pytest.raises(MissingTableError) as err:
         snapshot.load_snapshot(spark, root)

@@ -94,6 +94,6 @@ def test_replayed_last_batch_changes_nothing(spark, streamed):
 
 def test_compaction_keeps_current_versions_only(spark, odd_dir, streamed):
     before = spark_result(streamed.current_register())
-    streamed.compact_register(1)
+    streamed.compact_register()
     assert_same_rows(spark_result(streamed.current_register()), before)
     assert streamed.register.rows().count() == len(before[1])
