@@ -2,19 +2,21 @@
 
 A suffix array of the whole corpus is never built. Every stretch of ``length``
 bytes has an anchor, the ``GRAM``-byte string in it with the smallest hash, so
-equal stretches have equal anchors. Bitmaps of recurring anchors and stretches
-leave only text that occurs more than once. What is left is grouped by anchor,
-and each group's suffixes are sorted. A stack scan of common prefixes then
-gives the maximal repeats with all their occurrences.
+equal stretches have equal anchors. A bitmap of recurring anchors leaves only text that may occur more than once.
+Stretches in a row with one anchor form a region; of equal regions all but the
+first are repeats as a whole. Where regions with one anchor differ, their
+suffixes are sorted, and a stack scan of common prefixes gives the maximal
+repeats with all their occurrences.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
 from . import sketch
@@ -22,7 +24,7 @@ from .hashing import span_hashes
 from .storage import materialise
 from .word_encoding import batch_rows, text_groups
 
-REGIONS = "anchor long, doc_id long, text_key long, start int, size int, content binary"
+REGIONS = "anchor long, region long, doc_id long, text_key long, start int, size int"
 SPANS = "doc_id long, text_key long, start int, size int"
 #: Stands for a missing ``doc_id`` inside the operator; it sorts first, as nulls do.
 NO_ID = -(1 << 63)
@@ -65,53 +67,47 @@ class Stretches:
     def first_of_anchor(self) -> np.ndarray:
         return np.concatenate([[True], self.anchors[1:] != self.anchors[:-1]])[:len(self.anchors)]
 
-    def hashes(self, which: np.ndarray) -> np.ndarray:
-        starts = self.starts[which]
-        return span_hashes(self.data, starts, starts + self.length)
 
+def _stretches(batches, length: int):
+    for group in text_groups(batch_rows(batches, "doc_id", "text_key", "text")):
+        yield group, Stretches([(t or "").encode("utf-8") for *_, t in group], length)
 
-def _regions(docs: DataFrame, length: int) -> DataFrame:
-    """Text whose stretches may recur: runs of such stretches with one anchor."""
 
-    def stretches(batches):
-        for group in text_groups(batch_rows(batches, "doc_id", "text_key", "text")):
-            yield group, Stretches([(t or "").encode("utf-8") for *_, t in group], length)
+def _regions(docs: DataFrame, length: int, anchor_path: str, with_content: bool) -> DataFrame:
+    """Regions: all stretches in a row that share one of the given anchors, with a hash of their text.
 
-    def anchors(batches):
-        for _, all_of in stretches(batches):
-            yield all_of.anchor_hashes[all_of.first_of_anchor()]
-
-    anchor_path = sketch.recurring(docs, anchors)
+    ``with_content`` adds the text itself, once per task for equal regions.
+    """
 
-    def contents(batches):
+    def find(batches):
         [bits] = sketch.load(anchor_path)
-        for _, all_of in stretches(batches):
-            yield all_of.hashes(sketch.recurs(bits, all_of.anchor_hashes))
-
-    content_path = sketch.recurring(docs, contents)
-
-    def regions(batches):
-        anchor_bits, content_bits = sketch.load(anchor_path, content_path)
-        for group, all_of in stretches(batches):
-            which = np.flatnonzero(sketch.recurs(anchor_bits, all_of.anchor_hashes))
-            which = which[sketch.recurs(content_bits, all_of.hashes(which))]
-            if not len(which):
+        sent: dict[tuple[int, int], tuple] = {}
+        for group, every in _stretches(batches, length):
+            heads = np.flatnonzero(every.first_of_anchor() | np.diff(every.owners, prepend=-1).astype(bool))
+            tails = np.append(heads[1:], len(every.starts)) - 1
+            known = sketch.recurs(bits, every.anchor_hashes[heads])
+            heads, tails = heads[known], tails[known]
+            if not len(heads):
                 continue
-            breaks = (np.diff(which) != 1) | (np.diff(all_of.anchors[which]) != 0) | (np.diff(all_of.owners[which]) != 0)
-            heads = np.concatenate([[True], breaks])
-            tails = np.concatenate([breaks, [True]])
-            first, last = all_of.starts[which[heads]], all_of.starts[which[tails]] + length
-            owner = all_of.owners[which[heads]]
-            raw = all_of.data.tobytes()
-            yield pa.RecordBatch.from_arrays([
-                pa.array(all_of.anchor_hashes[which[heads]].view(np.int64)),
-                pa.array([group[i][0] for i in owner.tolist()], pa.int64()),
-                pa.array([group[i][1] for i in owner.tolist()], pa.int64()),
-                pa.array((first - all_of.begins[owner]).astype(np.int32)), pa.array((last - first).astype(np.int32)),
-                pa.array([raw[a:b] for a, b in zip(first.tolist(), last.tolist())], pa.binary())],
-                ["anchor", "doc_id", "text_key", "start", "size", "content"])
-
-    return materialise(docs.mapInArrow(regions, REGIONS), "regions")
+            first, last, owner = every.starts[heads], every.starts[tails] + length, every.owners[heads]
+            columns = [every.anchor_hashes[heads].view(np.int64), span_hashes(every.data, first, last).view(np.int64),
+                       np.array([row[0] for row in group])[owner], np.array([row[1] for row in group])[owner],
+                       (first - every.begins[owner]).astype(np.int32), (last - first).astype(np.int32)]
+            content = None
+            if with_content:
+                new = []
+                for i, key in enumerate(zip(*(c.tolist() for c in columns[:5]))):
+                    if key[:2] not in sent or key[2:] < sent[key[:2]]:
+                        sent[key[:2]] = key[2:]
+                        new.append(i)
+                columns = [c[new] for c in columns]
+                raw = every.data.tobytes()
+                content = [raw[x:y] for x, y in zip(first[new].tolist(), last[new].tolist())]
+            arrays = [pa.array(c) for c in columns] + ([pa.array(content, pa.binary())] if with_content else [])
+            yield pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in schema.split(", ")])
+
+    schema = REGIONS + ", content binary" * with_content
+    return docs.mapInArrow(find, schema)
 
 
 def common_prefixes(ordered: np.ndarray) -> np.ndarray:
@@ -150,7 +146,10 @@ def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, list
     def joined(a: int | None, b: int | None) -> int | None:
         return a if a == b and a != -1 else None
 
-    for i, depth in enumerate(depths[1:], 1):
+    # Rows that share less than ``length`` with both neighbours open and close nothing.
+    near = np.flatnonzero((shared >= length) | (np.append(shared[1:], 0) >= length) | (np.insert(shared[:-1], 0, 0) >= length))
+    for i in [i for i in near.tolist() if i] + [len(depths) - 1]:
+        depth = depths[i]
         first, left = i - 1, before[i - 1]
         while stack and stack[-1][0] > depth:
             size, first, inner = stack.pop()
@@ -166,7 +165,13 @@ def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, list
 
 def _scan(table: pa.Table, length: int) -> pa.Table:
     """Spans of one part's regions that start earlier in another of them."""
-    rows = sorted(zip(*(table[c].to_pylist() for c in ("anchor", "doc_id", "text_key", "start", "content"))))
+    earliest: dict[tuple[int, bytes], tuple] = {}
+    for anchor, content, *place in zip(*(table[c].to_pylist() for c in ("anchor", "content", "doc_id", "text_key", "start"))):
+        key = anchor, content
+        earliest[key] = min(earliest.get(key, tuple(place)), tuple(place))
+    rows = sorted((anchor, *place, content) for (anchor, content), place in earliest.items())
+    several = Counter(row[0] for row in rows)
+    rows = [row for row in rows if several[row[0]] > 1]
     found, at = [], 0
     while at < len(rows):  # a few hundred regions at a time, never parting those of one anchor
         upto = at + 1
@@ -192,27 +197,24 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     long_enough = keyed.where(F.octet_length("text") >= length)
-    # Whole copies of an earlier document need no search.
-    digests = materialise(long_enough.select("doc_id", "text_key", F.sha2("text", 256).alias("digest"),
-                                             F.octet_length("text").alias("size")), "text-digests")
-    originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    copies = materialise(digests.join(originals, "digest").where("doc_id > original").select(
-        "doc_id", "text_key", F.lit(0).alias("start"), "size").distinct(), "copies")
-    unique = materialise(long_enough.join(copies.select("doc_id", "text_key"), ["doc_id", "text_key"], "left_anti"), "originals")
-
-    regions = _regions(unique, length)
-    place = F.struct("doc_id", "text_key", "start")
-    # Of equal regions all but the first are repeats as a whole.
-    content = F.xxhash64("content").alias("content_key")
-    firsts = materialise(regions.groupBy("anchor", "content").agg(F.min(place).alias("first")).select(
-        "anchor", content, "first", "content"), "first-regions")
-    later = regions.select("anchor", content, "doc_id", "text_key", "start", "size").join(
-        firsts.select("anchor", "content_key", "first"), ["anchor", "content_key"]).where(place > F.col("first"))
-    alike = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+
+    def anchors(batches):
+        for _, every in _stretches(batches, length):
+            yield every.anchor_hashes[every.first_of_anchor()]
+
+    regions = _regions(long_enough, length, sketch.recurring(long_enough, anchors), with_content=False)
+    same = Window.partitionBy("anchor", "region").orderBy("doc_id", "text_key", "start")
+    regions = materialise(regions.withColumn("copy", F.rank().over(same) > 1), "regions")
+
+    def held(batches):
+        for batch in batches:
+            yield batch.column("anchor").to_numpy().view(np.uint64)
+
+    differing = sketch.recurring(regions.where("NOT copy").select("anchor"), held)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
-    compared = (firsts.join(alike, "anchor").select("anchor", "first.doc_id", "first.text_key", "first.start", "content")
+    compared = (_regions(long_enough, length, differing, with_content=True)
                 .groupBy(F.pmod("anchor", F.lit(parts))).applyInArrow(lambda table: _scan(table, length), SPANS))
-    return copies.union(later.select("doc_id", "text_key", "start", "size")).union(compared)
+    return regions.where("copy").select("doc_id", "text_key", "start", "size").union(compared)
 
 
 def without_spans(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
