@@ -69,7 +69,7 @@ class Stretches:
 
 
 def _stretches(batches, length: int):
-    for group in text_groups(batch_rows(batches, "doc_id", "text_key", "text")):
+    for group in text_groups(batch_rows(batches, "doc_id", "text_key", "text"), 300_000):
         yield group, Stretches([(t or "").encode("utf-8") for *_, t in group], length)
 
 
