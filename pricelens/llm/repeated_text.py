@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
 from . import sketch
-from .hashing import span_hashes
+from .hashing import mix, span_hashes
 from .storage import materialise
 from .word_encoding import batch_rows, text_groups
 
@@ -62,7 +62,8 @@ class Stretches:
         hashes = span_hashes(self.data, at, at + gram)
         least = window_minima(hashes & ~PLACE | at.astype(np.uint64), length - gram + 1)[self.starts]
         self.anchors = (least & PLACE).astype(np.int64)
-        self.anchor_hashes = hashes[self.anchors]
+        # The smallest hashes crowd at the low end; mixed again they fill a bitmap evenly.
+        self.anchor_hashes = mix(hashes[self.anchors] + np.uint64(1))
 
     def first_of_anchor(self) -> np.ndarray:
         return np.concatenate([[True], self.anchors[1:] != self.anchors[:-1]])[:len(self.anchors)]
