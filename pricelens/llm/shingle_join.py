@@ -14,9 +14,10 @@ one more than it proves. Prefixes are extended until they prove a common entry.
 * Sets too small for pairs are indexed by single tokens, and sets near that
   limit both ways.
 
-Every entry's documents are compared with one of them, then only documents that
-this leaves in different groups are compared, so large groups of near copies
-never produce all their pairs.
+Every entry's documents are compared with one of them, its hub. Documents that
+this leaves apart can only be alike if they also share a token that the hub
+lacks, so these tokens extend their prefixes and form narrower entries, which get
+hubs of their own. Large groups of near copies thus don't produce all their pairs.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from .word_encoding import batch_rows, text_groups
 CLASSES = 64
 #: Tokens placed last in the order: the most frequent ones, at most so many.
 FREQUENT_TOKENS = 100_000
-#: Rounds that compare an entry's documents with one of them before the rest is compared in full.
+#: Rounds of hubs and narrower entries before the rest is compared in full.
 HUB_ROUNDS = 4
 
 PROFILES = "doc_id long, n_shingles long, set_id long, shingles binary"
@@ -129,6 +130,13 @@ def _counts(held: list[np.ndarray]) -> pa.RecordBatch:
                                        "n": pa.array(counts[often].astype(np.int64))})
 
 
+def _frequent_last(tokens: np.ndarray, last: np.ndarray) -> np.ndarray:
+    if not len(last):
+        return tokens
+    often = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens
+    return np.concatenate([tokens[~often], tokens[often]])
+
+
 def _entries(sets: DataFrame, threshold: int, frequent: np.ndarray) -> DataFrame:
     """Rows ``(entry, set_id)`` of the index."""
     small = math.ceil(CLASSES * 10_000 / threshold ** 2) + 1
@@ -140,9 +148,7 @@ def _entries(sets: DataFrame, threshold: int, frequent: np.ndarray) -> DataFrame
             entries, owners = [], []
             for set_id, size, value in zip(*(batch.column(c).to_pylist() for c in ("set_id", "n_shingles", "shingles"))):
                 tokens = np.frombuffer(value, np.uint64)
-                if len(last):
-                    often = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens
-                    tokens = np.concatenate([tokens[~often], tokens[often]])
+                tokens = _frequent_last(tokens, last)
                 differences = allowed_differences(size, threshold)
                 own = prefix_entries(tokens, differences, False) if size <= small else []
                 if size * 100 >= small * threshold:
@@ -154,6 +160,56 @@ def _entries(sets: DataFrame, threshold: int, frequent: np.ndarray) -> DataFrame
     return sets.select("set_id", "n_shingles", "shingles").mapInArrow(index, "entry long, set_id long")
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of sets ``a`` and ``b`` with the tokens ``x`` and ``y`` of both."""
+    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _similar(common: int, n: int, m: int, threshold: int) -> bool:
+    return 100 * common >= threshold * (n + m - common)
+
+
+def tokens_outside(own: np.ndarray, hub: np.ndarray, last: np.ndarray, threshold: int) -> tuple[bool, list, list[bool]]:
+    """Whether a set is similar to ``hub``, its further tokens for the index, and which of them lead.
+
+    What two similar sets share lies either within the hub or partly outside it.
+    In the second case both have a common token among their first ones outside
+    the hub. In the first case, one is similar to the hub or both are smaller than
+    it: a partner as large as the hub has no more in common with a set than the hub.
+    Such sets get the token None, which leads for those smaller than the hub.
+
+    Of two similar sets, the smaller one needs the shorter prefix. Its tokens lead;
+    an entry without a leading token proves nothing.
+    """
+    inside = np.isin(own, hub, assume_unique=True)
+    common = int(inside.sum())
+    similar = _similar(common, len(own), len(hub), threshold)
+    largest_partner = (100 + threshold) * common // threshold - len(own)
+    within = 100 * largest_partner >= threshold * len(own) and (not similar or len(own) < len(hub))
+    rest = _frequent_last(own[~inside], last)[:allowed_differences(len(own), threshold) + 1].view(np.int64).tolist()
+    leading = len(own) + 1 - -(-2 * threshold * len(own) // (100 + threshold))
+    leads = [n < leading for n in range(len(rest))]
+    return (similar, rest + [None], leads + [len(own) < len(hub)]) if within else (similar, rest, leads)
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, threshold: int, frequent: np.ndarray) -> DataFrame:
+    """Each set ``a`` against its entry's hub ``b``."""
+    shared = sets.sparkSession.sparkContext.broadcast(frequent)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [tokens_outside(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), shared.value, threshold)
+                     for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array([f[0] for f in found], pa.bool_()),
+                 pa.array([f[1] for f in found], pa.list_(pa.int64())),
+                 pa.array([f[2] for f in found], pa.list_(pa.bool_()))], ["a", "b", "similar", "token", "leads"])
+
+    return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long, similar boolean, token array<long>, leads array<boolean>")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs whose sets reach the threshold, by exact intersection."""
 
@@ -161,53 +217,58 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
         for batch in batches:
             kept = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * common >= threshold * (len(both) - common))
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                kept.append(_similar(common, len(x), len(y), threshold))
             keep = pa.array(kept, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"), F.col("n_shingles").alias("n"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"), F.col("n_shingles").alias("m"))
-    sized = pairs.join(left.select("a", "n"), "a").join(right.select("b", "m"), "b").where(
-        (F.col("n") * 100 >= F.col("m") * threshold) & (F.col("m") * 100 >= F.col("n") * threshold)).select("a", "b")
-    return sized.join(left.drop("n"), "a").join(right.drop("m"), "b").mapInArrow(intersect, "a long, b long")
+    return _with_sets(pairs, sets).mapInArrow(intersect, "a long, b long")
+
+
+def _open_entries(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries whose sets are not all connected yet, with each set's component and number of neighbours."""
+    placed = entries.join(groups, "set_id")
+    apart = placed.groupBy("entry").agg(F.count("*").alias("n"), F.min("component").alias("l"), F.max("component").alias("h"),
+                                        F.bool_or("leads").alias("led"))
+    still = placed.join(apart.where("l != h AND led").select("entry", "n"), "entry")
+    return still.join(still.groupBy("set_id").agg(F.sum("n").alias("neighbours")), "set_id")
 
 
 def _links(sets: DataFrame, threshold: int) -> DataFrame:
-    """Links that connect every two sets which chains of similar sets connect; rows ``(node, component)``."""
-    entries = materialise(_entries(sets, threshold, _frequent(sets)).distinct(), "entries")
-    shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
-    entries = materialise(entries.join(shared, "entry"), "shared-entries")
+    """Each set's component: sets that chains of similar sets connect have the same one."""
+    frequent = _frequent(sets)
+    entries = materialise(_entries(sets, threshold, frequent).distinct().withColumns(
+        {"hubs": F.lit(0).cast("long"), "leads": F.lit(True)}), "entries")
     groups = sets.select(F.col("set_id"), F.col("set_id").alias("component"))
-    links = tested = None
+    links = None
     for turn in range(HUB_ROUNDS + 1):
-        placed = entries.join(groups, "set_id")
-        order = F.struct(F.xxhash64("component", F.lit(turn)), F.xxhash64("set_id", F.lit(turn)), "component", "set_id")
-        hubs = placed.groupBy("entry").agg(F.min(order).alias("hub"), F.min("component").alias("l"), F.max("component").alias("h"))
-        hubs = hubs.where("l != h").select("entry", F.col("hub.component").alias("hub_component"), F.col("hub.set_id").alias("hub"))
-        open_entries = placed.join(hubs, "entry")
+        still = materialise(_open_entries(entries, groups), "open-entries")
+        if still.isEmpty():
+            break
         if turn < HUB_ROUNDS:
-            pairs = open_entries.where("component != hub_component").select("set_id", F.col("hub").alias("other"))
+            hubs = still.groupBy("entry").agg(F.max(F.struct("neighbours", "set_id")).alias("hub")).select(
+                "entry", F.col("hub.set_id").alias("b"))
+            around = still.join(hubs, "entry").where("set_id != b").select(F.col("set_id").alias("a"), "b", "hubs").distinct()
+            compared = materialise(_compared(around.select("a", "b").distinct(), sets, threshold, frequent), "compared")
+            found = compared.where("similar").select("a", "b")
+            # Sets of one entry meet again only where they share something that this hub doesn't explain.
+            seen = F.col("hubs").bitwiseXOR(F.xxhash64("b"))
+            further = around.join(compared, ["a", "b"]).select(
+                F.col("a").alias("set_id"), seen.alias("hubs"), F.inline(F.arrays_zip("token", "leads")))
+            entries = further.groupBy(F.xxhash64("hubs", F.coalesce("token", F.lit(0))).alias("entry"), "set_id", "hubs").agg(
+                F.bool_or("leads").alias("leads"))
         else:
             # What is still apart: everything outside an entry's largest group against all its other groups.
-            sizes = open_entries.groupBy("entry", "component").agg(F.count("*").alias("size"))
+            sizes = still.groupBy("entry", "component").agg(F.count("*").alias("size"))
             largest = sizes.groupBy("entry").agg(F.max(F.struct("size", "component")).alias("top")).select(
                 "entry", F.col("top.component").alias("main"))
-            outside = open_entries.join(largest, "entry").where("component != main").select("entry", "set_id", "component")
-            every = open_entries.select("entry", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
-            pairs = outside.join(every, "entry").where("component != other_component").select("set_id", "other")
-        pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialise(pairs, "pairs")
-        if pairs.isEmpty():
-            if turn < HUB_ROUNDS:
-                continue
-            break
-        tested = pairs if tested is None else tested.union(pairs)
-        found = materialise(_verified(pairs, sets, threshold), "similar")
+            outside = still.join(largest, "entry").where("component != main").select("entry", "set_id", "component", "leads")
+            every = still.select("entry", F.col("set_id").alias("other"), F.col("component").alias("other_component"),
+                                 F.col("leads").alias("other_leads"))
+            pairs = outside.join(every, "entry").where("component != other_component AND (leads OR other_leads)").select(
+                F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+            found = materialise(_verified(pairs, sets, threshold), "similar")
         if found.isEmpty():
             continue
         links = found if links is None else links.union(found)

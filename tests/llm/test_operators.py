@@ -110,6 +110,57 @@ def test_similar_documents_by_brute_force(spark, nothing):
     assert shingle_join.similar_documents(nothing).isEmpty()
 
 
+def edited_copies(seed: int, copies: int, size: int, edits: int) -> list[list[int]]:
+    """Number sequences that replace, insert and drop items of one base, each in up to ``edits`` places."""
+    rng = random.Random(seed)
+    out = []
+    for _ in range(copies):
+        text = list(range(size))
+        for _ in range(rng.randint(1, edits)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randint(0, 1)] = [1000 + rng.randrange(30)] * rng.randint(0, 1)
+        out.append(text)
+    return out
+
+
+def jaccard_reaches(a: set, b: set, percent: int) -> bool:
+    return 100 * len(a & b) >= percent * len(a | b)
+
+
+def test_sets_apart_from_a_hub_meet_again_outside_it():
+    rng = np.random.default_rng(3)
+    names = rng.integers(0, 1 << 63, 2000, dtype=np.uint64)
+    checked = 0
+    for seed in range(12):
+        sets = [np.unique(names[text]) for text in edited_copies(seed, 40, 60, 9)]
+        last = np.sort(names[rng.integers(0, 60, 20)])
+        hub = sets[0]
+        found = [shingle_join.tokens_outside(s, hub, last, 90) for s in sets]
+        for a in range(1, len(sets)):
+            for b in range(1, a):
+                if (found[a][0] and found[b][0]) or not jaccard_reaches(set(sets[a].tolist()), set(sets[b].tolist()), 90):
+                    continue
+                both = [dict(zip(*found[i][1:])) for i in (a, b)]
+                assert any(both[0][t] or both[1][t] for t in both[0].keys() & both[1].keys())
+                checked += 1
+    assert checked > 100
+
+
+def test_large_groups_of_edited_copies_by_brute_force(spark):
+    texts = [" ".join(map(str, t)) for t in edited_copies(1, 150, 110, 5) + edited_copies(2, 50, 40, 2)]
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b] and jaccard_reaches(sets[a], sets[b], 90):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = by_id(shingle_join.similar_documents(frame, words=3, threshold=90))
+    assert 5 < len(set(group)) < 195
+    assert [rows[i]["component_id"] for i in range(len(texts))] == group
+
+
 def test_repeats_go_but_for_the_first(docs, nothing):
     rows = by_id(repeated_text.remove_repeats(docs, length=40))
     seen = {}
