@@ -41,7 +41,7 @@ CLASSES = 64
 #: Tokens placed last in the order: the most frequent ones, at most so many.
 FREQUENT_TOKENS = 100_000
 #: Rounds of hubs and narrower entries before the rest is compared in full.
-HUB_ROUNDS = 4
+HUB_ROUNDS = 2
 
 PROFILES = "doc_id long, n_shingles long, set_id long, shingles binary"
 
