@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,21 @@ def zero_indicators(slice_: DataFrame) -> DataFrame:
              .alias("all_zero_pct"))
 
 
+def selection_all_zero(selected: DataFrame, slices: dict[str, DataFrame]) -> DataFrame:
+    """Selected repricings with all three coefficients at zero, one row per named metric.
+
+    A selected repricing without coefficients counts among the repricings only.
+    """
+    keys = ["product_code", "current_price_date"]
+    all_zero = reduce(lambda a, b: a & b, map(is_zero, CHANGE_COEFFICIENTS))
+    rows = [selected.select(*keys).distinct().join(slice_, keys, "left").agg(
+                F.count(F.lit(1)).alias("repricings"), F.count_if(all_zero).alias("all_zero"))
+            .select(F.lit(metric).alias("metric"), "repricings", "all_zero",
+                    F.round(F.try_divide(F.lit(100.0) * F.col("all_zero"), F.col("repricings").cast("double")), 2)
+                    .alias("all_zero_pct")) for metric, slice_ in slices.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def zero_share_table(slice_: DataFrame, coefficients: list[str] | None = None) -> DataFrame:
     """Per coefficient: repricings with it zero, and with only it zero, with shares."""
     coefficients = coefficients or CHANGE_COEFFICIENTS

@@ -242,3 +242,13 @@ def algorithm_filter(fact: DataFrame, algorithms: DataFrame, names: list[str]) -
               .select("product_id", "current_price_date").distinct())
     return (fact.select("product_id", "current_price_date").distinct()
             .join(chosen, ["product_id", "current_price_date"], "left_semi"))
+
+
+def algorithm_window_sales(fact: DataFrame, algorithms: DataFrame, start: str | dt.date | None,
+                           end: str | dt.date | None, names: list[str]) -> DataFrame:
+    """Fact rows of a closed date window whose repricing a chosen algorithm decided, once per algorithm."""
+    chosen = (algorithms.where(F.col("algorithm_name").isin(*names) if names else F.lit(False))
+              .select("product_id", "current_price_date", "algorithm_name").distinct())
+    return date_window_filter(fact, start, end).join(chosen, ["product_id", "current_price_date"]).select(
+        "product_id", "date", "current_price_date", "algorithm_name", "product_code", "current_price", "count_sale",
+        "sum_sale_clean", "cost_price_clean", "clean_count_sale", "fact_revenue_clean", "fact_profit_clean")

@@ -123,7 +123,8 @@ def ttest_results(fact: DataFrame) -> DataFrame:
           for m in ("sales", "profit", "revenue")])
 
 
-def _conclusions_long(results: DataFrame) -> DataFrame:
+def conclusions_long(results: DataFrame) -> DataFrame:
+    """One row per repricing and metric with its verdict text."""
     return results.select("product_code", "current_price_date", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(f"tt_string_conclusion_{m}").alias("conclusion"))
         for m in ("sales", "revenue", "profit")])).alias("r")).select(
@@ -134,7 +135,7 @@ def ttest_sunburst(results: DataFrame, selected: DataFrame) -> DataFrame:
     """Verdict counts per metric over the selected repricings that were tested."""
     chosen = results.join(selected.select("product_code", "current_price_date"),
                           ["product_code", "current_price_date"], "left_semi")
-    return (_conclusions_long(chosen).groupBy("metric", "conclusion")
+    return (conclusions_long(chosen).groupBy("metric", "conclusion")
             .agg(F.count(F.lit(1)).alias("repricings")))
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audits, dims, distribution, register, selection, smoothing, timeline, ttest, windows
+from ..operators import (audits, dims, distribution, effects, register, seasonality, selection, smoothing, timeline,
+                         ttest, windows)
 from ..operators import fact as fact_ops
 from ..operators.selection import FilterSpec
 from ..streaming import register_stream
@@ -52,7 +53,7 @@ def register_exclusions(spark: SparkSession, data_dir: str,
                         as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Current register lines left out of the fact, with the first failing rule."""
     ws = _ws(spark, data_dir, as_of)
-    return register.register_exclusions(ws.src.sales_register, ws.rules)
+    return ws.publish("register_exclusions", register.register_exclusions(ws.src.sales_register, ws.rules))
 
 
 def register_lateness(spark: SparkSession, data_dir: str,
@@ -95,7 +96,8 @@ def seasonality_gaps(spark: SparkSession, data_dir: str,
 def category_hierarchy(spark: SparkSession, data_dir: str,
                        as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """The category tree as department plus deepest known name."""
-    return _ws(spark, data_dir, as_of).hierarchy
+    ws = _ws(spark, data_dir, as_of)
+    return ws.publish("hierarchy", ws.hierarchy)
 
 
 def department_list(spark: SparkSession, data_dir: str,
@@ -107,7 +109,8 @@ def department_list(spark: SparkSession, data_dir: str,
 def assortment_status(spark: SparkSession, data_dir: str,
                       as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Products with a known assortment status as class A-D."""
-    return _ws(spark, data_dir, as_of).status
+    ws = _ws(spark, data_dir, as_of)
+    return ws.publish("assortment_status_products", ws.status)
 
 
 def status_values(spark: SparkSession, data_dir: str,
@@ -119,7 +122,8 @@ def status_values(spark: SparkSession, data_dir: str,
 def algorithm_reprices(spark: SparkSession, data_dir: str,
                        as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Pricing decisions with algorithm, dated to the day the price applies."""
-    return _ws(spark, data_dir, as_of).algorithms
+    ws = _ws(spark, data_dir, as_of)
+    return ws.publish("algorithms_reprices", ws.algorithms)
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,6 +344,23 @@ def algorithm_filter(spark: SparkSession, data_dir: str, names: list[str] | None
                                       DEFAULT_ALGORITHMS if names is None else names)
 
 
+def selection_all_zero(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec(),
+                       as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Selected repricings with all three change coefficients at zero, for the old and the new metric."""
+    ws = _ws(spark, data_dir, as_of)
+    return distribution.selection_all_zero(reprice_list(spark, data_dir, spec, as_of=as_of), {
+        "old": distribution.coefficient_slice(ws.fact), "new": distribution.coefficient_slice(ws.k_metrics)})
+
+
+def algorithm_window_sales(spark: SparkSession, data_dir: str, start="2023-03-01", end="2023-08-31",
+                           names: list[str] | None = None,
+                           as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Fact rows of a date window for repricings made by chosen pricing algorithms."""
+    ws = _ws(spark, data_dir, as_of)
+    return selection.algorithm_window_sales(ws.fact, ws.algorithms, start, end,
+                                            DEFAULT_ALGORITHMS if names is None else names)
+
+
 # ---- per-product views -----------------------------------------------------------
 
 def product_timeline(spark: SparkSession, data_dir: str, product_code: str | None = None,
@@ -370,6 +391,20 @@ def reprice_markers(spark: SparkSession, data_dir: str,
     return timeline.reprice_markers(_ws(spark, data_dir, as_of).fact)
 
 
+def new_metric_markers(spark: SparkSession, data_dir: str,
+                       as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Annotation values of the new-metric timeline charts per repricing."""
+    return timeline.new_metric_markers(_ws(spark, data_dir, as_of).fact)
+
+
+def reprice_comparison(spark: SparkSession, data_dir: str, product_code: str | None = None,
+                       dates: list | str | None = timeline.FIRST_AND_LAST,
+                       as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Both timeline charts' data of one product for picked repricing dates."""
+    return timeline.reprice_comparison(_ws(spark, data_dir, as_of).fact,
+                                       _code(spark, data_dir, product_code, as_of=as_of), dates)
+
+
 def product_reprice_card(spark: SparkSession, data_dir: str, product_code: str | None = None,
                          as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Card of one product with its tested repricings."""
@@ -434,6 +469,42 @@ def algorithm_effect_summary(spark: SparkSession, data_dir: str,
     return ttest.algorithm_effect_summary(ws.ttest, ws.fact, ws.algorithms)
 
 
+# ---- effects of repricing ------------------------------------------------------------
+
+def reprice_scorecard(spark: SparkSession, data_dir: str,
+                      as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Everything known about each repricing in one wide table."""
+    ws = _ws(spark, data_dir, as_of)
+    return ws.publish("reprice_scorecard", effects.reprice_scorecard(
+        ws.fact, smoothing.rolling_coefficients(ws.k_metrics), ws.ttest, ws.hierarchy, ws.status, ws.algorithms, as_of))
+
+
+def category_effect_summary(spark: SparkSession, data_dir: str,
+                            as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Effects of raised and lowered prices at every level of the category tree."""
+    ws = _ws(spark, data_dir, as_of)
+    return effects.category_effect_summary(ttest.reprice_ttest(ws.fact), ws.fact, ws.hierarchy)
+
+
+def price_elasticity(spark: SparkSession, data_dir: str,
+                     as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """How strongly the quantity sold responds to price changes, per category."""
+    return effects.price_elasticity(_ws(spark, data_dir, as_of).fact)
+
+
+def verdict_changes(spark: SparkSession, data_dir: str, as_of_before: str = "2023-10-01",
+                    as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Verdicts that changed, appeared or vanished since an earlier report date."""
+    return effects.verdict_changes(_ws(spark, data_dir, as_of_before).ttest, _ws(spark, data_dir, as_of).ttest)
+
+
+def seasonality_factors(spark: SparkSession, data_dir: str,
+                        as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Weekly seasonal factors per category from the sales, in the form of the seasonality source table."""
+    ws = _ws(spark, data_dir, as_of)
+    return ws.publish("weekly_seasonality", seasonality.seasonality_factors(ws.normalized, ws.src.products, ws.rules))
+
+
 # ---- audits -----------------------------------------------------------------------
 
 def reference_integrity_report(spark: SparkSession, data_dir: str,

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dims, fact as fact_ops, register, smoothing, ttest, windows
 from ..operators.register import SaleRules
-from ..session import has_shared_dir, input_fingerprint, path_key, shared_dir
+from ..session import STATE_VERSION, has_shared_dir, input_fingerprint, path_key, shared_dir
+from ..sources import snapshot
 from ..sources.schemas import SOURCES
 from ..sources.tables import Sources, load_sources
 
@@ -84,14 +85,21 @@ class Workspace:
                 self._built[name] = build()
             return self._built[name]
 
-    def _materialise(self, name: str, plan: DataFrame) -> DataFrame:
-        """Write ``plan`` under the shared folder and read it back (cuts the lineage)."""
+    @property
+    def tables_root(self) -> str:
+        """Where the result tables of this source folder and these rules are kept."""
+        return shared_dir(self.spark, "pricelens", "tables", path_key(self.data_dir.rstrip("/"), self.rules))
+
+    def publish(self, name: str, plan: DataFrame) -> DataFrame:
+        """Write ``plan`` as the current version of a result table and read it back (cuts the lineage).
+
+        Later sessions over unchanged source files read the same version.
+        Without a shared checkpoint folder the plan is returned as it is.
+        """
         if not has_shared_dir(self.spark):
             return plan
-        key = path_key(self.spark.sparkContext.applicationId, self.data_dir, self.rules, self.inputs)
-        path = shared_dir(self.spark, "pricelens", name, key)
-        plan.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.once(f"table {name}", lambda: snapshot.publish(
+            self.spark, self.tables_root, name, plan, path_key(self.inputs, STATE_VERSION)))
 
     @property
     def fact(self) -> DataFrame:
@@ -101,8 +109,8 @@ class Workspace:
         a report asks for one product. Without a shared checkpoint folder the
         fact stays a plan and each report recomputes it.
         """
-        return self.once("fact", lambda: self._materialise(
-            "fact", self.fact_plan().sortWithinPartitions("product_code", "current_price_date", "date")))
+        return self.once("fact", lambda: self.publish(
+            "sales_and_coeffs", self.fact_plan().sortWithinPartitions("product_code", "current_price_date", "date")))
 
     # ---- dimensions -------------------------------------------------------
 
@@ -123,11 +131,11 @@ class Workspace:
     @property
     def k_metrics(self) -> DataFrame:
         """Smoothed-metric table (moving means, recomputed coefficients)."""
-        return self.once("k_metrics_new", lambda: self._materialise(
+        return self.once("k_metrics_new", lambda: self.publish(
             "k_metrics_new", smoothing.k_metrics_new(self.fact).sortWithinPartitions("product_code")))
 
     @property
     def ttest(self) -> DataFrame:
         """Verdicts and normality flags per repricing."""
-        return self.once("t_test_results", lambda: self._materialise(
+        return self.once("t_test_results", lambda: self.publish(
             "t_test_results", ttest.ttest_results(self.fact)))

@@ -13,6 +13,7 @@ already committed and completes the rest.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,30 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     return read_version(spark, root, table, versions[table][0])
 
 
+def publish(spark: SparkSession, root: str, table: str, frame: DataFrame, inputs: str) -> DataFrame:
+    """Make ``frame`` the current version of a table and return its rows as written.
+
+    ``inputs`` names what the rows were computed from: if the current version
+    has the same inputs, it is kept and nothing is computed. Earlier versions
+    stay, so whoever reads one at the moment isn't disturbed.
+    """
+    version, _ = latest_versions(spark, root).get(table, ("", 0))
+    if version.rpartition("-")[0] != inputs:
+        version = f"{inputs}-{uuid.uuid4().hex[:8]}"
+        path = f"{root}/{table}/{VERSION_COL}={version}"
+        frame.write.parquet(path)
+        commit(spark, root, version, {table: spark.read.schema(frame.schema).parquet(path).count()})
+    return spark.read.schema(frame.schema).parquet(f"{root}/{table}/{VERSION_COL}={version}")
+
+
+def published(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The current version of a table written by :func:`publish`."""
+    versions = latest_versions(spark, root)
+    if table not in versions:
+        raise MissingTableError(table, root)
+    return spark.read.parquet(f"{root}/{table}/{VERSION_COL}={versions[table][0]}")
+
+
 def load_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All present tables of the snapshot; raises when a required one is missing."""
     versions = latest_versions(spark, root)
