@@ -46,6 +46,15 @@ def unpack(value: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip([4 + 4 * n, *ends[:-1].tolist()], ends.tolist())]
 
 
+def byte_planes(values: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers as all their lowest bytes, then the next ones, which compresses small values well."""
+    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def from_byte_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids from a rank file: a base64 token and its id per line."""
     with open(path, "rb") as lines:
@@ -89,16 +98,14 @@ def _word_blocks(parts: int):
                     seen[word] = len(seen)
                 docs.append(np.fromiter(map(seen.__getitem__, words), "<u4", len(words)))
             words = [w.encode("utf-8") for w in seen]
-            part = np.array([zlib.crc32(w) % parts for w in words], np.int64)
+            part = np.array([zlib.crc32(w) % parts for w in words], "<u4")
             order = np.argsort(part, kind="stable")  # the order in which the parts' ids come back
-            place = np.empty(len(words), "<u4")
-            place[order] = np.arange(len(words), dtype="<u4")
             ids = np.array([i or 0 for i, _ in group], "<i8")
             nulls = np.array([i is None for i, _ in group])
             counts = np.array([len(d) for d in docs], "<u4")
-            codes = place[np.concatenate(docs)] if words else np.array([], "<u4")
-            rows = [(-1, pack([ids.tobytes(), nulls.tobytes(), counts.tobytes(), codes.tobytes()]))]
-            bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1)) if words else []
+            codes = np.concatenate(docs)
+            rows = [(-1, pack([ids.tobytes(), nulls.tobytes(), counts.tobytes(), byte_planes(part), byte_planes(codes)]))]
+            bounds = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1, append=-1)) if words else []
             for a, b in zip(bounds[:-1], bounds[1:]):
                 rows.append((int(part[order[a]]), pack([words[i] for i in order[a:b]])))
             yield pa.RecordBatch.from_arrays(
@@ -127,16 +134,20 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str) -> DataFram
             for word in set(words).difference(known):
                 known[word] = np.array(encode(word.decode("utf-8")), "<u4").tobytes()
             ids = [known[w] for w in words]
-            payloads.append(pack([np.array([len(i) // 4 for i in ids], "<u4").tobytes(), b"".join(ids)]))
+            payloads.append(pack([byte_planes(np.array([len(i) // 4 for i in ids], "<u4")),
+                                  byte_planes(np.frombuffer(b"".join(ids), "<u4"))]))
         return pa.table({"block": table["block"], "part": table["part"], "payload": pa.array(payloads, pa.binary())})
 
     def reassemble(table: pa.Table) -> pa.Table:
         rows = sorted(zip(table["part"].to_pylist(), table["payload"].to_pylist()))
-        ids, nulls, counts, codes = unpack(rows[0][1])
+        ids, nulls, counts, part, codes = unpack(rows[0][1])
         words = [unpack(payload) for _, payload in rows[1:]]
-        lengths = np.frombuffer(b"".join(w[0] for w in words), "<u4").astype(np.int64)
-        flat = np.frombuffer(b"".join(w[1] for w in words), "<u4")
-        codes = np.frombuffer(codes, "<u4")
+        lengths, flat = (np.concatenate([np.empty(0, "<u4"), *(from_byte_planes(w[i]) for w in words)]) for i in (0, 1))
+        lengths = lengths.astype(np.int64)
+        part = from_byte_planes(part)
+        place = np.empty(len(part), np.int64)
+        place[np.argsort(part, kind="stable")] = np.arange(len(part))
+        codes = place[from_byte_planes(codes)]
         tokens = _gather(codes, np.cumsum(lengths) - lengths, lengths, flat).astype("<u4").tobytes()
         ends = np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)
         upto = np.concatenate([[0], np.cumsum(lengths[codes])])[ends]
