@@ -1,10 +1,11 @@
 """Near-duplicate vectors through learnt binary codes.
 
 Iterative quantisation turns vectors into balanced codes of one bit per
-dimension. Codes are cut into pieces, each with a hash table of its own, so
-vectors that agree in a whole piece meet in a bucket. There they are compared
-by cosine with their original values. Large buckets are cut into blocks that
-are compared pair by pair in separate tasks.
+dimension. Several hash tables each take some bits of the codes, so vectors
+that agree in all bits of one table meet in a bucket. There they are compared by
+cosine with their original values. Sampled vectors with partners right at the
+least cosine tell how many tables it takes for nearly all pairs to meet. Large
+buckets are cut into blocks that are compared pair by pair in separate tasks.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from .storage import materialise
 SAMPLE_ROWS, STEPS = 20_000, 30
 #: Vectors of a bucket that are compared in one go.
 BLOCK_ROWS = 2048
-#: Bits of a piece of the code, one hash table each.
-PIECE_BITS = 16
+#: Share of pairs right at the least cosine that have to meet, the vectors on which that is measured, and the most tables.
+LEAST_RECALL, TRIED_ROWS, MOST_TABLES = 0.97, 4000, 64
 
 
 def learn_rotation(vectors: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
@@ -39,6 +40,36 @@ def learn_rotation(vectors: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray,
     return mean, axes @ rotation
 
 
+def choose_tables(vectors: np.ndarray, mean: np.ndarray, rotation: np.ndarray, n_rows: int, least_cosine: float) -> list[np.ndarray]:
+    """Bits of the code that each hash table takes.
+
+    Tables take as many bits as leave about half a block of ``n_rows`` in a
+    bucket, or fewer where ``MOST_TABLES`` would not bring enough pairs together.
+    ``vectors`` are others than the rotation was learnt on, which it fits better.
+    """
+    rng = np.random.default_rng(2)
+    vectors = np.unique(vectors[:TRIED_ROWS], axis=0)
+    aside = rng.normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    partners = least_cosine * vectors + math.sqrt(max(0.0, 1 - least_cosine ** 2)) * aside
+    differ = ((vectors - mean) @ rotation > 0) != ((partners - mean) @ rotation > 0)
+    n_bits = len(mean)
+    width = min(n_bits, 30, max(0, math.ceil(math.log2(2 * n_rows / BLOCK_ROWS))))
+    while True:  # without bits all vectors meet
+        tables, left = [], []
+        met = np.zeros(len(vectors), bool)
+        while len(tables) < MOST_TABLES and met.mean() < LEAST_RECALL:
+            if len(left) < width:
+                left = rng.permutation(n_bits)
+            tables.append(left[:width])
+            left = left[width:]
+            met |= ~differ[:, tables[-1]].any(axis=1)
+        if met.mean() >= LEAST_RECALL:
+            return tables
+        width -= 1
+
+
 def unit_vectors(values: list[bytes]) -> np.ndarray:
     vectors = np.frombuffer(b"".join(values), np.float32).reshape(len(values), -1).astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -65,11 +96,13 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 def _compare(ids: np.ndarray, vectors: np.ndarray, pieces: np.ndarray, table: int, sides: np.ndarray, least: float):
     """Links of one pair of blocks that no earlier table has found: rows, their counts, and their groups."""
     alike = vectors @ vectors.T >= least
-    for earlier in range(table):
-        alike &= pieces[:, earlier, None] != pieces[None, :, earlier]
     if sides.any() and not sides.all():
         alike &= sides[:, None] != sides[None, :]
     alike &= ids[:, None] != ids[None, :]
+    near = np.flatnonzero(alike.any(axis=1))
+    alike, ids, pieces = alike[np.ix_(near, near)], ids[near], pieces[near]
+    for earlier in range(table):
+        alike &= pieces[:, earlier, None] != pieces[None, :, earlier]
     counts = alike.sum(axis=1)
     rows = np.flatnonzero(counts)
     alike, groups = alike[np.ix_(rows, rows)], ids[rows]
@@ -85,8 +118,9 @@ def near_duplicate_vectors(embeddings: DataFrame, least_cosine: float = 0.9) ->
     """Each vector's ``n_links``, ``component_id`` and ``kept``.
 
     A link is a pair with a cosine of at least ``least_cosine``, computed in
-    double precision, whose codes agree in one piece; ``component_id`` is the
-    smallest ``vec_id`` that links reach. Vectors that are null, zero, or hold a
+    double precision, that meets in a hash table, as at least 97 % of pairs right at
+    that cosine and more of the closer ones do; ``component_id`` is the smallest
+    ``vec_id`` that links reach. Vectors that are null, zero, or hold a
     null or non-finite component link with nothing, nor do rows without an id.
     Rows that repeat an id are one vector. An empty table gives an empty result.
     """
@@ -96,16 +130,17 @@ def near_duplicate_vectors(embeddings: DataFrame, least_cosine: float = 0.9) ->
     if not sample:
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                                  F.lit(True).alias("kept"))
-    mean, rotation = learn_rotation(unit_vectors([r[0] for r in sample]))
-    tables = math.ceil(len(mean) / PIECE_BITS)
+    sample = unit_vectors([r[0] for r in sample])
+    half = len(sample) // 2
+    mean, rotation = learn_rotation(sample[half:])
+    tables = choose_tables(sample[:half + 1], mean, rotation, usable.count(), least_cosine)
 
     def encode(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
             bits = (unit_vectors(batch.column("vector").to_pylist()) - mean) @ rotation > 0
-            bits = np.pad(bits, ((0, 0), (0, tables * PIECE_BITS - bits.shape[1]))).reshape(len(bits), tables, PIECE_BITS)
-            pieces = bits @ (1 << np.arange(PIECE_BITS))
+            pieces = np.stack([bits[:, taken] @ (1 << np.arange(len(taken))) for taken in tables], axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces.tolist(), pa.list_(pa.int32()))],
                                              ["vec_id", "vector", "pieces"])
 

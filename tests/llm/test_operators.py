@@ -217,6 +217,37 @@ def test_vectors_link_by_cosine(spark):
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
 
 
+def partners(vectors, cosines, rng):
+    """Unit vectors at the given cosines to the given ones."""
+    aside = rng.normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosines[:, None] * vectors + np.sqrt(1 - cosines[:, None] ** 2) * aside
+
+
+def test_vectors_just_above_the_least_cosine_link(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(5000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = np.concatenate([vectors, partners(vectors[:1000], rng.uniform(0.901, 0.95, 1000), rng)])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    result = by_id(embedding_dedup.near_duplicate_vectors(frame).withColumnRenamed("vec_id", "doc_id"))
+    assert np.mean([result[5000 + i]["component_id"] == i for i in range(1000)]) >= 0.95
+    assert all(result[i]["n_links"] == 0 for i in range(1000, 5000))
+
+
+@pytest.mark.parametrize("n_rows", [10**5, 10**7, 10**9])
+def test_tables_bring_pairs_together_at_any_size(n_rows):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(12_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    mean, rotation = embedding_dedup.learn_rotation(vectors[:4000])
+    tables = embedding_dedup.choose_tables(vectors[4000:8000], mean, rotation, n_rows, 0.9)
+    one, other = vectors[8000:], partners(vectors[8000:], np.full(4000, 0.9), rng)
+    differ = ((one - mean) @ rotation > 0) != ((other - mean) @ rotation > 0)
+    assert np.any([~differ[:, t].any(axis=1) for t in tables], axis=0).mean() >= 0.95
+
+
 def test_archives_round_trip_and_salvage(spark):
     pages = [(3, "http://x.example/ a", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (5, "u", ""), (4, "u", "y" * 100_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
