@@ -2,7 +2,8 @@
 
 Prose in a language that a vocabulary knows takes few tokens, few of them single
 bytes, and uses them evenly. Each language's own documents set the bands of what
-is usual there; texts far outside are rejected.
+is usual there; texts far outside are rejected. Where a language has few documents
+of a length, those of neighbouring lengths, of the language or of the table do.
 """
 
 from __future__ import annotations
@@ -11,20 +12,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .hashing import mix, word_hashes
 from .storage import materialise
 from .word_encoding import REMEMBERED_WORDS, batch_rows, text_groups
 
 SYMBOLS = b"#*$%&|<>"
-#: Measures that have a band in every language.
+#: Measures of every document's tokens.
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 #: How far outside the quartiles a value may lie, in distances from them to the median.
 REACH = 5.0
-#: Documents that a language and length need to have bands.
+#: Documents from which bands are taken, unless the whole table has fewer.
 LEAST_DOCUMENTS = 30
-#: Tokens a text needs for its measures to say anything.
+#: Tokens from which a text's entropy is compared; shorter ones have evenness and symbols judged instead.
 LEAST_TOKENS = 50
 
 MEASURED = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -108,6 +109,29 @@ def _measured(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     return materialise(docs.select("doc_id", "lang", "text").mapInArrow(measure, MEASURED), "fertility")
 
 
+def _bands(passing: DataFrame, points: dict[str, Column]) -> DataFrame:
+    """Quartiles for every ``language`` and ``length_class`` in ``passing``, from the closest group with enough documents.
+
+    ``level`` tells the group: 0 the language and length, 1 neighbouring lengths
+    too, 2 the language, 3 all documents.
+    """
+    def group(level: int, language: Column, length_class: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), language.alias("language"), length_class.cast("int").alias("length_class"))
+
+    language, length_class, every = F.col("language"), F.col("length_class"), F.lit(-1)
+    wide = [group(2, language, every), group(3, F.lit(""), every)]
+    member_of = [group(0, language, length_class), *(group(1, language, length_class + i) for i in (-1, 0, 1)), *wide]
+    groups = materialise(passing.select(F.explode(F.array(*member_of)).alias("group"), *(c.alias(m) for m, c in points.items()))
+                         .groupBy("group").agg(F.count("*").alias("n_documents"), *(
+                             F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_points") for m in points)), "bands")
+    choices = [group(0, language, length_class), group(1, language, length_class), *wide]
+    return (groups.where("group.level = 0").select("group.language", "group.length_class")
+            .withColumn("group", F.explode(F.array(*choices))).join(groups, "group")
+            .where((F.col("n_documents") >= LEAST_DOCUMENTS) | (F.col("group.level") == 3))
+            .groupBy("language", "length_class")
+            .agg(F.min_by(F.struct("group.level", *(f"{m}_points" for m in points)), "group.level").alias("band")))
+
+
 def judge_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Word counts, vocabulary measures and the verdict ``kept`` of every document.
 
@@ -116,23 +140,35 @@ def judge_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     lies in the band of its language and length (by powers of two, since entropy
     grows with length). Bands come from all documents that pass the base rules,
     and end ``REACH`` times as far beyond each quartile as that is from the
-    median. Texts of under ``LEAST_TOKENS`` tokens, or of a language and length
-    with under ``LEAST_DOCUMENTS`` documents, have no band and pass. A null
+    median. With under ``LEAST_DOCUMENTS`` documents of a language and length, the
+    band is that of neighbouring lengths too, then of the language, then of all
+    documents, the last two without entropy. Texts of under ``LEAST_TOKENS``
+    tokens are allowed for chance in their few tokens; instead of their entropy,
+    its share of the most possible and the share of symbols are judged. A null
     language is one of its own. Null texts have no words and fail.
     """
+    n_tokens = F.greatest("n_tokens", F.lit(1))
     measured = _measured(docs, vocabulary_path).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    telling = ~F.col("base_failed") & (F.col("n_tokens") >= LEAST_TOKENS)
-    language, length_class = F.coalesce("lang", F.lit("")), F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
-    points = measured.where(telling).groupBy(language.alias("language"), length_class.alias("length_class")).agg(
-        F.count("*").alias("n_documents"),
-        *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_points") for m in MEASURES))
-    inside = F.lit(True)
-    for m in MEASURES:
-        low, middle, high = (F.col(f"{m}_points")[i] for i in range(3))
-        slack = F.lit(0.01) * middle + 0.005  # where documents hardly differ
-        inside &= F.col(m).between(low - REACH * (middle - low) - slack, high + REACH * (high - middle) + slack)
-    judged = measured.join(points, (language == F.col("language")) & (length_class == F.col("length_class")), "left")
-    kept = ~F.col("base_failed") & F.when(telling & (F.col("n_documents") >= LEAST_DOCUMENTS), inside).otherwise(True)
-    return judged.withColumn("kept", F.coalesce(kept, F.lit(False))).drop(
-        "language", "length_class", "n_documents", *(f"{m}_points" for m in MEASURES))
+    language, length_class = F.coalesce("lang", F.lit("")), F.floor(F.log2(n_tokens)).cast("int")
+    points = {m: F.col(m) for m in MEASURES} | {
+        "evenness": F.col("token_entropy") / F.log2(F.greatest("n_tokens", F.lit(2))),
+        "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1))}
+    bands = _bands(measured.where("NOT base_failed").withColumns({"language": language, "length_class": length_class}), points)
+
+    short = F.col("n_tokens") < LEAST_TOKENS
+
+    def edges(m: str, chance: Column | float = 0.0) -> tuple[Column, Column]:
+        low, middle, high = (F.col("band")[f"{m}_points"][i] for i in range(3))
+        slack = F.lit(0.01) * middle + 0.005 + F.when(short, chance).otherwise(0.0)  # where documents hardly differ
+        return low - REACH * (middle - low) - slack, high + REACH * (high - middle) + slack
+
+    usual_length = F.col("band")["chars_per_token_points"][1]
+    inside = (points["chars_per_token"].between(*edges("chars_per_token", usual_length / F.sqrt(n_tokens)))
+              & points["byte_share"].between(*edges("byte_share", 1 / n_tokens))
+              & F.when(short, (points["evenness"] >= edges("evenness")[0])
+                       & (points["symbol_share"] <= edges("symbol_share", 1 / n_tokens)[1]))
+              .otherwise((F.col("band")["level"] >= 2) | points["token_entropy"].between(*edges("token_entropy"))))
+    judged = measured.join(bands, (language == F.col("language")) & (length_class == F.col("length_class")), "left")
+    return judged.withColumn("kept", F.coalesce(~F.col("base_failed") & inside, F.lit(False))).drop(
+        "language", "length_class", "band")

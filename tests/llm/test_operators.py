@@ -279,6 +279,19 @@ def test_fertility_counts_and_bands(spark, nothing):
     assert fertility.judge_documents(nothing, vocabulary).isEmpty()
 
 
+def test_fertility_judges_rare_languages_and_lengths(spark):
+    good = [(i, words(i, 80), "xx") for i in range(60)]
+    # Made-up junk: in a language of its own, far longer than the other texts, and short.
+    junk = [(100, "☃ж " * 3 + " ".join(f"☃{chr(0x2600 + i)}" for i in range(80)), "yy"),
+            (101, " ".join(f"☃{chr(0x2600 + i % 97)}{chr(0x2500 + i % 89)}" for i in range(3000)), "xx"),
+            (102, " ".join("☃" + chr(0x2600 + i) for i in range(10)), "xx")]
+    sound = [(200, words(200, 80), "yy"), (201, words(201, 3000), "xx"), (202, words(202, 11), "xx")]
+    frame = spark.createDataFrame(good + junk + sound, "doc_id long, text string, lang string")
+    rows = by_id(fertility.judge_documents(frame, os.path.join(TOKENIZERS, "piece_bpe_32k.model")))
+    assert not any(rows[i]["base_failed"] for i in (100, 101, 102, 200, 201, 202))
+    assert [rows[i]["kept"] for i in (100, 101, 102, 200, 201, 202)] == [False] * 3 + [True] * 3
+
+
 def test_classifier_on_held_out_documents(spark, nothing):
     def row(i):
         text = words(i, 60)
