@@ -21,8 +21,8 @@ from .word_encoding import REMEMBERED_WORDS, batch_rows, text_groups
 SYMBOLS = b"#*$%&|<>"
 #: Measures of every document's tokens.
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
-#: How far outside the quartiles a value may lie, in distances from them to the median.
-REACH = 5.0
+#: How far outside the quartiles a value may lie, in distances from them to the median; 3 is the usual 1.5 interquartile ranges.
+REACH = 3.0
 #: Documents from which bands are taken, unless the whole table has fewer.
 LEAST_DOCUMENTS = 30
 #: Tokens from which a text's entropy is compared; shorter ones have evenness and symbols judged instead.

@@ -292,6 +292,18 @@ def test_fertility_judges_rare_languages_and_lengths(spark):
     assert [rows[i]["kept"] for i in (100, 101, 102, 200, 201, 202)] == [False] * 3 + [True] * 3
 
 
+def test_fertility_rejects_symbol_runs_after_most_words(spark):
+    def marked(text):
+        return " ".join(w + "%%%" * (i % 3 > 0) for i, w in enumerate(text.split()))
+
+    good = [(i, words(i, 200), "xx") for i in range(100)]
+    junk = [(100 + i, marked(words(300 + i, 200)), "xx") for i in range(5)]  # made-up junk
+    frame = spark.createDataFrame(good + junk, "doc_id long, text string, lang string")
+    rows = by_id(fertility.judge_documents(frame, os.path.join(TOKENIZERS, "piece_bpe_32k.model")))
+    assert not any(rows[i]["kept"] for i in range(100, 105))
+    assert sum(rows[i]["kept"] for i in range(100)) >= 95
+
+
 def test_classifier_on_held_out_documents(spark, nothing):
     def row(i):
         text = words(i, 60)
