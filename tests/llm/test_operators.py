@@ -196,6 +196,16 @@ def test_personal_data_spans_and_redaction(spark, nothing):
     assert personal_data.find_personal_data(nothing).isEmpty()
 
 
+def test_account_numbers_end_before_the_capitals_and_digits_after_them(spark):
+    # Made-up texts around published example numbers.
+    texts = ["DE89370400440532013000 BIC COBADEFFXXX", "GB82WEST12345698765432 100 EUR", "IBAN GB82 WEST 1234 5698 7654 32 EUR 5",
+             "REF AB12 DE89 3704 0044 0532 0130 00", "NO9386011117947", "DE89370400440532013001 BIC"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = by_id(personal_data.redact(frame))
+    assert [redacted[i]["text"] for i in range(6)] == [
+        "[IBAN] BIC COBADEFFXXX", "[IBAN] 100 EUR", "IBAN [IBAN] EUR 5", "REF AB12 [IBAN]", "[IBAN]", texts[5]]
+
+
 def docs_clash():
     from pyspark.sql import functions as F
 
