@@ -30,6 +30,8 @@ SPANS = "doc_id long, text_key long, start int, size int"
 NO_ID = -(1 << 63)
 #: The position's bits in the keys whose smallest value picks an anchor.
 PLACE = np.uint64((1 << 25) - 1)
+#: Stretches that start in one part of a long text; few enough for positions to fit and for memory.
+PART_STRETCHES = 1 << 20
 
 
 def window_minima(keys: np.ndarray, width: int) -> np.ndarray:
@@ -69,9 +71,18 @@ class Stretches:
         return np.concatenate([[True], self.anchors[1:] != self.anchors[:-1]])[:len(self.anchors)]
 
 
+def _parts(rows, length: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Texts as bytes, long ones in parts with their offset; each stretch lies in exactly one part."""
+    for doc_id, text_key, text in rows:
+        data = (text or "").encode("utf-8")
+        for at in range(0, max(1, len(data) - length + 1), PART_STRETCHES):
+            yield doc_id, text_key, at, data[at:at + PART_STRETCHES + length - 1]
+
+
 def _stretches(batches, length: int):
-    for group in text_groups(batch_rows(batches, "doc_id", "text_key", "text"), 300_000):
-        yield group, Stretches([(t or "").encode("utf-8") for *_, t in group], length)
+    """Groups of ``(doc_id, text_key, offset, part)`` with their stretches."""
+    for group in text_groups(_parts(batch_rows(batches, "doc_id", "text_key", "text"), length), 300_000):
+        yield group, Stretches([part for *_, part in group], length)
 
 
 def _regions(docs: DataFrame, length: int, anchor_path: str, with_content: bool) -> DataFrame:
@@ -93,7 +104,7 @@ def _regions(docs: DataFrame, length: int, anchor_path: str, with_content: bool)
             first, last, owner = every.starts[heads], every.starts[tails] + length, every.owners[heads]
             columns = [every.anchor_hashes[heads].view(np.int64), span_hashes(every.data, first, last).view(np.int64),
                        np.array([row[0] for row in group])[owner], np.array([row[1] for row in group])[owner],
-                       (first - every.begins[owner]).astype(np.int32), (last - first).astype(np.int32)]
+                       (first - every.begins[owner] + np.array([row[2] for row in group])[owner]).astype(np.int32), (last - first).astype(np.int32)]
             content = None
             if with_content:
                 new = []

@@ -175,6 +175,14 @@ def test_repeats_go_but_for_the_first(docs, nothing):
     assert repeated_text.remove_repeats(nothing).isEmpty()
 
 
+def test_repeats_far_into_a_long_text_are_found(spark):
+    letters = np.random.default_rng(8).integers(97, 123, 34 << 20).astype(np.uint8).tobytes().decode()
+    at = [1000, (1 << 20) - 150, (33 << 20) + 77]
+    rows = [(0, letters)] + [(i, f"{i} " + letters[a:a + 300] + f" {i}") for i, a in enumerate(at, 1)]
+    found = by_id(repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).drop("text", "kept"))
+    assert [found[i]["n_removed"] for i in range(4)] == [0, 300, 300, 300]
+
+
 def test_maximal_repeats_name_every_occurrence():
     found = list(repeated_text.maximal_repeats([b"-abcdefgh-", b"+abcdefgh+", b"*abcdef*"], 5))
     assert {(size, frozenset(places)) for size, places in found} == {
