@@ -206,13 +206,12 @@ class RegisterPipeline:
     def start(self, source: str, file_glob: str | None = None,
               max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
         """Start the stream over ``source``: a register file, or a folder to which files are added."""
-        reader = (self.spark.readStream.schema(schemas.SALES_REGISTER)
-                  .option("basePath", source.rstrip("/").rpartition("/")[0]))
+        reader = self.spark.readStream.schema(schemas.SALES_REGISTER)
         if file_glob:
             reader = reader.option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        stream = reader.parquet(source)
+        stream = reader.parquet(_as_pattern(source))
         writer = (stream.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", f"{self.root}/_checkpoint"))
         writer = writer.trigger(availableNow=True) if available_now else writer
@@ -224,11 +223,13 @@ class RegisterPipeline:
 
         Files only ever arrive: one that changed after it was processed is an error.
         """
-        self._check_arrivals(source)
-        query = self.start(source, file_glob, max_files_per_trigger)
-        query.awaitTermination()
+        arrived = self._check_arrivals(source)
+        self.start(source, file_glob, max_files_per_trigger).awaitTermination()
+        # Only now: files of a failed run may still be replaced.
+        arrived.write.mode("append").parquet(f"{self.root}/_arrivals")
 
-    def _check_arrivals(self, source: str) -> None:
+    def _check_arrivals(self, source: str) -> DataFrame:
+        """The files that no earlier run has processed, as they are now."""
         path, schema = f"{self.root}/_arrivals", "path string, length long, modificationTime timestamp"
         files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
                  .select("path", "length", "modificationTime"))
@@ -241,7 +242,19 @@ class RegisterPipeline:
         changed = both.where("length != old_length OR modificationTime != old_time").first()
         if changed:
             raise ValueError(f"{changed['path']} changed after it was processed; add new versions of lines as new files")
-        files.join(old, "path", "left_anti").coalesce(1).write.mode("append").parquet(path)
+        new = f"{self.root}/_staging/arrivals"
+        files.join(old, "path", "left_anti").coalesce(1).write.mode("overwrite").parquet(new)
+        return self.spark.read.schema(schema).parquet(new)
+
+
+def _as_pattern(path: str) -> str:
+    """A pattern that matches just this path.
+
+    Spark takes a plain path for a folder and fails on a single file; what a
+    pattern matches may be either.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 LINES_PER_REGISTER_BUCKET = 2_000_000

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators import distribution, effects, register, seasonality, selection, timeline
+from pricelens.operators import dims, distribution, effects, register, seasonality, selection, timeline
 from pricelens.plans import jobs
 from pricelens.plans.workspace import Workspace
 from pricelens.sources import snapshot
@@ -194,3 +194,17 @@ def test_a_table_is_replaced_when_its_inputs_change(spark, tmp_path):
     assert snapshot.publish(spark, root, "t", spark.range(5), "after").count() == 5
     assert snapshot.published(spark, root, "t").agg(F.count("*")).first()[0] == 5
     assert first.count() == 3
+
+
+def test_weekday_profile_counts_a_day_in_several_windows_once(spark):
+    monday = D(2023, 5, 1)
+    rows = [("p", monday, D(2023, 4, 25), "c", 2.0, 20.0, 4.0), ("p", monday, D(2023, 5, 5), "c", 3.0, 30.0, 5.0),
+            ("q", monday, D(2023, 5, 5), "c", 1.0, 10.0, 1.0), ("p", D(2023, 5, 2), D(2023, 5, 5), "c", 4.0, 40.0, 8.0),
+            ("p", D(2024, 1, 2), D(2024, 1, 1), "c", 9.0, 9.0, 9.0)]
+    fact = spark.createDataFrame([(p, d, r, p, c, *m) for p, d, r, c, *m in rows],
+                                 "product_id string, date date, current_price_date date, product_code string, category_id string, "
+                                 "clean_count_sale double, fact_revenue_clean double, fact_profit_clean double")
+    tree = spark.createDataFrame([("c", "01 A", None, None, None, "01 A")],
+                                 "category_id string, department_name string, name_2 string, name_3 string, name_4 string, category_name string")
+    found = dims.weekday_sales_profile(dims.sales_with_calendar(fact, tree))
+    assert_same_rows(spark_result(found), (found.columns, [("01 A", 0, 2, 4.0, 40.0, 6.0, 2.0, 0.5), ("01 A", 1, 1, 4.0, 40.0, 8.0, 4.0, 0.5)]))

@@ -97,3 +97,31 @@ def test_compaction_keeps_current_versions_only(spark, odd_dir, streamed):
     streamed.compact_register()
     assert_same_rows(spark_result(streamed.current_register()), before)
     assert streamed.register.rows().count() == len(before[1])
+
+
+@pytest.mark.parametrize("job", ["register_current_version", "daily_sales_stream", "fact_incremental_upsert"])
+def test_register_in_one_file_or_in_a_folder(spark, odd_dir, job):
+    folder = tempfile.mkdtemp(prefix="pricelens-parts-")
+    for name in os.listdir(odd_dir):
+        if name != "sales_register.parquet":
+            os.symlink(os.path.join(odd_dir, name), os.path.join(folder, name))
+    os.makedirs(os.path.join(folder, "sales_register.parquet"))
+    _split_register(odd_dir, os.path.join(folder, "sales_register.parquet"))
+    assert_same_rows(spark_result(getattr(jobs, job)(spark, folder)), spark_result(getattr(jobs, job)(spark, odd_dir)))
+
+
+def test_files_of_a_failed_run_may_be_replaced(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="pricelens-replaced-")
+    path = os.path.join(folder, "sales_register.parquet")
+    table = pq.read_table(os.path.join(odd_dir, "sales_register.parquet"))
+    pq.write_table(table.slice(0, 10), path)
+    pipe = RegisterPipeline(spark, os.path.join(folder, "tables"), load_sources(spark, odd_dir), "register", **GRAIN)
+    process, pipe.process_batch = pipe.process_batch, lambda batch, number: 1 / 0
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        pipe.run(path)
+    pq.write_table(table.slice(0, 20), path)
+    pipe.process_batch = process
+    pipe.run(path)
+    pq.write_table(table, path)
+    with pytest.raises(ValueError, match="changed after it was processed"):
+        pipe.run(path)
