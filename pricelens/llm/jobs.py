@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, co_training, embedding_dedup, fertility, packing, personal_data, repeated_text, shingle_join, token_files, warc
+from . import (byte_bpe, co_training, embedding_dedup, fertility, packing, personal_data, repeated_text, shingle_join, source_divergence,
+               token_alignment, token_files, top_products, warc)
+from .storage import materialise
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -86,3 +88,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of good quality and whether it is kept."""
     scored = co_training.classify_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scored.select("doc_id", "quality", "kept")
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    aligned = token_alignment.align_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    described = materialise(token_alignment.describe_groups(aligned), "aligned")
+    return token_alignment.score_links(described, token_alignment.link_counts(described)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart and which terms each overuses."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"), min_docs=30, top_terms=50)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    return top_products.highest_inner_products(_table(spark, folder, "embeddings"), every=20, k=20)
