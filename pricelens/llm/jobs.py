@@ -92,8 +92,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document."""
-    aligned = token_alignment.align_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
-    described = materialise(token_alignment.describe_groups(aligned), "aligned")
+    described = materialise(token_alignment.align_documents(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), described=True), "aligned")
     return token_alignment.score_links(described, token_alignment.link_counts(described)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

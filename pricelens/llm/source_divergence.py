@@ -21,8 +21,8 @@ from .storage import materialise, shared_folder
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Added to every count, and the whole that shares are parts of.
 SMOOTHING, WHOLE = 5, 1_000_000_000
-#: Shares that a task compares in one go.
-CELLS = 1 << 22
+#: Shares, of all sources for some terms, that a task compares in one go.
+CELLS = 1 << 18
 
 
 def _terms(docs: DataFrame) -> DataFrame:
@@ -70,10 +70,12 @@ def share(count: Column, total: Column, kept: Column) -> Column:
 
 def _pair_sums(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """Total difference ``value`` of each two sources ``a`` < ``b`` of a language, over all its kept terms."""
-    parts = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64("term"), F.lit(parts)).cast("int")
-    blocks = shares.select("lang", block.alias("block"), "source", "term", "share").union(
-        groups.select("lang", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))), "source", F.lit(None).cast("string"), "absent"))
+    cells = F.count("*").over(Window.partitionBy("lang")) * F.col("kept")
+    groups = materialise(groups.withColumn("blocks", F.greatest(F.ceil(cells / CELLS), F.lit(1))), "blocks")
+    block = F.pmod(F.xxhash64("term"), F.col("blocks"))
+    blocks = shares.join(groups.select("lang", "source", "blocks"), ["lang", "source"]).select(
+        "lang", block.alias("block"), "source", "term", "share").union(
+        groups.select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)), "source", F.lit(None).cast("string"), "absent"))
 
     def compare(table: pa.Table) -> pa.Table:
         """A row without a term holds a source's share of terms that it lacks."""
@@ -84,13 +86,10 @@ def _pair_sums(shares: DataFrame, groups: DataFrame) -> DataFrame:
         base[owner[absent]] = share[absent]
         term = names.indices.fill_null(-1).to_numpy()
         sums = np.zeros((len(sources), len(sources)), np.int64)
-        width = max(1, CELLS // len(sources))
-        for at in range(0, len(names.dictionary), width):
-            own = (term >= at) & (term < at + width)
-            cells = np.repeat(base[:, None], min(width, len(names.dictionary) - at), axis=1)
-            cells[owner[own], term[own] - at] = share[own]
-            for i in range(len(sources)):
-                sums[i] += np.abs(cells - cells[i]).sum(axis=1)
+        cells = np.repeat(base[:, None], len(names.dictionary), axis=1)
+        cells[owner[~absent], term[~absent]] = share[~absent]
+        for i in range(len(sources)):
+            sums[i] = np.abs(cells - cells[i]).sum(axis=1)
         a, b = np.nonzero(~np.eye(len(sources), dtype=bool))
         return pa.table([pa.array([table["lang"][0].as_py()] * len(a), pa.string()), sources.take(pa.array(a)), sources.take(pa.array(b)),
                          pa.array(sums[a, b])], ["lang", "source", "item", "value"])

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,13 @@ RANGE_BYTES = 1 << 16
 SHARED_BYTES = 1 << 12
 #: Fragments composed at once.
 BRANCHES = 8
+#: Distinct words whose tokens a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 500_000
+#: The space between two words; one at a text's end is no gap, since vocabulary B adds none to an empty text.
+WORD_GAP = re.compile(r"(?<=\S) (?!\Z)")
 
 ALIGNED = "doc_id long, a binary, b binary"
+DESCRIBED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
 FRAGMENTS = "row long, doc_id long, at int, sound boolean, a binary, b binary"
 
 
@@ -93,7 +100,7 @@ def tokenizer_pair(a_path: str, b_path: str) -> TokenizerPair:
 
 def _covers(vocabulary: Vocabulary, ids: list[list[int]], texts: list[bytes]) -> np.ndarray:
     """Which texts their tokens' bytes spell exactly."""
-    flat = np.fromiter((i for own in ids for i in own), np.int64, sum(map(len, ids)))
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
     owner = np.repeat(np.arange(len(texts)), [len(own) for own in ids])
     sizes = np.array([len(t) for t in texts])
     sound = np.bincount(owner, vocabulary.lengths[flat], len(texts)).astype(np.int64) == sizes
@@ -108,17 +115,70 @@ def aligned_tokens(pair: TokenizerPair, texts: list[bytes]) -> Iterator[tuple[np
 
     A token is its id times two, plus one if it closes a group.
     """
-    a_ids, b_ids = pair.encode(texts)
-    sound = _covers(pair.a, a_ids, texts) & _covers(pair.b, b_ids, texts)
-    for own_a, own_b, text, whole in zip(a_ids, b_ids, texts, sound):
-        if not whole:
-            yield None
-            continue
-        own_a, own_b = np.array(own_a, np.uint32), np.array(own_b, np.uint32)
-        a_ends, b_ends = np.cumsum(pair.a.lengths[own_a]), np.cumsum(pair.b.lengths[own_b])
-        reached = np.zeros((2, len(text) + 1), bool)
-        reached[0, a_ends] = reached[1, b_ends] = True
-        yield own_a * 2 + reached[1, a_ends], own_b * 2 + reached[0, b_ends], a_ends, b_ends
+    both = pair.encode(texts)
+    sound = _covers(pair.a, both[0], texts) & _covers(pair.b, both[1], texts)
+    begins = np.cumsum([0] + [len(t) if s else 0 for t, s in zip(texts, sound)])
+    reached = np.zeros((2, begins[-1] + 1), bool)
+    ids, ends, cuts = [], [], []
+    for side, vocabulary, own in zip(reached, (pair.a, pair.b), both):
+        own = [i if s else [] for i, s in zip(own, sound)]
+        cuts.append(np.cumsum([0] + list(map(len, own))).tolist())
+        ids.append(np.fromiter(chain.from_iterable(own), np.uint32, cuts[-1][-1]))
+        ends.append(np.cumsum(vocabulary.lengths[ids[-1]]))
+        side[ends[-1]] = True
+    tokens = [i * 2 + reached[1 - side, e] for side, (i, e) in enumerate(zip(ids, ends))]
+    for whole, begin, a, a_end, b, b_end in zip(sound.tolist(), begins.tolist(), cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
+        yield (tokens[0][a:a_end], tokens[1][b:b_end], ends[0][a:a_end] - begin, ends[1][b:b_end] - begin) if whole else None
+
+
+class WordFragments:
+    """Whole texts composed of their words' fragments, each distinct word aligned once.
+
+    Words are what single spaces after other characters part. Both vocabularies
+    have a token end at each such place.
+    """
+
+    def __init__(self, pair: TokenizerPair):
+        self._pair, self._a, self._b, self._unsound = pair, {}, {}, set()
+
+    def align(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """Tokens of A and B of each text, none if its words aren't spelt exactly."""
+        words = [WORD_GAP.split(t) for t in texts]
+        if len(self._a) > REMEMBERED_WORDS:
+            self._a.clear()
+            self._b.clear()
+            self._unsound.clear()
+        self._learn(set().union(*words).difference(self._a))
+        for text, own in zip(texts, words):
+            if text and self._unsound.isdisjoint(own):
+                yield b"".join(map(self._a.__getitem__, own)), b"".join(map(self._b.__getitem__, own))
+            else:
+                yield b"", b""
+
+    def _learn(self, words: set[str]) -> None:
+        """Align words, most of them as one text, which is faster; white space ends only a text's last word."""
+        alone = [w for w in words if not w or w[-1].isspace()]
+        joined = list(words.difference(alone))
+        found = None
+        if joined:
+            spelt = [b" " + w.encode("utf-8") for w in joined]
+            [found] = aligned_tokens(self._pair, [b"".join(spelt)])
+        if found:
+            ends = np.cumsum([len(w) for w in spelt])
+            for known, tokens, token_ends in zip((self._a, self._b), found[:2], found[2:]):
+                data, cuts = tokens.tobytes(), (4 * np.searchsorted(token_ends, ends, "right")).tolist()
+                known.update(zip(joined, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
+        else:
+            alone += joined
+        for word, own in zip(alone, aligned_tokens(self._pair, [b" " + w.encode("utf-8") for w in alone]) if alone else ()):
+            self._a[word], self._b[word] = (own[0].tobytes(), own[1].tobytes()) if own else (b"", b"")
+            if not own:
+                self._unsound.add(word)
+
+
+@lru_cache(maxsize=1)
+def word_fragments(a_path: str, b_path: str) -> WordFragments:
+    return WordFragments(tokenizer_pair(a_path, b_path))
 
 
 def _gap(text: bytes, at: int, step: int) -> int:
@@ -154,16 +214,12 @@ def byte_ranges(text: bytes, size: int = RANGE_BYTES, shared: int = SHARED_BYTES
         start = end
 
 
-def _short(texts: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    def align(batches):
-        pair = tokenizer_pair(a_path, b_path)
-        for group in text_groups(batch_rows(batches, "doc_id", "text")):
-            found = aligned_tokens(pair, [b" " + t.encode("utf-8") for _, t in group])
-            a, b = zip(*((f[0].tobytes(), f[1].tobytes()) if f else (b"", b"") for f in found))
-            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in group], pa.int64()), pa.array(a, pa.binary()),
-                                              pa.array(b, pa.binary())], ["doc_id", "a", "b"])
-
-    return texts.mapInArrow(align, ALIGNED)
+def _align_short(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str) -> Iterator[pa.RecordBatch]:
+    fragments = word_fragments(a_path, b_path)
+    for group in text_groups(batch_rows(batches, "doc_id", "text")):
+        a, b = zip(*fragments.align([t for _, t in group]))
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in group], pa.int64()), pa.array(a, pa.binary()),
+                                          pa.array(b, pa.binary())], ["doc_id", "a", "b"])
 
 
 def _fragments(texts: DataFrame, a_path: str, b_path: str, size: int) -> DataFrame:
@@ -211,7 +267,7 @@ def compose(fragments: DataFrame) -> DataFrame:
     return fragments
 
 
-def align_documents(docs: DataFrame, a_path: str, b_path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def align_documents(docs: DataFrame, a_path: str, b_path: str, range_bytes: int = RANGE_BYTES, described: bool = False) -> DataFrame:
     """Each document's tokens of vocabularies A and B with the places where both end.
 
     ``a`` and ``b`` hold little-endian unsigned 32-bit integers: a token's id times
@@ -220,14 +276,20 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str, range_bytes: int
     and empty texts have no tokens, nor do texts that a vocabulary doesn't spell byte
     by byte after the added space. Repeated and null ids keep their rows; an empty
     table gives an empty result.
+
+    ``described`` gives the same as :func:`describe_groups` of the result, in one pass.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.octet_length("text")
-    empty = texts.where("text = ''").select("doc_id", F.lit(b"").alias("a"), F.lit(b"").alias("b"))
-    short = _short(texts.where((size > 0) & (size < range_bytes)), a_path, b_path)
+
+    def align(batches):
+        aligned = _align_short(batches, a_path, b_path)
+        return _describe(aligned) if described else aligned
+
+    short = texts.where(size < range_bytes).mapInArrow(align, DESCRIBED if described else ALIGNED)
     whole = compose(_fragments(texts.where(size >= range_bytes), a_path, b_path, range_bytes))
-    joined = [F.when(F.col("sound"), F.col(c)).otherwise(F.lit(b"")).alias(c) for c in "ab"]
-    return short.union(empty).union(whole.select("doc_id", *joined))
+    whole = whole.select("doc_id", *(F.when(F.col("sound"), F.col(c)).otherwise(F.lit(b"")).alias(c) for c in "ab"))
+    return short.union(describe_groups(whole) if described else whole)
 
 
 def token_groups(a: bytes, b: bytes) -> list[tuple[list[int], list[int]]]:
@@ -238,7 +300,7 @@ def token_groups(a: bytes, b: bytes) -> list[tuple[list[int], list[int]]]:
     return list(zip(*sides, strict=True))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=32)
 def _numerals(n: int) -> list[bytes]:
     """Each id followed by each separator: within a side, after side A, after a group."""
     return [b"%d%c" % (i, separator) for i in range(n) for separator in b",|;"]
@@ -258,7 +320,18 @@ def groups_text(a: np.ndarray, b: np.ndarray) -> bytes:
     return b"".join(map(names.__getitem__, written.tolist()))[:-1]
 
 
-DESCRIBED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            rows = []
+            for doc_id, a, b in zip(*(batch.column(c).slice(at, 256).to_pylist() for c in ("doc_id", "a", "b"))):
+                a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+                links = (a[a & 1 == 1] >> 1).astype("<u8") << np.uint64(32) | (b[b & 1 == 1] >> 1)
+                checksum = hashlib.sha256(groups_text(a, b)).hexdigest() if len(a) else ""
+                rows.append((doc_id, len(a), len(b), len(links), checksum, links.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                             [c.split()[0] for c in DESCRIBED.split(", ")])
 
 
 def describe_groups(aligned: DataFrame) -> DataFrame:
@@ -267,21 +340,7 @@ def describe_groups(aligned: DataFrame) -> DataFrame:
     A link is a pair of tokens that end together; ``links`` holds them as unsigned
     64-bit integers, the id of A in the upper half. ``groups_sha256`` is empty for documents without tokens.
     """
-
-    def describe(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = []
-                for doc_id, a, b in zip(*(batch.column(c).slice(at, 256).to_pylist() for c in ("doc_id", "a", "b"))):
-                    a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
-                    links = (a[a & 1 == 1] >> 1).astype("<u8") << np.uint64(32) | (b[b & 1 == 1] >> 1)
-                    checksum = hashlib.sha256(groups_text(a, b)).hexdigest() if len(a) else ""
-                    rows.append((doc_id, len(a), len(b), len(links), checksum, links.tobytes()))
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                 [c.split()[0] for c in DESCRIBED.split(", ")])
-
-    return aligned.mapInArrow(describe, DESCRIBED)
+    return aligned.mapInArrow(_describe, DESCRIBED)
 
 
 def link_counts(described: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def test_groups_and_corpus_counts(docs, range_bytes):
     assert {k: sorted(v) for k, v in found.items()} == {
         k: sorted(g for (i, _), g in groups.items() if i == k) for k in {i for i, _ in groups}}
 
-    described = describe_groups(aligned)
+    described = align_documents(docs, *PATHS, range_bytes=range_bytes, described=True)
+    assert sorted(map(str, described.collect())) == sorted(map(str, describe_groups(aligned).collect()))
     scored = {(r["doc_id"], r["n_a"]): r for r in score_links(described, link_counts(described)).collect()}
     pairs = Counter((a[-1], b[-1]) for own in groups.values() for a, b in own)
     best = defaultdict(int)
