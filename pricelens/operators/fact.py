@@ -72,3 +72,10 @@ def seasonality_gaps(fact: DataFrame, seasonality: DataFrame) -> DataFrame:
             .select("reason", F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
                     F.coalesce("categories", F.lit(0)).cast("bigint").alias("categories"), "o")
             .orderBy("o").drop("o"))
+
+
+def rows_and_files(fact: DataFrame) -> DataFrame:
+    """Per product its rows and the data files that hold them, beside the number of all files."""
+    parts = fact.groupBy("product_id", F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    total = parts.agg(F.count_distinct("file").alias("total_files"))
+    return parts.groupBy("product_id").agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("file_count")).crossJoin(F.broadcast(total))

@@ -63,8 +63,9 @@ class FilterSpec:
         return FilterSpec(th, lv, tuple(classes or ()), price_lo, price_hi)
 
 
-# The threshold selection used by default in the distribution of matching
-# repricings: sales coefficient at least 10 after a price cut.
+# Selections used by default: for option counts, strongly risen sales of two classes;
+# for the distribution of matching repricings, strongly risen sales after a price cut.
+EXAMPLE_OPTIONS = FilterSpec.of(thresholds={"koef_change_sale": (10, AT_LEAST)}, classes=["A", "C"])
 EXAMPLE_THRESHOLDS = FilterSpec.of(thresholds={"koef_change_sale": (10, AT_LEAST),
                                                "delta_price": (0, AT_MOST)})
 
@@ -143,6 +144,45 @@ def hierarchy_facets(hierarchy: DataFrame, chosen: DataFrame) -> DataFrame:
     return opts.select("level", "value", F.row_number().over(w).cast("int").alias("sort_rank"))
 
 
+def reprice_index(fact: DataFrame) -> DataFrame:
+    """The fact's repricings with every column that filters use, without its days.
+
+    The filters of this module give the same on it as on the fact.
+    """
+    return fact.where(F.col("product_code").isNotNull()).select(
+        "product_code", "current_price_date", "product_id", "category_id", "current_price", *THRESHOLD_COLUMNS).distinct()
+
+
+def selection_option_counts(index: DataFrame, hierarchy: DataFrame, status: DataFrame, spec: FilterSpec = FilterSpec()) -> DataFrame:
+    """Repricings that each option of the category and class filters would leave, the other choices kept.
+
+    Category options are looked up once for all four levels: a category counts for its
+    name at one level if the choices at the other three admit it.
+    """
+    chosen = dict(spec.levels)
+
+    def admitted(*but: str) -> DataFrame:
+        return hierarchy_filter(hierarchy, {k: v for k, v in chosen.items() if k not in but})
+
+    names = reduce(DataFrame.union, [admitted(level).where(F.col(level).isNotNull()).select(
+        "category_id", F.lit(level).alias("filter_name"), F.col(level).alias("value")) for level in LEVELS])
+    priced = price_range_filter(index, spec.price_lo, spec.price_hi).select("product_code").distinct()
+    base = reprice_threshold_filter(index, spec).join(priced, "product_code", "left_semi").select(
+        "product_code", "current_price_date", "category_id")
+    by_name = (base.join(status_filter(status, spec.classes), "product_code", "left_semi").join(F.broadcast(names), "category_id")
+               .select("filter_name", "value", "product_code", "current_price_date"))
+    by_class = (base.join(F.broadcast(admitted().select("category_id")), "category_id", "left_semi")
+                .join(status.select("product_code", F.col("class_product").alias("value")).distinct(), "product_code")
+                .select(F.lit("class_product").alias("filter_name"), "value", "product_code", "current_price_date"))
+    counts = by_name.union(by_class).distinct().groupBy("filter_name", "value").agg(F.count(F.lit(1)).alias("repricings"))
+    names_offered = [(level, F.col(level)) for level in LEVELS]
+    options = hierarchy.select(F.explode(F.array(*(F.struct(F.lit(f).alias("filter_name"), v.alias("value")) for f, v in names_offered))).alias("o"))
+    classes = hierarchy.sparkSession.createDataFrame([("class_product", c) for c in "ABCD"], "filter_name string, value string")
+    offered = options.select("o.*").where(F.col("value").isNotNull()).distinct().union(classes)
+    return offered.join(counts, ["filter_name", "value"], "left").select(
+        "filter_name", "value", F.coalesce("repricings", F.lit(0)).cast("bigint").alias("repricings"))
+
+
 def reprice_list(fact: DataFrame, hierarchy: DataFrame, status: DataFrame,
                  spec: FilterSpec = FilterSpec()) -> DataFrame:
     """Repricings matching every active filter at once.

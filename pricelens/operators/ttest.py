@@ -139,6 +139,19 @@ def ttest_sunburst(results: DataFrame, selected: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("repricings")))
 
 
+def verdict_rings(tests: DataFrame, selected: DataFrame) -> DataFrame:
+    """Selected repricings per metric, price direction and effect, for nested rings.
+
+    ``ring`` 1 counts per metric, 2 also per direction, 3 also per effect. Columns
+    that a ring doesn't use are null, and so is the direction of an unchanged or unknown price.
+    """
+    chosen = tests.join(selected.select("product_code", "current_price_date"), ["product_code", "current_price_date"], "left_semi")
+    metric, direction, effect = (F.col(c) for c in ("metric", "direction", "effect"))
+    ring = F.lit(3) - F.grouping("direction") - F.grouping("effect")
+    return chosen.groupingSets([[metric], [metric, direction], [metric, direction, effect]], metric, direction, effect).agg(
+        ring.cast("int").alias("ring"), F.count(F.lit(1)).alias("repricings")).select("ring", "metric", "direction", "effect", "repricings")
+
+
 def algorithm_effect_summary(results: DataFrame, fact: DataFrame, algorithms: DataFrame) -> DataFrame:
     """Verdict counts per pricing algorithm, metric and conclusion.
 

@@ -7,6 +7,8 @@ ends the analysed period, and each job documents its other parameters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ..operators import fact as fact_ops
 from ..operators.selection import FilterSpec
 from ..streaming import register_stream
 from . import refresh
-from .workspace import Workspace
+from .workspace import FILE_ROWS, Workspace
 
 
 def _ws(spark: SparkSession, data_dir: str, as_of: str) -> Workspace:
@@ -49,6 +51,12 @@ def sales_and_coeffs(spark: SparkSession, data_dir: str,
     return _ws(spark, data_dir, as_of).fact
 
 
+def fact_by_product(spark: SparkSession, data_dir: str, max_rows: int = FILE_ROWS,
+                    as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """The fact written in buckets by product; rows and data files per product."""
+    return fact_ops.rows_and_files(_ws(spark, data_dir, as_of).fact_by_product(max_rows))
+
+
 def register_exclusions(spark: SparkSession, data_dir: str,
                         as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Current register lines left out of the fact, with the first failing rule."""
@@ -273,7 +281,14 @@ def reprice_list(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSp
                  as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Repricings matching every active filter."""
     ws = _ws(spark, data_dir, as_of)
-    return selection.reprice_list(ws.fact, ws.hierarchy, ws.status, spec)
+    return selection.reprice_list(ws.reprice_index, ws.hierarchy, ws.status, spec)
+
+
+def selection_option_counts(spark: SparkSession, data_dir: str, spec: FilterSpec = selection.EXAMPLE_OPTIONS,
+                            as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Repricings that each category and class option would leave, given the other choices."""
+    ws = _ws(spark, data_dir, as_of)
+    return selection.selection_option_counts(ws.reprice_index, ws.hierarchy, ws.status, spec)
 
 
 def matching_product_codes(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec(),
@@ -423,7 +438,7 @@ def reprices_per_product(spark: SparkSession, data_dir: str,
 def rolling_means(spark: SparkSession, data_dir: str,
                   as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Three-row trailing moving means per product-repricing series."""
-    return smoothing.rolling_means(_ws(spark, data_dir, as_of).fact)
+    return smoothing.rolling_means(_ws(spark, data_dir, as_of).fact_by_product())
 
 
 def k_metrics_new(spark: SparkSession, data_dir: str,
@@ -462,6 +477,12 @@ def ttest_sunburst(spark: SparkSession, data_dir: str, spec: FilterSpec = Filter
     return ttest.ttest_sunburst(_ws(spark, data_dir, as_of).ttest, reprice_list(spark, data_dir, spec, as_of=as_of))
 
 
+def verdict_rings(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterSpec(),
+                  as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Selected repricings per metric, price direction and effect, as nested rings."""
+    return ttest.verdict_rings(ttest.reprice_ttest(_ws(spark, data_dir, as_of).fact), reprice_list(spark, data_dir, spec, as_of=as_of))
+
+
 def algorithm_effect_summary(spark: SparkSession, data_dir: str,
                              as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Verdict counts per pricing algorithm."""
@@ -538,6 +559,12 @@ def snapshot_load(spark: SparkSession, data_dir: str, root: str | None = None) -
     return refresh.snapshot_load(spark, data_dir, root)
 
 
+def snapshot_rollback(spark: SparkSession, data_dir: str, as_of_before: str = "2023-10-01", as_of: str = register.DEFAULT_AS_OF,
+                      run_time: dt.datetime | None = None) -> DataFrame:
+    """Refresh a snapshot of its own for two dates and take it back to the first; its tables as found then."""
+    return refresh.snapshot_rollback(spark, data_dir, refresh.default_root(spark, data_dir) + "-rollback", as_of_before, as_of, run_time)
+
+
 def register_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current register kept from the register read as a stream."""
     return register_stream.register_current_version(spark, data_dir)

@@ -31,7 +31,8 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str,
     ``run_time`` is the stamp written to ``write_date``; it defaults to the
     start of the as-of day. A rerun with the same parameters over unchanged
     source files completes or reuses what is written; changed files make a new
-    version. Either way the result becomes the current snapshot.
+    version. Either way readers find the result once all seven tables are written,
+    and the previous refresh until then.
     """
     if run_time is None:
         run_time = dt.datetime.fromisoformat(str(as_of)[:10])
@@ -39,6 +40,11 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str,
         as_of, run_time, input_fingerprint(spark, *(f"{data_dir}/{name}.parquet" for name in SOURCES)))
     ws = Workspace(spark, data_dir, SaleRules(as_of=str(as_of)[:10]))
     done = snapshot.committed_in_version(spark, root, version)
+    if not snapshot.refreshes(spark, root):
+        # From now on readers don't take single tables, only what makes up a whole refresh.
+        written = snapshot.latest_versions(spark, root)
+        whole = set(written) == set(SNAPSHOT_TABLES) and len({v for v, _ in written.values()}) == 1
+        snapshot.show(spark, root, written if whole else {}, None)
     counts: dict[str, int] = {}
 
     counts["sales_and_coeffs"] = snapshot.write_table(spark, root, "sales_and_coeffs",
@@ -55,9 +61,7 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, root: str,
                                                     ttest.ttest_results(fact), version, done)
     counts["k_metrics_new"] = snapshot.write_table(spark, root, "k_metrics_new",
                                                    smoothing.k_metrics_new(fact), version, done)
-    current = snapshot.latest_versions(spark, root)
-    if behind := {t: n for t, n in counts.items() if current[t][0] != version}:
-        snapshot.commit(spark, root, version, behind)
+    snapshot.show(spark, root, {t: (version, n) for t, n in counts.items()}, dt.date.fromisoformat(str(as_of)[:10]))
     return spark.createDataFrame([(t, counts[t]) for t in SNAPSHOT_TABLES],
                                  "table_name string, row_count long")
 
@@ -68,3 +72,14 @@ def snapshot_load(spark: SparkSession, data_dir: str, root: str | None = None) -
         root = default_root(spark, data_dir)
         refresh_snapshot(spark, data_dir, root)
     return snapshot.snapshot_report(spark, root)
+
+
+def snapshot_rollback(spark: SparkSession, data_dir: str, root: str, as_of_before: str | dt.date,
+                      as_of: str | dt.date = DEFAULT_AS_OF, run_time: dt.datetime | None = None) -> DataFrame:
+    """Refresh for two dates, go back to the first, and list the tables that a reader finds then."""
+    for day in (as_of_before, as_of):
+        refresh_snapshot(spark, data_dir, root, day, run_time)
+    snapshot.roll_back(spark, root, dt.date.fromisoformat(str(as_of_before)[:10]))
+    shown = snapshot.refreshes(spark, root)[-1]["as_of"]
+    rows = [(t, shown, df.count()) for t, df in snapshot.load_snapshot(spark, root).items()]
+    return spark.createDataFrame(rows, "table_name string, as_of date, row_count long")

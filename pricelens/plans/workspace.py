@@ -14,13 +14,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dims, fact as fact_ops, register, smoothing, ttest, windows
+from ..operators import dims, fact as fact_ops, register, selection, smoothing, ttest, windows
 from ..operators.register import SaleRules
 from ..session import STATE_VERSION, has_shared_dir, input_fingerprint, path_key, shared_dir
 from ..sources import snapshot
 from ..sources.schemas import SOURCES
 from ..sources.tables import Sources, load_sources
 
+#: Rows of a data file of the fact by product, and its most buckets.
+FILE_ROWS, MOST_BUCKETS = 50_000, 4096
+
 _CACHE: dict[tuple, "Workspace"] = {}
 _LOCK = threading.Lock()
 
@@ -112,6 +115,23 @@ class Workspace:
         return self.once("fact", lambda: self.publish(
             "sales_and_coeffs", self.fact_plan().sortWithinPartitions("product_code", "current_price_date", "date")))
 
+    def fact_by_product(self, max_rows: int = FILE_ROWS) -> DataFrame:
+        """The fact in buckets by product: one product is in few files, and its series need no shuffle."""
+        if not has_shared_dir(self.spark):
+            return self.fact
+
+        def build() -> DataFrame:
+            buckets = min(MOST_BUCKETS, max(1, -(-self.fact.count() // max_rows)))
+            return snapshot.publish_buckets(self.spark, self.tables_root, "fact_by_product", self.fact, path_key(self.inputs, STATE_VERSION),
+                                            "product_id", ["product_id", "current_price_date", "date"], buckets, max_rows)
+
+        return self.once(f"fact by product {max_rows}", build)
+
+    @property
+    def reprice_index(self) -> DataFrame:
+        """Everything that selections ask of a repricing, once per product and repricing instead of per day."""
+        return self.once("reprice_index", lambda: self.publish("reprice_index", selection.reprice_index(self.fact)))
+
     # ---- dimensions -------------------------------------------------------
 
     @property

@@ -3,11 +3,14 @@
 Each table lives in ``<root>/<table>/`` partitioned by ``snapshot_version``.
 Writing a version overwrites only that version's partition; once the write
 has finished, a row (table, version, rows, time) is appended to
-``<root>/_commits``. Readers take each table's most recently committed
-version, so a table is always read whole in its previous or its new
-version, never half-written. The version name is derived from the refresh
+``<root>/_commits``. The version name is derived from the refresh
 parameters, so a refresh restarted after a failure skips the tables it had
 already committed and completes the rest.
+
+Readers see a refresh only when all its tables are written: one file added to
+``<root>/_current`` then names the versions of all seven. Going back to an earlier
+refresh adds its versions again. A folder without that list, whose tables were
+written one by one, is read by each table's last committed version.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +29,7 @@ from .tables import MissingTableError
 
 VERSION_COL = "snapshot_version"
 COMMITS_SCHEMA = "table_name string, snapshot_version string, row_count long, committed_at timestamp"
+CURRENT_SCHEMA = "turn long, as_of date, table_name string, snapshot_version string, row_count long"
 
 
 def snapshot_version(as_of: str | dt.date, run_time: dt.datetime, inputs: str) -> str:
@@ -104,9 +108,54 @@ def latest_versions(spark: SparkSession, root: str) -> dict[str, tuple[str, int]
     return {r["table_name"]: (r["v"][VERSION_COL], r["v"]["row_count"]) for r in latest}
 
 
+def refreshes(spark: SparkSession, root: str) -> list[Row]:
+    """What readers have been shown so far, oldest first: ``turn``, ``as_of`` and ``tables`` with version and rows."""
+    try:
+        shown = spark.read.schema(CURRENT_SCHEMA).parquet(f"{root}/_current")
+    except AnalysisException:
+        return []
+    tables = F.collect_list(F.when(F.col("table_name").isNotNull(), F.struct("table_name", VERSION_COL, "row_count")))
+    return shown.groupBy("turn").agg(F.max("as_of").alias("as_of"), tables.alias("tables")).orderBy("turn").collect()
+
+
+def show(spark: SparkSession, root: str, tables: dict[str, tuple[str, int]], as_of: dt.date | None) -> None:
+    """Make these versions of all tables the ones that readers find, in one step.
+
+    Showing again what readers find already changes nothing.
+    """
+    turns = refreshes(spark, root)
+    if turns and (_tables(turns[-1]), turns[-1]["as_of"]) == (tables, as_of):
+        return
+    turn = turns[-1]["turn"] + 1 if turns else 1
+    rows = [(turn, as_of, t, v, n) for t, (v, n) in tables.items()] or [(turn, as_of, None, None, None)]
+    spark.createDataFrame(rows, CURRENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_current")
+
+
+def _tables(shown: Row) -> dict[str, tuple[str, int]]:
+    return {r["table_name"]: (r[VERSION_COL], r["row_count"]) for r in shown["tables"]}
+
+
+def current_versions(spark: SparkSession, root: str) -> dict[str, tuple[str, int]]:
+    """Table → (version, row count) as readers find them, all of one refresh."""
+    turns = refreshes(spark, root)
+    return _tables(turns[-1]) if turns else latest_versions(spark, root)
+
+
+def roll_back(spark: SparkSession, root: str, as_of: dt.date | None = None) -> None:
+    """Take all tables back to the refresh before the current one, or to the last one for ``as_of``.
+
+    Nothing is rewritten. Going back to the refresh that is current changes nothing.
+    """
+    turns = [t for t in refreshes(spark, root) if t["tables"]]
+    chosen = [t for t in turns if (t["as_of"] == as_of if as_of else _tables(t) != _tables(turns[-1]))]
+    if not chosen:
+        raise ValueError(f"no earlier refresh{f' for {as_of}' if as_of else ''} at {root}")
+    show(spark, root, _tables(chosen[-1]), chosen[-1]["as_of"])
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """The latest committed version of one table, typed; None when never written."""
-    versions = latest_versions(spark, root)
+    """The current version of one table, typed; None when never written."""
+    versions = current_versions(spark, root)
     if table not in versions:
         return None
     return read_version(spark, root, table, versions[table][0])
@@ -128,6 +177,31 @@ def publish(spark: SparkSession, root: str, table: str, frame: DataFrame, inputs
     return spark.read.schema(frame.schema).parquet(f"{root}/{table}/{VERSION_COL}={version}")
 
 
+def publish_buckets(spark: SparkSession, root: str, table: str, frame: DataFrame, inputs: str, key: str, order: list[str],
+                    buckets: int, max_rows: int) -> DataFrame:
+    """Like :func:`publish`, with the rows of each ``key`` together in one of ``buckets`` and in ``order`` there.
+
+    Reading one key opens its bucket's files only, and grouping or windows by ``key`` need
+    no shuffle. Files hold at most ``max_rows`` rows. The session's catalog gets an
+    external table of the written files, since only tables carry their buckets.
+    """
+    inputs = f"{inputs}-{buckets}x{max_rows}"
+    version, _ = latest_versions(spark, root).get(table, ("", 0))
+    new = version.rpartition("-")[0] != inputs
+    if new:
+        version = f"{inputs}-{uuid.uuid4().hex[:8]}"
+    name, path = f"{table}_{version.replace('-', '_')}", f"{root}/{table}/{VERSION_COL}={version}"
+    if new:
+        (frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*order).option("maxRecordsPerFile", max_rows)
+         .option("path", path).saveAsTable(name))
+        commit(spark, root, version, {table: spark.table(name).count()})
+    elif not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({', '.join(order)}) "
+                  f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
 def published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The current version of a table written by :func:`publish`."""
     versions = latest_versions(spark, root)
@@ -138,7 +212,7 @@ def published(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def load_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All present tables of the snapshot; raises when a required one is missing."""
-    versions = latest_versions(spark, root)
+    versions = current_versions(spark, root)
     for table in REQUIRED_SNAPSHOT_TABLES:
         if table not in versions:
             raise MissingTableError(table, root)

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.plans import jobs
 from pricelens.plans.refresh import refresh_snapshot
 from pricelens.plans.workspace import Workspace
 from pricelens.session import input_fingerprint
@@ -79,3 +80,54 @@ def test_readers_take_the_latest_committed_version(spark, sf_tiny, refreshed):
     snapshot.write_table(spark, root, "hierarchy", h, "v1")
     snapshot.write_table(spark, root, "hierarchy", h.where(F.col("name_2").isNull()), "v2")
     assert snapshot.read_table(spark, root, "hierarchy").count() == h.where(F.col("name_2").isNull()).count()
+
+
+def _shown(spark, root):
+    return {t: r["write_date"] if t == "write_date" else None for t, df in snapshot.load_snapshot(spark, root).items()
+            for r in [df.first() if t == "write_date" else {}]}, set(
+                v for v, _ in snapshot.current_versions(spark, root).values())
+
+
+def test_readers_keep_the_previous_refresh_until_all_tables_are_written(spark, sf_tiny, monkeypatch):
+    root = tempfile.mkdtemp(prefix="pricelens-snap-")
+    write = snapshot.write_table
+
+    def stop_at(table):
+        def write_or_stop(spark, root, name, *rest):
+            if name == table:
+                raise RuntimeError("stopped")
+            return write(spark, root, name, *rest)
+        monkeypatch.setattr(snapshot, "write_table", write_or_stop)
+
+    stop_at("t_test_results")
+    with pytest.raises(RuntimeError):
+        refresh_snapshot(spark, sf_tiny, root, "2023-10-01")
+    with pytest.raises(MissingTableError):
+        snapshot.load_snapshot(spark, root)
+    monkeypatch.setattr(snapshot, "write_table", write)
+    refresh_snapshot(spark, sf_tiny, root, "2023-10-01")
+    first = _shown(spark, root)
+    assert len(first[0]) == 7 and len(first[1]) == 1 and first[0]["write_date"] == dt.datetime(2023, 10, 1)
+
+    stop_at("k_metrics_new")
+    with pytest.raises(RuntimeError):
+        refresh_snapshot(spark, sf_tiny, root, "2024-02-01")
+    assert _shown(spark, root) == first
+    monkeypatch.setattr(snapshot, "write_table", write)
+    refresh_snapshot(spark, sf_tiny, root, "2024-02-01")
+    assert _shown(spark, root)[0]["write_date"] == dt.datetime(2024, 2, 1)
+
+    snapshot.roll_back(spark, root)
+    assert _shown(spark, root) == first
+    turns = len(snapshot.refreshes(spark, root))
+    snapshot.roll_back(spark, root, dt.date(2023, 10, 1))
+    assert len(snapshot.refreshes(spark, root)) == turns
+    with pytest.raises(ValueError):
+        snapshot.roll_back(spark, root, dt.date(2020, 1, 1))
+
+
+def test_rollback_job_ends_at_the_first_refresh(spark, sf_tiny):
+    rows = jobs.snapshot_rollback(spark, sf_tiny).collect()
+    assert {r["as_of"] for r in rows} == {dt.date(2023, 10, 1)} and len(rows) == 7
+    fact = {r["table_name"]: r["row_count"] for r in rows}["sales_and_coeffs"]
+    assert fact == jobs.sales_and_coeffs(spark, sf_tiny, as_of="2023-10-01").count()
