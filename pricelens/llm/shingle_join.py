@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +33,17 @@ from pyspark.sql import DataFrame, functions as F
 from . import sketch
 from .components import components
 from .hashing import mix, shingle_sets
-from .storage import materialise
+from .storage import batches_of, materialise
 from .word_encoding import batch_rows, text_groups
 
 #: Classes of tokens that are indexed in pairs.
 CLASSES = 64
 #: Tokens placed last in the order: the most frequent ones, at most so many.
 FREQUENT_TOKENS = 100_000
-#: Rounds of hubs and narrower entries before the rest is compared in full.
-HUB_ROUNDS = 2
+#: After so many rounds of hubs, entries of at most ``FEW_SETS`` sets are compared in full.
+HUB_ROUNDS, FEW_SETS = 2, 32
+#: Sets that a worker reads at once.
+SETS_AT_ONCE = 256
 
 PROFILES = "doc_id long, n_shingles long, set_id long, shingles binary"
 
@@ -106,7 +108,7 @@ def _profiles(docs: DataFrame, words: int, threshold: int) -> DataFrame:
 def _frequent(sets: DataFrame) -> np.ndarray:
     """The most frequent tokens, by counts of those that recur within a task."""
 
-    def count(batches):
+    def tally(batches):
         held, n = [], 0
         for batch in batches:
             for value in batch.column("shingles").to_pylist():
@@ -118,7 +120,7 @@ def _frequent(sets: DataFrame) -> np.ndarray:
         if held:
             yield _counts(held)
 
-    counted = sets.select("shingles").mapInArrow(count, "token long, n long")
+    counted = sets.select("shingles").mapInArrow(tally, "token long, n long")
     top = counted.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS)
     return np.sort(np.array([r[0] for r in top.collect()], np.int64).view(np.uint64))
 
@@ -226,56 +228,62 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return _with_sets(pairs, sets).mapInArrow(intersect, "a long, b long")
 
 
-def _open_entries(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Entries whose sets are not all connected yet, with each set's component and number of neighbours."""
-    placed = entries.join(groups, "set_id")
-    apart = placed.groupBy("entry").agg(F.count("*").alias("n"), F.min("component").alias("l"), F.max("component").alias("h"),
-                                        F.bool_or("leads").alias("led"))
-    still = placed.join(apart.where("l != h AND led").select("entry", "n"), "entry")
+def _open_entries(entries: DataFrame) -> DataFrame:
+    """Entries whose sets are not all connected yet, with their size ``n`` and each set's number of neighbours."""
+    apart = entries.groupBy("entry").agg(F.count("*").alias("n"), F.min("component").alias("l"), F.max("component").alias("h"),
+                                         F.bool_or("leads").alias("led"))
+    still = entries.join(apart.where("l != h AND led").select("entry", "n"), "entry")
     return still.join(still.groupBy("set_id").agg(F.sum("n").alias("neighbours")), "set_id")
 
 
+def _renamed(frame: DataFrame, merged: DataFrame) -> DataFrame:
+    """``frame`` with components that have been merged under their new names."""
+    names = merged.select(F.col("node").alias("component"), F.col("component").alias("name"))
+    return frame.join(names, "component", "left").withColumn("component", F.coalesce("name", "component")).drop("name")
+
+
+def _links_within(few: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Links between the components of small entries, whose sets are all compared with each other."""
+    others = few.select("entry", F.col("set_id").alias("b"), F.col("component").alias("other"), F.col("leads").alias("other_leads"))
+    pairs = few.join(others, "entry").where("set_id < b AND component != other AND (leads OR other_leads)").select(
+        F.col("set_id").alias("a"), "b", "component", "other").distinct()
+    similar = _verified(pairs.select("a", "b"), sets, threshold)
+    return pairs.join(similar, ["a", "b"]).select(F.col("component").alias("a"), F.col("other").alias("b"))
+
+
 def _links(sets: DataFrame, threshold: int) -> DataFrame:
-    """Each set's component: sets that chains of similar sets connect have the same one."""
-    frequent = _frequent(sets)
-    entries = materialise(_entries(sets, threshold, frequent).distinct().withColumns(
-        {"hubs": F.lit(0).cast("long"), "leads": F.lit(True)}), "entries")
-    groups = sets.select(F.col("set_id"), F.col("set_id").alias("component"))
-    links = None
-    for turn in range(HUB_ROUNDS + 1):
-        still = materialise(_open_entries(entries, groups), "open-entries")
-        if still.isEmpty():
-            break
-        if turn < HUB_ROUNDS:
-            hubs = still.groupBy("entry").agg(F.max(F.struct("neighbours", "set_id")).alias("hub")).select(
-                "entry", F.col("hub.set_id").alias("b"))
-            around = still.join(hubs, "entry").where("set_id != b").select(F.col("set_id").alias("a"), "b", "hubs").distinct()
+    """Each set's component: sets that chains of similar sets connect have the same one.
+
+    Rounds go on until no entry has sets that are neither connected nor compared.
+    Only links between components are followed up, so later rounds are small.
+    """
+    with batches_of(sets.sparkSession, SETS_AT_ONCE):
+        frequent = _frequent(sets)
+        entries = materialise(_entries(sets, threshold, frequent).distinct(), "entries").withColumns(
+            {"component": F.col("set_id"), "hubs": F.lit(0).cast("long"), "leads": F.lit(True)})
+        groups = sets.select("set_id", F.col("set_id").alias("component"))
+        for turn in count():
+            still = materialise(_open_entries(entries), "open-entries")
+            if still.isEmpty():
+                return groups
+            few = F.col("n") <= FEW_SETS if turn >= HUB_ROUNDS else F.lit(False)
+            large = still.where(~few)
+            hubs = large.groupBy("entry").agg(F.max(F.struct("neighbours", "set_id", "component")).alias("hub")).select(
+                "entry", F.col("hub.set_id").alias("b"), F.col("hub.component").alias("hub_component"))
+            around = large.join(hubs, "entry").where("set_id != b").select(
+                F.col("set_id").alias("a"), "b", "component", "hub_component", "hubs").distinct()
             compared = materialise(_compared(around.select("a", "b").distinct(), sets, threshold, frequent), "compared")
-            found = compared.where("similar").select("a", "b")
+            met = around.join(compared, ["a", "b"])
+            links = met.where("similar AND component != hub_component").select(F.col("component").alias("a"), F.col("hub_component").alias("b"))
+            if turn >= HUB_ROUNDS:
+                links = links.union(_links_within(still.where(few), sets, threshold))
             # Sets of one entry meet again only where they share something that this hub doesn't explain.
             seen = F.col("hubs").bitwiseXOR(F.xxhash64("b"))
-            further = around.join(compared, ["a", "b"]).select(
-                F.col("a").alias("set_id"), seen.alias("hubs"), F.inline(F.arrays_zip("token", "leads")))
-            entries = further.groupBy(F.xxhash64("hubs", F.coalesce("token", F.lit(0))).alias("entry"), "set_id", "hubs").agg(
+            further = met.select(F.col("a").alias("set_id"), "component", seen.alias("hubs"), F.inline(F.arrays_zip("token", "leads")))
+            entries = further.groupBy(F.xxhash64("hubs", F.coalesce("token", F.lit(0))).alias("entry"), "set_id", "component", "hubs").agg(
                 F.bool_or("leads").alias("leads"))
-        else:
-            # What is still apart: everything outside an entry's largest group against all its other groups.
-            sizes = still.groupBy("entry", "component").agg(F.count("*").alias("size"))
-            largest = sizes.groupBy("entry").agg(F.max(F.struct("size", "component")).alias("top")).select(
-                "entry", F.col("top.component").alias("main"))
-            outside = still.join(largest, "entry").where("component != main").select("entry", "set_id", "component", "leads")
-            every = still.select("entry", F.col("set_id").alias("other"), F.col("component").alias("other_component"),
-                                 F.col("leads").alias("other_leads"))
-            pairs = outside.join(every, "entry").where("component != other_component AND (leads OR other_leads)").select(
-                F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-            found = materialise(_verified(pairs, sets, threshold), "similar")
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        joined = materialise(components(links), "groups")
-        groups = sets.select("set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "set_id", F.coalesce("component", "set_id").alias("component"))
-    return groups
+            merged = components(links)
+            groups, entries = materialise(_renamed(groups, merged), "groups"), _renamed(entries, merged)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
