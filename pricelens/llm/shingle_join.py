@@ -18,13 +18,14 @@ Every entry's documents are compared with one of them, its hub. Documents that
 this leaves apart can only be alike if they also share a token that the hub
 lacks, so these tokens extend their prefixes and form narrower entries, which get
 hubs of their own. Large groups of near copies thus don't produce all their pairs.
+What two such rounds leave of an entry is compared in blocks, which return links between components only.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations, count
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ from .word_encoding import batch_rows, text_groups
 CLASSES = 64
 #: Tokens placed last in the order: the most frequent ones, at most so many.
 FREQUENT_TOKENS = 100_000
-#: After so many rounds of hubs, entries of at most ``FEW_SETS`` sets are compared in full.
-HUB_ROUNDS, FEW_SETS = 2, 32
+#: Rounds of hubs and narrower entries, and sets of a block when the rest is compared in full.
+HUB_ROUNDS, BLOCK_SETS = 2, 512
 #: Sets that a worker reads at once.
 SETS_AT_ONCE = 256
 
@@ -212,22 +213,6 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: int, frequent: np.nd
     return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long, similar boolean, token array<long>, leads array<boolean>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs whose sets reach the threshold, by exact intersection."""
-
-    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(_similar(common, len(x), len(y), threshold))
-            keep = pa.array(kept, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
-
-    return _with_sets(pairs, sets).mapInArrow(intersect, "a long, b long")
-
-
 def _open_entries(entries: DataFrame) -> DataFrame:
     """Entries whose sets are not all connected yet, with their size ``n`` and each set's number of neighbours."""
     apart = entries.groupBy("entry").agg(F.count("*").alias("n"), F.min("component").alias("l"), F.max("component").alias("h"),
@@ -242,19 +227,56 @@ def _renamed(frame: DataFrame, merged: DataFrame) -> DataFrame:
     return frame.join(names, "component", "left").withColumn("component", F.coalesce("name", "component")).drop("name")
 
 
-def _links_within(few: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Links between the components of small entries, whose sets are all compared with each other."""
-    others = few.select("entry", F.col("set_id").alias("b"), F.col("component").alias("other"), F.col("leads").alias("other_leads"))
-    pairs = few.join(others, "entry").where("set_id < b AND component != other AND (leads OR other_leads)").select(
-        F.col("set_id").alias("a"), "b", "component", "other").distinct()
-    similar = _verified(pairs.select("a", "b"), sets, threshold)
-    return pairs.join(similar, ["a", "b"]).select(F.col("component").alias("a"), F.col("other").alias("b"))
+def linked_labels(sets: list[np.ndarray], labels: np.ndarray, sides: np.ndarray, leads: np.ndarray, threshold: int) -> np.ndarray:
+    """Labels of sets after giving those of similar sets the smallest one; sets of equal labels aren't compared.
+
+    Where ``sides`` has both values, only sets of different sides are.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    names, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+    labels, two_sides = labels.copy(), sides.any() and not sides.all()
+    for i in range(len(sets)):
+        open_sets = (labels != labels[i]) & (leads | leads[i])
+        if two_sides:
+            open_sets &= sides != sides[i]
+        if open_sets.any():
+            held = np.zeros(len(names), np.int64)
+            held[tokens[starts[i]:starts[i] + sizes[i]]] = 1
+            common = np.add.reduceat(held[tokens], starts)
+            alike = open_sets & (100 * common >= threshold * (sizes + sizes[i] - common))
+            if alike.any():
+                together = np.isin(labels, np.append(labels[alike], labels[i]))
+                labels[together] = labels[together].min()
+    return labels
+
+
+def _links_within(still: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Links between components ``a`` and ``b`` of what is left of each entry, by comparing it block by block.
+
+    A set goes to each pair of blocks that its own block is part of, and comes back
+    with at most one link from each.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
+    dealt = (still.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
+                     "component", "leads", "set_id").join(sets.select("set_id", "shingles"), "set_id"))
+
+    def link(table: pa.Table) -> pa.Table:
+        components = table["component"].to_numpy()
+        labels = linked_labels([np.frombuffer(v.as_py(), np.uint64) for v in table["shingles"]], components,
+                               table["block"].to_numpy() != table["low"].to_numpy(), table["leads"].to_numpy(), threshold)
+        changed = labels != components
+        return pa.table([pa.array(components[changed]), pa.array(labels[changed])], ["a", "b"])
+
+    return dealt.groupBy("entry", "low", "high").applyInArrow(link, "a long, b long")
 
 
 def _links(sets: DataFrame, threshold: int) -> DataFrame:
     """Each set's component: sets that chains of similar sets connect have the same one.
 
-    Rounds go on until no entry has sets that are neither connected nor compared.
+    Rounds of hubs connect large groups of near copies and part most other entries.
     Only links between components are followed up, so later rounds are small.
     """
     with batches_of(sets.sparkSession, SETS_AT_ONCE):
@@ -262,21 +284,19 @@ def _links(sets: DataFrame, threshold: int) -> DataFrame:
         entries = materialise(_entries(sets, threshold, frequent).distinct(), "entries").withColumns(
             {"component": F.col("set_id"), "hubs": F.lit(0).cast("long"), "leads": F.lit(True)})
         groups = sets.select("set_id", F.col("set_id").alias("component"))
-        for turn in count():
+        for turn in range(HUB_ROUNDS + 1):
             still = materialise(_open_entries(entries), "open-entries")
             if still.isEmpty():
                 return groups
-            few = F.col("n") <= FEW_SETS if turn >= HUB_ROUNDS else F.lit(False)
-            large = still.where(~few)
-            hubs = large.groupBy("entry").agg(F.max(F.struct("neighbours", "set_id", "component")).alias("hub")).select(
+            if turn == HUB_ROUNDS:
+                return _renamed(groups, components(_links_within(still, sets, threshold)))
+            hubs = still.groupBy("entry").agg(F.max(F.struct("neighbours", "set_id", "component")).alias("hub")).select(
                 "entry", F.col("hub.set_id").alias("b"), F.col("hub.component").alias("hub_component"))
-            around = large.join(hubs, "entry").where("set_id != b").select(
+            around = still.join(hubs, "entry").where("set_id != b").select(
                 F.col("set_id").alias("a"), "b", "component", "hub_component", "hubs").distinct()
             compared = materialise(_compared(around.select("a", "b").distinct(), sets, threshold, frequent), "compared")
             met = around.join(compared, ["a", "b"])
             links = met.where("similar AND component != hub_component").select(F.col("component").alias("a"), F.col("hub_component").alias("b"))
-            if turn >= HUB_ROUNDS:
-                links = links.union(_links_within(still.where(few), sets, threshold))
             # Sets of one entry meet again only where they share something that this hub doesn't explain.
             seen = F.col("hubs").bitwiseXOR(F.xxhash64("b"))
             further = met.select(F.col("a").alias("set_id"), "component", seen.alias("hubs"), F.inline(F.arrays_zip("token", "leads")))
