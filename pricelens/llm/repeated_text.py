@@ -175,6 +175,18 @@ def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, list
                 stack.append([depth, first, left])
 
 
+def merged_spans(spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Spans ``(doc_id, text_key, start, size)`` that cover the same bytes without overlapping."""
+    merged: list[tuple[int, int, int, int]] = []
+    for doc_id, text_key, start, size in sorted(set(spans)):
+        if merged and merged[-1][:2] == (doc_id, text_key) and start <= merged[-1][2] + merged[-1][3]:
+            begin = merged[-1][2]
+            merged[-1] = doc_id, text_key, begin, max(merged[-1][3], start + size - begin)
+        else:
+            merged.append((doc_id, text_key, start, size))
+    return merged
+
+
 def _scan(table: pa.Table, length: int) -> pa.Table:
     """Spans of one part's regions that start earlier in another of them."""
     earliest: dict[tuple[int, bytes], tuple] = {}
@@ -190,10 +202,12 @@ def _scan(table: pa.Table, length: int) -> pa.Table:
         while upto < len(rows) and (upto - at < 500 or rows[upto][0] == rows[upto - 1][0]):
             upto += 1
         chunk, at = rows[at:upto], upto
+        spans = []
         for size, occurrences in maximal_repeats([r[4] for r in chunk], length):
             places = [(chunk[i][1], chunk[i][2], chunk[i][3] + offset) for i, offset in occurrences]
             first = min(places)
-            found += [(*p, size) for p in places if p != first]
+            spans += [(*p, size) for p in places if p != first]
+        found += merged_spans(spans)
     columns = list(zip(*found)) or [()] * 4
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "text_key", "start", "size"])

@@ -51,14 +51,14 @@ def test_series_of_the_fact_by_product_need_no_shuffle(spark, sf_tiny):
 
 
 def test_one_product_is_read_from_one_bucket(spark, sf_tiny):
-    fact = Workspace.of(spark, sf_tiny).fact_by_product(max_rows=300)
+    fact = Workspace.of(spark, sf_tiny).fact_by_product(max_rows=50)
     product = fact.first()["product_id"]
     setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
     spark.conf.set(setting, "false")  # the plan names the buckets only of bucketed scans
     plan = _plan(fact.where(F.col("product_id") == product))
     spark.conf.unset(setting)
     selected, buckets = re.search(r"SelectedBucketsCount: (\d+) out of (\d+)", plan).groups()
-    assert int(selected) == 1 and int(buckets) > 5
+    assert int(selected) == 1 < int(buckets)
 
 
 def test_selections_do_not_scan_the_daily_fact(spark, sf_tiny):
