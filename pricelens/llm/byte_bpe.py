@@ -97,13 +97,19 @@ def _word_blocks(parts: int):
                 for word in set(words).difference(seen):
                     seen[word] = len(seen)
                 docs.append(np.fromiter(map(seen.__getitem__, words), "<u4", len(words)))
+            codes = np.concatenate(docs)
+            # Frequent words get small numbers, which compress well.
+            frequent = np.argsort(-np.bincount(codes, minlength=len(seen)), kind="stable")
+            new_code = np.empty(len(seen), "<u4")
+            new_code[frequent] = np.arange(len(seen))
+            codes = new_code[codes]
             words = [w.encode("utf-8") for w in seen]
+            words = [words[i] for i in frequent.tolist()]
             part = np.array([zlib.crc32(w) % parts for w in words], "<u4")
             order = np.argsort(part, kind="stable")  # the order in which the parts' ids come back
             ids = np.array([i or 0 for i, _ in group], "<i8")
             nulls = np.array([i is None for i, _ in group])
             counts = np.array([len(d) for d in docs], "<u4")
-            codes = np.concatenate(docs)
             rows = [(-1, pack([ids.tobytes(), nulls.tobytes(), counts.tobytes(), byte_planes(part), byte_planes(codes)]))]
             bounds = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1, append=-1)) if words else []
             for a, b in zip(bounds[:-1], bounds[1:]):
