@@ -22,7 +22,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Added to every count, and the whole that shares are parts of.
 SMOOTHING, WHOLE = 5, 1_000_000_000
 #: Shares, of all sources for some terms, that a task compares in one go.
-CELLS = 1 << 18
+CELLS = 1 << 16
 
 
 def _terms(docs: DataFrame) -> DataFrame:
