@@ -43,8 +43,8 @@ CLASSES = 64
 FREQUENT_TOKENS = 100_000
 #: Rounds of hubs and narrower entries, and sets of a block when the rest is compared in full.
 HUB_ROUNDS, BLOCK_SETS = 2, 512
-#: Sets that a worker reads at once.
-SETS_AT_ONCE = 256
+#: Sets or texts that a worker reads at once, and characters of text that it hashes in one go.
+SETS_AT_ONCE, HASHED_CHARS = 256, 250_000
 
 PROFILES = "doc_id long, n_shingles long, set_id long, shingles binary"
 
@@ -79,15 +79,13 @@ def _profiles(docs: DataFrame, words: int, threshold: int) -> DataFrame:
     """Every document's set size, and the sets of those that can have a partner."""
 
     def sets_of(batches):
-        for group in text_groups(batch_rows(batches, "doc_id", "text")):
+        for group in text_groups(batch_rows(batches, "doc_id", "text"), HASHED_CHARS):
             yield group, shingle_sets([(t or "").encode("utf-8") for _, t in group], words)
 
     def tokens(batches):
         for _, sets in sets_of(batches):
             yield np.concatenate(sets)
 
-    path = sketch.recurring(docs, tokens)
-
     def profile(batches):
         [bits] = sketch.load(path)
         for group, sets in sets_of(batches):
@@ -103,7 +101,9 @@ def _profiles(docs: DataFrame, words: int, threshold: int) -> DataFrame:
                 [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                 ["doc_id", "n_shingles", "set_id", "shingles"])
 
-    return materialise(docs.mapInArrow(profile, PROFILES), "profiles")
+    with batches_of(docs.sparkSession, SETS_AT_ONCE):
+        path = sketch.recurring(docs, tokens)
+        return materialise(docs.mapInArrow(profile, PROFILES), "profiles")
 
 
 def _frequent(sets: DataFrame) -> np.ndarray:

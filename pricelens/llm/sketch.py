@@ -22,7 +22,7 @@ from .storage import shared_folder
 #: The bitmap has 2 ** BITS bits (64 MB), in parts of 2 ** PART_BITS bits.
 BITS, PART_BITS = 29, 21
 #: Hashes gathered before a task sends what it has seen.
-GATHERED = 6_000_000
+GATHERED = 3_000_000
 
 SEEN = "part int, once binary, twice binary"
 
