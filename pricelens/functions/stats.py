@@ -17,8 +17,11 @@ from __future__ import annotations
 import math
 from functools import lru_cache
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 ALPHA = 0.05
 # Lower-tail standard normal quantile at ALPHA / 2.
@@ -174,3 +177,28 @@ def jarque_bera_p(n: Column, skew: Column, excess_kurtosis: Column) -> Column:
     """p-value of the Jarque-Bera test: chi-square(2) tail, exp(-JB/2)."""
     jb = n / F.lit(6.0) * (skew * skew + excess_kurtosis * excess_kurtosis / F.lit(4.0))
     return F.exp(-jb / F.lit(2.0))
+
+
+def two_sided_tail(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """P(|T| ≥ |t|) under Student's t, by the same fraction as :func:`regularized_beta` for whole arrays."""
+    a, b, x = df / 2, np.full(len(df), 0.5), df / (df + t * t)
+    mirrored = x >= (a + 1) / (a + b + 2)
+    a, b, x = np.where(mirrored, b, a), np.where(mirrored, a, b), np.where(mirrored, t * t / (df + t * t), x)
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    with np.errstate(divide="ignore"):
+        front = np.exp(log_gamma(a + b) - log_gamma(a) - log_gamma(b) + a * np.log(x) + b * np.log1p(-x)) / a
+    c, d = np.ones(len(x)), 1 / (1 - (a + b) * x / (a + 1))
+    value = d.copy()
+    for m in range(1, 500):
+        for term in (m * (b - m) * x / ((a - 1 + 2 * m) * (a + 2 * m)), -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 1 + 2 * m))):
+            d, c = 1 / (1 + term * d), 1 + term / c
+            value *= d * c
+        if np.all(np.abs(d * c - 1) < 1e-15):
+            break
+    return np.where(mirrored, 1 - front * value, front * value).clip(0, 1)
+
+
+@F.pandas_udf(DoubleType())
+def t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
+    """Two-sided p-value of a t statistic; Spark has no function for this tail."""
+    return pd.Series(two_sided_tail(t.to_numpy(), df.to_numpy()))

@@ -9,10 +9,10 @@ arithmetic on those few numbers, so no task ever holds a series.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import jarque_bera_p, with_t_critical, with_welch
+from ..functions.stats import jarque_bera_p, t_p_value, with_t_critical, with_welch
 
 # Metric name → cleaned fact column.
 METRICS = {"sales": "clean_count_sale", "revenue": "fact_revenue_clean", "profit": "fact_profit_clean"}
@@ -22,6 +22,10 @@ PRICE_UP, PRICE_DOWN = "👍", "👎"
 EFFECT_POSITIVE, EFFECT_NEGATIVE, EFFECT_UNKNOWN = "✅", "❌", "❔"
 NORMAL_TEXT, NOT_NORMAL_TEXT = "Нормальное", "Не нормальное"
 NORMALITY_ALPHA = 0.05
+# Share of false alarms accepted among all verdicts that hold.
+FALSE_DISCOVERY_RATE = 0.05
+# Slices of p-values per factor e, so that no task ranks a large share of all tests.
+P_SLICES = 256
 
 
 def _moments(fact: DataFrame) -> DataFrame:
@@ -152,6 +156,39 @@ def verdict_rings(tests: DataFrame, selected: DataFrame) -> DataFrame:
         ring.cast("int").alias("ring"), F.count(F.lit(1)).alias("repricings")).select("ring", "metric", "direction", "effect", "repricings")
 
 
+def reprice_p_values(fact: DataFrame) -> DataFrame:
+    """Repricings and metrics that could be tested, with the two-sided p-value of their t statistic."""
+    return reprice_ttest(fact).where("t_stat IS NOT NULL").select(
+        "product_code", "current_price_date", "metric", "direction", "effect", t_p_value("t_stat", "welch_df").alias("p_value"))
+
+
+def verdict_false_discovery(tests: DataFrame) -> DataFrame:
+    """Verdicts that hold when false alarms among all tests of a metric are kept to 5 % (Benjamini-Hochberg).
+
+    Ranks over all tests come from slices of the p-values: counts before a slice
+    and the least value after it are running results over the few slices, and
+    ranks within one are counted there. Equal p-values are one row until the end.
+    """
+    sliced = tests.groupBy("metric", "p_value").agg(F.count("*").alias("n")).withColumn(
+        "slice", F.floor(F.log(F.greatest("p_value", F.lit(1e-300))) * P_SLICES))
+    metric = Window.partitionBy("metric").orderBy("slice")
+    within = Window.partitionBy("metric", "slice").orderBy("p_value")
+    earlier, later = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
+    sizes = sliced.groupBy("metric", "slice").agg(F.sum("n").alias("size")).select(
+        "metric", "slice", F.coalesce(F.sum("size").over(metric.rowsBetween(*earlier)), F.lit(0)).alias("before"),
+        F.sum("size").over(Window.partitionBy("metric")).alias("m"))
+    rank = F.col("before") + F.sum("n").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = sliced.join(sizes, ["metric", "slice"]).select("metric", "slice", "p_value", (F.col("m") * F.col("p_value") / rank).alias("ratio"))
+    least_after = ranked.groupBy("metric", "slice").agg(F.min("ratio").alias("least")).select(
+        "metric", "slice", F.min("least").over(metric.rowsBetween(*later)).alias("least_after"))
+    adjusted = ranked.join(least_after, ["metric", "slice"]).select(
+        "metric", "p_value",
+        F.least(F.lit(1.0), F.min("ratio").over(within.rowsBetween(0, Window.unboundedFollowing)), "least_after").alias("adjusted_p"))
+    return tests.join(adjusted, ["metric", "p_value"]).select(
+        "product_code", "current_price_date", "metric", "direction", "effect", "p_value", "adjusted_p",
+        (F.col("adjusted_p") <= FALSE_DISCOVERY_RATE).alias("holds"))
+
+
 def algorithm_effect_summary(results: DataFrame, fact: DataFrame, algorithms: DataFrame) -> DataFrame:
     """Verdict counts per pricing algorithm, metric and conclusion.
 

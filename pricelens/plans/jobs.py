@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (audits, dims, distribution, effects, register, seasonality, selection, smoothing, timeline,
+from ..operators import (audits, dims, distribution, effects, market, register, seasonality, selection, smoothing, timeline,
                          ttest, windows)
 from ..operators import fact as fact_ops
 from ..operators.selection import FilterSpec
@@ -483,6 +483,13 @@ def verdict_rings(spark: SparkSession, data_dir: str, spec: FilterSpec = FilterS
     return ttest.verdict_rings(ttest.reprice_ttest(_ws(spark, data_dir, as_of).fact), reprice_list(spark, data_dir, spec, as_of=as_of))
 
 
+def verdict_false_discovery(spark: SparkSession, data_dir: str,
+                            as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Verdicts that still hold once false alarms among all tested repricings are kept to 5 %."""
+    ws = _ws(spark, data_dir, as_of)
+    return ttest.verdict_false_discovery(ws.publish("reprice_p_values", ttest.reprice_p_values(ws.fact)))
+
+
 def algorithm_effect_summary(spark: SparkSession, data_dir: str,
                              as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Verdict counts per pricing algorithm."""
@@ -513,6 +520,20 @@ def price_elasticity(spark: SparkSession, data_dir: str,
     return effects.price_elasticity(_ws(spark, data_dir, as_of).fact)
 
 
+def market_adjusted_effect(spark: SparkSession, data_dir: str,
+                           as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Change of sales after each repricing beside products of the department whose price stayed."""
+    ws = _ws(spark, data_dir, as_of)
+    return market.market_adjusted_effect(ws.normalized, ws.reprices, ws.src.products, ws.hierarchy, as_of)
+
+
+def shelf_price_check(spark: SparkSession, data_dir: str,
+                      as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
+    """Prices that buyers paid beside the price in force, to find repricings that never reached the shelf."""
+    ws = _ws(spark, data_dir, as_of)
+    return market.shelf_price_check(register.qualifying_lines(ws.src.sales_register, ws.rules), ws.reprices, as_of)
+
+
 def verdict_changes(spark: SparkSession, data_dir: str, as_of_before: str = "2023-10-01",
                     as_of: str = register.DEFAULT_AS_OF) -> DataFrame:
     """Verdicts that changed, appeared or vanished since an earlier report date."""
