@@ -12,13 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricelens.llm import co_training, packing, personal_data, repeated_text, shingle_join
-from pricelens.llm.storage import materialise
+from pricelens.llm.storage import batches_of, materialise
+
+#: Texts that a worker reads at once.
+TEXTS_AT_ONCE = 512
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the co-trained classifier takes for good."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return co_training.classify_quality(docs, labels).where("kept").select(*docs.columns)
+    with batches_of(spark, TEXTS_AT_ONCE):
+        return materialise(co_training.classify_quality(docs, labels).where("kept").select(*docs.columns), "good-quality")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +36,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without strings of 100 bytes that occur earlier; documents of which nothing is left go."""
-    cut = repeated_text.remove_repeats(docs, length=100)
+    with batches_of(spark, TEXTS_AT_ONCE):
+        cut = repeated_text.remove_repeats(docs, length=100)
     # A repeat may end inside a character, whose other bytes go too.
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     changed = F.col("n_removed") > 0
