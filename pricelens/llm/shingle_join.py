@@ -141,7 +141,7 @@ def _frequent_last(tokens: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def _entries(sets: DataFrame, threshold: int, frequent: np.ndarray) -> DataFrame:
-    """Rows ``(entry, set_id)`` of the index."""
+    """Distinct rows ``(entry, set_id)`` of the index."""
     small = math.ceil(CLASSES * 10_000 / threshold ** 2) + 1
     shared = sets.sparkSession.sparkContext.broadcast(frequent)
 
@@ -156,9 +156,10 @@ def _entries(sets: DataFrame, threshold: int, frequent: np.ndarray) -> DataFrame
                 own = prefix_entries(tokens, differences, False) if size <= small else []
                 if size * 100 >= small * threshold:
                     own = own + prefix_entries(tokens, differences, True)
-                entries += own
-                owners += [set_id] * len(own)
-            yield pa.RecordBatch.from_pydict({"entry": pa.array(entries, pa.int64()), "set_id": pa.array(owners, pa.int64())})
+                entries.append(np.unique(np.array(own, np.int64)))
+                owners.append(np.full(len(entries[-1]), set_id, np.int64))
+            if entries:
+                yield pa.RecordBatch.from_pydict({"entry": np.concatenate(entries), "set_id": np.concatenate(owners)})
 
     return sets.select("set_id", "n_shingles", "shingles").mapInArrow(index, "entry long, set_id long")
 
@@ -214,10 +215,16 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: int, frequent: np.nd
 
 
 def _open_entries(entries: DataFrame) -> DataFrame:
-    """Entries whose sets are not all connected yet, with their size ``n`` and each set's number of neighbours."""
-    apart = entries.groupBy("entry").agg(F.count("*").alias("n"), F.min("component").alias("l"), F.max("component").alias("h"),
-                                         F.bool_or("leads").alias("led"))
-    still = entries.join(apart.where("l != h AND led").select("entry", "n"), "entry")
+    """Entries whose sets are not all connected yet, with their size ``n`` and each set's number of neighbours.
+
+    Near copies share hundreds of entries. Of those that hold the same sets, one
+    is kept: it leads to the same comparisons as the others.
+    """
+    apart = entries.groupBy("entry").agg(
+        F.count("*").alias("n"), F.min("component").alias("l"), F.max("component").alias("h"), F.bool_or("leads").alias("led"),
+        F.bit_xor(F.xxhash64("set_id", "leads")).alias("x"), F.bit_xor(F.xxhash64("leads", "set_id")).alias("y"))
+    kept = apart.where("l != h AND led").groupBy("n", "x", "y").agg(F.min("entry").alias("entry")).select("entry", "n")
+    still = entries.join(kept, "entry")
     return still.join(still.groupBy("set_id").agg(F.sum("n").alias("neighbours")), "set_id")
 
 
@@ -281,7 +288,7 @@ def _links(sets: DataFrame, threshold: int) -> DataFrame:
     """
     with batches_of(sets.sparkSession, SETS_AT_ONCE):
         frequent = _frequent(sets)
-        entries = materialise(_entries(sets, threshold, frequent).distinct(), "entries").withColumns(
+        entries = materialise(_entries(sets, threshold, frequent), "entries").withColumns(
             {"component": F.col("set_id"), "hubs": F.lit(0).cast("long"), "leads": F.lit(True)})
         groups = sets.select("set_id", F.col("set_id").alias("component"))
         for turn in range(HUB_ROUNDS + 1):
