@@ -161,6 +161,17 @@ def test_large_groups_of_edited_copies_by_brute_force(spark):
     assert [rows[i]["component_id"] for i in range(len(texts))] == group
 
 
+def test_entries_with_the_same_sets_are_compared_once(spark):
+    members = {1: "ab", 2: "ab", 3: "ab", 4: "abc", 5: "bc", 6: "cd", 7: "a"}
+    component = {"a": 1, "b": 2, "c": 3, "d": 3}
+    rows = [(entry, ord(s), component[s], 0, True) for entry, sets in members.items() for s in sets]
+    rows += [(8, ord(s), component[s], 0, s == "a") for s in "ab"] + [(9, ord(s), component[s], 0, False) for s in "ab"]
+    entries = spark.createDataFrame(rows, "entry long, set_id long, component long, hubs long, leads boolean")
+    left = {r["entry"] for r in shingle_join._open_entries(entries).collect()}
+    # 6 is connected, 7 has one set, 9 has no leading token; in 8, other tokens lead than in 1.
+    assert left == {1, 4, 5, 8}
+
+
 def test_repeats_go_but_for_the_first(docs, nothing):
     rows = by_id(repeated_text.remove_repeats(docs, length=40))
     seen = {}
