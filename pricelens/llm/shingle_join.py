@@ -103,7 +103,7 @@ def _profiles(docs: DataFrame, words: int, threshold: int) -> DataFrame:
 
     with batches_of(docs.sparkSession, SETS_AT_ONCE):
         path = sketch.recurring(docs, tokens)
-        return materialise(docs.mapInArrow(profile, PROFILES), "profiles")
+        return materialise(docs.mapInArrow(profile, PROFILES).withColumn("row", F.monotonically_increasing_id()), "profiles")
 
 
 def _frequent(sets: DataFrame) -> np.ndarray:
@@ -218,13 +218,15 @@ def _open_entries(entries: DataFrame) -> DataFrame:
     """Entries whose sets are not all connected yet, with their size ``n`` and each set's number of neighbours.
 
     Near copies share hundreds of entries. Of those that hold the same sets, one
-    is kept: it leads to the same comparisons as the others.
+    is kept: it leads to the same comparisons as the others. The kept ones are
+    written first, so that Spark knows their size when it joins them.
     """
-    apart = entries.groupBy("entry").agg(
-        F.count("*").alias("n"), F.min("component").alias("l"), F.max("component").alias("h"), F.bool_or("leads").alias("led"),
-        F.bit_xor(F.xxhash64("set_id", "leads")).alias("x"), F.bit_xor(F.xxhash64("leads", "set_id")).alias("y"))
-    kept = apart.where("l != h AND led").groupBy("n", "x", "y").agg(F.min("entry").alias("entry")).select("entry", "n")
-    still = entries.join(kept, "entry")
+    members = entries.groupBy("entry").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id", "leads")).alias("x"),
+                                           F.bit_xor(F.xxhash64("leads", "set_id")).alias("y")).where("n > 1")
+    kept = materialise(members.groupBy("n", "x", "y").agg(F.min("entry").alias("entry")).select("entry", "n"), "kept-entries")
+    held = entries.join(kept, "entry")
+    apart = held.groupBy("entry").agg(F.min("component").alias("l"), F.max("component").alias("h"), F.bool_or("leads").alias("led"))
+    still = held.join(apart.where("l != h AND led"), "entry", "left_semi")
     return still.join(still.groupBy("set_id").agg(F.sum("n").alias("neighbours")), "set_id")
 
 
@@ -310,7 +312,7 @@ def _links(sets: DataFrame, threshold: int) -> DataFrame:
             entries = further.groupBy(F.xxhash64("hubs", F.coalesce("token", F.lit(0))).alias("entry"), "set_id", "component", "hubs").agg(
                 F.bool_or("leads").alias("leads"))
             merged = components(links)
-            groups, entries = materialise(_renamed(groups, merged), "groups"), _renamed(entries, merged)
+            groups, entries = materialise(_renamed(groups, merged), "groups"), materialise(_renamed(entries, merged), "entries")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
@@ -325,9 +327,9 @@ def similar_documents(docs: DataFrame, words: int = 5, threshold: int = 80) -> D
     """
     profiles = _profiles(docs.select("doc_id", "text"), words, threshold)
     candidates = profiles.where("set_id IS NOT NULL")
-    # Equal sets are one node, named by a hash of the set.
-    sets = materialise(candidates.groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles")), "sets")
+    # Equal sets are one node, named by a hash of the set. The choice is written first, so that Spark knows its size when it joins it.
+    chosen = materialise(candidates.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "chosen")
+    sets = materialise(candidates.select("row", "n_shingles", "shingles").join(chosen, "row").drop("row"), "sets")
     groups = _links(sets, threshold)
     named = sets.select("set_id", "doc_id").join(groups, "set_id")
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -27,10 +27,15 @@ GATHERED = 3_000_000
 SEEN = "part int, once binary, twice binary"
 
 
-def _bitmap(bits: np.ndarray) -> bytes:
-    marks = np.zeros(1 << PART_BITS, bool)
-    marks[bits] = True
-    return zlib.compress(np.packbits(marks, bitorder="little").tobytes(), 1)
+def packed(places: np.ndarray) -> bytes:
+    """Ascending places as gaps, byte by byte: most gaps are small, so that only their lowest bytes take space."""
+    gaps = np.diff(places, prepend=places.dtype.type(0)).astype("<u4")
+    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(value: bytes) -> np.ndarray:
+    gaps = np.frombuffer(zlib.decompress(value), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view("<u4").ravel(), dtype=np.int64)
 
 
 def _seen(places: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -43,18 +48,19 @@ def _seen(places: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     low = (1 << PART_BITS) - 1
     for part, (a, b), (c, d) in zip(range(len(cuts)), pairwise(np.searchsorted(once, cuts)), pairwise(np.searchsorted(again, cuts))):
         if b > a:
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "once": [_bitmap(once[a:b] & low)],
-                                              "twice": [_bitmap(again[c:d] & low)]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "once": [packed(once[a:b] & low)],
+                                              "twice": [packed(again[c:d] & low)]})
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part, once, twice = None, np.zeros(1 << (PART_BITS - 3), np.uint8), np.zeros(1 << (PART_BITS - 3), np.uint8)
+    part, once, twice = None, np.zeros(1 << PART_BITS, bool), np.zeros(1 << PART_BITS, bool)
     for batch in batches:
         for row in batch.to_pylist():
-            part, seen = row["part"], np.frombuffer(zlib.decompress(row["once"]), np.uint8)
-            twice |= np.frombuffer(zlib.decompress(row["twice"]), np.uint8) | (once & seen)
-            once |= seen
-    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": [twice.tobytes()]})
+            part, seen = row["part"], unpacked(row["once"])
+            twice[seen[once[seen]]] = True
+            twice[unpacked(row["twice"])] = True
+            once[seen] = True
+    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": [np.packbits(twice, bitorder="little").tobytes()]})
 
 
 def recurring(frame: DataFrame, hashes: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]) -> str:
