@@ -1,4 +1,4 @@
-"""Statistical expressions: Student-t critical value, Welch test, Jarque-Bera.
+"""Statistical expressions: Student-t critical value and Welch test.
 
 Everything here is a native Spark expression. The two-sided 5 % critical
 value of Student's t at real-valued degrees of freedom has no built-in
@@ -173,12 +173,6 @@ def with_welch(df: DataFrame, n1: str, m1: str, v1: str, n2: str, m2: str, v2: s
     return staged.drop(s1, s2)
 
 
-def jarque_bera_p(n: Column, skew: Column, excess_kurtosis: Column) -> Column:
-    """p-value of the Jarque-Bera test: chi-square(2) tail, exp(-JB/2)."""
-    jb = n / F.lit(6.0) * (skew * skew + excess_kurtosis * excess_kurtosis / F.lit(4.0))
-    return F.exp(-jb / F.lit(2.0))
-
-
 def two_sided_tail(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     """P(|T| ≥ |t|) under Student's t, by the same fraction as :func:`regularized_beta` for whole arrays."""
     a, b, x = df / 2, np.full(len(df), 0.5), df / (df + t * t)

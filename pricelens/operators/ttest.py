@@ -4,7 +4,8 @@ For each repricing (product code, date) the cleaned daily values before the
 new price (date < repricing date) are compared with those from the
 repricing date on, by a two-sided Welch t-test at 5 %. Per-repricing
 moments are one grouped aggregation of the fact; the test itself is
-arithmetic on those few numbers, so no task ever holds a series.
+arithmetic on those few numbers. Only the normality test needs the values
+themselves, one for each day of a repricing's window.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import jarque_bera_p, t_p_value, with_t_critical, with_welch
+from ..functions.normality import LEAST_VALUES, with_anderson_darling
+from ..functions.stats import t_p_value, with_t_critical, with_welch
 
 # Metric name → cleaned fact column.
 METRICS = {"sales": "clean_count_sale", "revenue": "fact_revenue_clean", "profit": "fact_profit_clean"}
@@ -28,8 +30,8 @@ FALSE_DISCOVERY_RATE = 0.05
 P_SLICES = 256
 
 
-def _moments(fact: DataFrame) -> DataFrame:
-    """Per (code, repricing) and metric: counts, means, variances, moments."""
+def _moments(fact: DataFrame, series: bool = False) -> DataFrame:
+    """Per (code, repricing) and metric: counts, means, variances, and with ``series`` what the normality test needs."""
     coded = fact.where(F.col("product_code").isNotNull())
     before = F.col("date") < F.col("current_price_date")
     aggs: list[Column] = [F.min_by("delta_price", F.col("product_id")).alias("delta_price")]
@@ -38,25 +40,26 @@ def _moments(fact: DataFrame) -> DataFrame:
         xb = F.when(before, x)
         xa = F.when(~before, x)
         aggs += [F.count(xb).alias(f"{m}__nb"), F.avg(xb).alias(f"{m}__mb"), F.var_samp(xb).alias(f"{m}__vb"),
-                 F.count(xa).alias(f"{m}__na"), F.avg(xa).alias(f"{m}__ma"), F.var_samp(xa).alias(f"{m}__va"),
-                 F.count(x).alias(f"{m}__n"), F.skewness(x).alias(f"{m}__skew"),
-                 F.kurtosis(x).alias(f"{m}__kurt"), F.var_pop(x).alias(f"{m}__vp")]
+                 F.count(xa).alias(f"{m}__na"), F.avg(xa).alias(f"{m}__ma"), F.var_samp(xa).alias(f"{m}__va")]
+        if series:
+            aggs += [F.count(x).alias(f"{m}__n"), F.skewness(x).alias(f"{m}__skew"), F.kurtosis(x).alias(f"{m}__kurt"),
+                     F.avg(x).alias(f"{m}__mean"), F.stddev_samp(x).alias(f"{m}__deviation"), F.collect_list(x).alias(f"{m}__xs")]
     return coded.groupBy("product_code", "current_price_date").agg(*aggs)
 
 
-def _long(moments: DataFrame) -> DataFrame:
+def _long(moments: DataFrame, series: bool = False) -> DataFrame:
+    values = ("nb", "mb", "vb", "na", "ma", "va") + (("n", "skew", "kurt", "mean", "deviation", "xs") if series else ())
     rows = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"),
-                 *[F.col(f"{m}__{s}").alias(s) for s in ("nb", "mb", "vb", "na", "ma", "va", "n",
-                                                           "skew", "kurt", "vp")])
+                 *[F.col(f"{m}__{s}").alias(s) for s in values])
         for m in METRICS])).alias("r")
     return moments.select("product_code", "current_price_date", "delta_price", rows) \
         .select("product_code", "current_price_date", "delta_price", "r.*")
 
 
-def _tested(fact: DataFrame) -> DataFrame:
+def _tested(fact: DataFrame, series: bool = False) -> DataFrame:
     """Long per-metric moments with t statistic, df, critical value and verdict parts."""
-    lg = with_welch(_long(_moments(fact)), "nb", "mb", "vb", "na", "ma", "va")
+    lg = with_welch(_long(_moments(fact, series), series), "nb", "mb", "vb", "na", "ma", "va")
     lg = with_t_critical(lg, "welch_df", "t_crit")
     significant = F.coalesce(F.abs(F.col("t_stat")) > F.col("t_crit"), F.lit(False))
     direction = (F.when(F.col("delta_price") > 0, F.lit("up"))
@@ -77,23 +80,24 @@ def reprice_ttest(fact: DataFrame) -> DataFrame:
         "t_stat", "welch_df", "significant", "direction", "effect")
 
 
+def _with_normality(long: DataFrame) -> DataFrame:
+    """Adds the normality test of each series and ``is_normal``: null for short series, false for constant ones."""
+    tested = with_anderson_darling(long, "xs", "mean", "deviation", "ad_statistic", "ad_p_value")
+    return tested.withColumn("is_normal", F.when(F.col("n") < LEAST_VALUES, F.lit(None).cast("boolean"))
+                             .otherwise(F.coalesce(F.col("ad_p_value") >= NORMALITY_ALPHA, F.lit(False))))
+
+
 def reprice_normality(fact: DataFrame) -> DataFrame:
-    """Whether a repricing's daily cleaned values look normal (Jarque-Bera, 5 %).
+    """Whether a repricing's daily cleaned values look normal (Anderson-Darling, 5 %).
 
-    Uses all days of the window. Fewer than 3 values: undecided (null); a
+    Uses all days of the window. Fewer than eight values: undecided (null); a
     constant series is not normal.
     """
-    lg = _long(_moments(fact))
-    p = jarque_bera_p(F.col("n").cast("double"), F.col("skew"), F.col("kurt"))
-    normal = (F.when(F.col("n") < 3, F.lit(None).cast("boolean"))
-              .when(F.coalesce(F.col("vp"), F.lit(0.0)) <= 0, F.lit(False))
-              .otherwise(p >= F.lit(NORMALITY_ALPHA)))
-    return lg.select("product_code", "current_price_date", "metric",
-                     F.col("n").cast("bigint").alias("n"),
-                     F.when(F.col("vp") > 0, F.col("skew")).alias("skewness"),
-                     F.when(F.col("vp") > 0, F.col("kurt")).alias("excess_kurtosis"),
-                     F.when(F.col("vp") > 0, p).alias("jb_p_value"),
-                     normal.alias("is_normal"))
+    varies = F.col("deviation") > 0
+    return _with_normality(_long(_moments(fact, series=True), series=True)).select(
+        "product_code", "current_price_date", "metric", F.col("n").cast("bigint").alias("n"),
+        F.when(varies, F.col("skew")).alias("skewness"), F.when(varies, F.col("kurt")).alias("excess_kurtosis"),
+        "ad_statistic", "ad_p_value", "is_normal")
 
 
 def verdict(direction: Column, effect: Column) -> Column:
@@ -107,17 +111,11 @@ def verdict(direction: Column, effect: Column) -> Column:
 def ttest_results(fact: DataFrame) -> DataFrame:
     """One row per repricing: verdict text and normality flag per metric.
 
-    Verdicts and normality flags are both functions of the per-repricing
-    moments, so they come from one aggregation, pivoted back to one row.
+    Verdicts and normality flags are both functions of what is gathered per repricing, so they come from one aggregation, pivoted back to one row.
     """
-    lg = _tested(fact)
-    p = jarque_bera_p(F.col("n").cast("double"), F.col("skew"), F.col("kurt"))
-    normal = (F.when(F.col("n") < 3, F.lit(None).cast("boolean"))
-              .when(F.coalesce(F.col("vp"), F.lit(0.0)) <= 0, F.lit(False))
-              .otherwise(p >= F.lit(NORMALITY_ALPHA)))
-    per = lg.select("product_code", "current_price_date", "metric",
+    per = _with_normality(_tested(fact, series=True)).select("product_code", "current_price_date", "metric",
                     verdict(F.col("direction"), F.col("effect")).alias("conclusion"),
-                    normal.alias("is_normal"))
+                    "is_normal")
     # The three metric rows of a repricing come from one input row, so this
     # regrouping reads rows already partitioned by the same key.
     return per.groupBy("product_code", "current_price_date").agg(

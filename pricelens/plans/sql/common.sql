@@ -254,18 +254,42 @@ norm_moments AS (
     FROM norm_base b JOIN norm_mean m USING (product_code, current_price_date, metric)
     GROUP BY b.product_code, b.current_price_date, b.metric, m.n
 ),
+norm_ranked AS (
+    SELECT product_code, current_price_date, metric, x, row_number() OVER (w ORDER BY x) AS i, count(*) OVER w AS n,
+           avg(x) OVER w AS mu, stddev_samp(x) OVER w AS sd
+    FROM norm_base WHERE x IS NOT NULL
+    WINDOW w AS (PARTITION BY product_code, current_price_date, metric)
+),
+norm_scaled AS (
+    SELECT *, (x - mu) / sd AS z, 1 / (1 + abs((x - mu) / sd) / sqrt(8)) AS t FROM norm_ranked WHERE sd > 0 AND n >= 8
+),
+norm_tails AS (
+    -- Logarithm of the normal tail beyond |z|.
+    SELECT *, ln(t / 2) - 4 * pow(1 / t - 1, 2) - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418
+               + t * (-0.18628806 + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223
+               + t * 0.17087277)))))))) AS tail
+    FROM norm_scaled
+),
+norm_ad AS (
+    SELECT product_code, current_price_date, metric,
+           (-n - sum((2 * i - 1) * CASE WHEN z < 0 THEN tail ELSE ln(1 - exp(tail)) END
+                     + (2 * (n - i) + 1) * CASE WHEN z < 0 THEN ln(1 - exp(tail)) ELSE tail END) / n)
+           * (1 + 0.75 / n + 2.25 / (n * n)) AS ad_statistic
+    FROM norm_tails GROUP BY product_code, current_price_date, metric, n
+),
 norm_rows AS (
-    SELECT product_code, current_price_date, metric, n,
+    SELECT product_code, current_price_date, metric, m.n,
            CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) END AS skewness,
-           CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS excess_kurtosis,
-           CASE WHEN m2 > 0 THEN exp(-(n / 6.0 * (pow(m3 / pow(m2, 1.5), 2)
-                                                   + pow(m4 / (m2 * m2) - 3, 2) / 4)) / 2) END AS jb_p_value
-    FROM norm_moments
+           CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS excess_kurtosis, a.ad_statistic,
+           CASE WHEN a.ad_statistic > 150 THEN 0
+                WHEN a.ad_statistic >= 0.6 THEN exp(1.2937 - 5.709 * a.ad_statistic + 0.0186 * pow(a.ad_statistic, 2))
+                WHEN a.ad_statistic >= 0.34 THEN exp(0.9177 - 4.279 * a.ad_statistic - 1.38 * pow(a.ad_statistic, 2))
+                WHEN a.ad_statistic >= 0.2 THEN 1 - exp(-8.318 + 42.796 * a.ad_statistic - 59.938 * pow(a.ad_statistic, 2))
+                ELSE 1 - exp(-13.436 + 101.14 * a.ad_statistic - 223.73 * pow(a.ad_statistic, 2)) END AS ad_p_value
+    FROM norm_moments m LEFT JOIN norm_ad a USING (product_code, current_price_date, metric)
 ),
 norm_flags AS (
-    SELECT *, CASE WHEN n < 3 THEN NULL WHEN coalesce(m2_pos, false) = false THEN false
-                   ELSE jb_p_value >= 0.05 END AS is_normal
-    FROM (SELECT *, jb_p_value IS NOT NULL AS m2_pos FROM norm_rows) x
+    SELECT *, CASE WHEN n >= 8 THEN coalesce(ad_p_value >= 0.05, false) END AS is_normal FROM norm_rows
 ),
 test_verdicts AS (
     SELECT t.product_code, t.current_price_date, t.metric,
