@@ -19,6 +19,12 @@ ERFC_FIT = (-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
             0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277)
 
 
+def varies(values: str) -> Column:
+    """Whether an array's values differ by more than rounding; null without values."""
+    low, high = F.array_min(values), F.array_max(values)
+    return high - low > F.lit(1e-9) * F.greatest(F.abs(low), F.abs(high))
+
+
 def log_upper_tail(t: Column) -> Column:
     """ln P(Z > z) of a standard normal Z for z ≥ 0, given t = 1 / (1 + z / √8)."""
     fit = F.lit(ERFC_FIT[-1])
@@ -35,7 +41,7 @@ def with_anderson_darling(df: DataFrame, values: str, mean: str, deviation: str,
     theirs. Both results are null for fewer than eight values and for constant ones.
     """
     z, tails, n = f"__{statistic}_z", f"__{statistic}_tails", F.size(values).cast("double")
-    testable = (n >= LEAST_VALUES) & (F.col(deviation) > 0)
+    testable = (n >= LEAST_VALUES) & varies(values)
     staged = df.withColumn(z, F.when(testable, F.transform(F.array_sort(values), lambda x: (x - F.col(mean)) / F.col(deviation))))
     near = F.transform(F.transform(z, lambda v: F.lit(1.0) / (F.lit(1.0) + F.abs(v) / F.lit(math.sqrt(8)))), log_upper_tail)
     staged = staged.withColumn(tails, near)

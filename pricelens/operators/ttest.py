@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.normality import LEAST_VALUES, with_anderson_darling
+from ..functions.normality import varies, with_anderson_darling
 from ..functions.stats import t_p_value, with_t_critical, with_welch
 
 # Metric name → cleaned fact column.
@@ -81,22 +81,24 @@ def reprice_ttest(fact: DataFrame) -> DataFrame:
 
 
 def _with_normality(long: DataFrame) -> DataFrame:
-    """Adds the normality test of each series and ``is_normal``: null for short series, false for constant ones."""
+    """Adds the normality test of each series and ``is_normal``.
+
+    Three equal values or more are not normal; others are undecided (null) below eight.
+    """
     tested = with_anderson_darling(long, "xs", "mean", "deviation", "ad_statistic", "ad_p_value")
-    return tested.withColumn("is_normal", F.when(F.col("n") < LEAST_VALUES, F.lit(None).cast("boolean"))
-                             .otherwise(F.coalesce(F.col("ad_p_value") >= NORMALITY_ALPHA, F.lit(False))))
+    constant = (F.col("n") >= 3) & ~varies("xs")
+    return tested.withColumn("is_normal", F.when(constant, F.lit(False)).otherwise(F.col("ad_p_value") >= NORMALITY_ALPHA))
 
 
 def reprice_normality(fact: DataFrame) -> DataFrame:
     """Whether a repricing's daily cleaned values look normal (Anderson-Darling, 5 %).
 
-    Uses all days of the window. Fewer than eight values: undecided (null); a
-    constant series is not normal.
+    Uses all days of the window. Fewer than eight values: undecided (null),
+    except that three or more equal ones are not normal.
     """
-    varies = F.col("deviation") > 0
     return _with_normality(_long(_moments(fact, series=True), series=True)).select(
         "product_code", "current_price_date", "metric", F.col("n").cast("bigint").alias("n"),
-        F.when(varies, F.col("skew")).alias("skewness"), F.when(varies, F.col("kurt")).alias("excess_kurtosis"),
+        F.when(varies("xs"), F.col("skew")).alias("skewness"), F.when(varies("xs"), F.col("kurt")).alias("excess_kurtosis"),
         "ad_statistic", "ad_p_value", "is_normal")
 
 

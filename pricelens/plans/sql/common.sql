@@ -248,6 +248,7 @@ norm_mean AS (
 ),
 norm_moments AS (
     SELECT b.product_code, b.current_price_date, b.metric, m.n,
+           max(b.x) - min(b.x) > 1e-9 * greatest(abs(min(b.x)), abs(max(b.x))) AS varies,
            avg((b.x - m.mu) * (b.x - m.mu)) AS m2,
            avg((b.x - m.mu) * (b.x - m.mu) * (b.x - m.mu)) AS m3,
            avg((b.x - m.mu) * (b.x - m.mu) * (b.x - m.mu) * (b.x - m.mu)) AS m4
@@ -261,7 +262,9 @@ norm_ranked AS (
     WINDOW w AS (PARTITION BY product_code, current_price_date, metric)
 ),
 norm_scaled AS (
-    SELECT *, (x - mu) / sd AS z, 1 / (1 + abs((x - mu) / sd) / sqrt(8)) AS t FROM norm_ranked WHERE sd > 0 AND n >= 8
+    SELECT *, (x - mu) / sd AS z, 1 / (1 + abs((x - mu) / sd) / sqrt(8)) AS t FROM norm_ranked
+    JOIN (SELECT product_code, current_price_date, metric FROM norm_moments WHERE varies) USING (product_code, current_price_date, metric)
+    WHERE n >= 8
 ),
 norm_tails AS (
     -- Logarithm of the normal tail beyond |z|.
@@ -279,8 +282,8 @@ norm_ad AS (
 ),
 norm_rows AS (
     SELECT product_code, current_price_date, metric, m.n,
-           CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) END AS skewness,
-           CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS excess_kurtosis, a.ad_statistic,
+           CASE WHEN varies THEN m3 / pow(m2, 1.5) END AS skewness,
+           CASE WHEN varies THEN m4 / (m2 * m2) - 3 END AS excess_kurtosis, a.ad_statistic,
            CASE WHEN a.ad_statistic > 150 THEN 0
                 WHEN a.ad_statistic >= 0.6 THEN exp(1.2937 - 5.709 * a.ad_statistic + 0.0186 * pow(a.ad_statistic, 2))
                 WHEN a.ad_statistic >= 0.34 THEN exp(0.9177 - 4.279 * a.ad_statistic - 1.38 * pow(a.ad_statistic, 2))
@@ -289,7 +292,7 @@ norm_rows AS (
     FROM norm_moments m LEFT JOIN norm_ad a USING (product_code, current_price_date, metric)
 ),
 norm_flags AS (
-    SELECT *, CASE WHEN n >= 8 THEN coalesce(ad_p_value >= 0.05, false) END AS is_normal FROM norm_rows
+    SELECT *, CASE WHEN n >= 3 AND skewness IS NULL THEN false WHEN n >= 8 THEN ad_p_value >= 0.05 END AS is_normal FROM norm_rows
 ),
 test_verdicts AS (
     SELECT t.product_code, t.current_price_date, t.metric,

@@ -59,7 +59,7 @@ def path_key(*values: object) -> str:
 
 
 #: Part of the names of stored state. Raise it when a change makes stored tables unreadable or wrong.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -48,9 +48,9 @@ def test_levels_agree_with_published_critical_values(spark):
 def test_flags_of_repricings(spark):
     rng, day = random.Random(2), date(2024, 3, 1)
     series = {"bell": [rng.gauss(50, 5) for _ in range(30)], "spikes": [0.0] * 27 + [80.0, 95.0, 400.0],
-              "flat": [3.0] * 30, "short": [1.0, 5.0, 2.0], "none": [None] * 9}
+              "flat": [3.0] * 30, "short": [1.0, 5.0, 2.0], "short flat": [2.0] * 3, "pair": [2.0] * 2, "none": [None] * 9}
     rows = [(code, code, day, day + timedelta(i - 15), 1.0, x, x, x) for code, xs in series.items() for i, x in enumerate(xs)]
     fact = spark.createDataFrame(rows, "product_code string, product_id string, current_price_date date, date date, delta_price double, "
                                        "clean_count_sale double, fact_revenue_clean double, fact_profit_clean double")
     flags = {r["product_code"]: r["is_normal"] for r in reprice_normality(fact).where("metric = 'sales'").collect()}
-    assert flags == {"bell": True, "spikes": False, "flat": False, "short": None, "none": None}
+    assert flags == {"bell": True, "spikes": False, "flat": False, "short": None, "short flat": False, "pair": None, "none": None}
