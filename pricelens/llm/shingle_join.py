@@ -263,11 +263,16 @@ def linked_labels(sets: list[np.ndarray], labels: np.ndarray, sides: np.ndarray,
 def _links_within(still: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Links between components ``a`` and ``b`` of what is left of each entry, by comparing it block by block.
 
-    A set goes to each pair of blocks that its own block is part of, and comes back
+    Many entries overlap around the same set. Those are compared as one, so that
+    their sets are sent once; this leaves out no pair that shares an entry. A set goes to each pair of blocks that its own block is part of, and comes back
     with at most one link from each.
     """
+    hubs = still.groupBy("entry").agg(F.max(F.struct("neighbours", "set_id")).getField("set_id").alias("hub"))
+    around = materialise(still.join(hubs, "entry").groupBy(F.col("hub").alias("entry"), "set_id").agg(
+        F.min("component").alias("component"), F.bool_or("leads").alias("leads")), "around-hubs")
+    sized = around.join(around.groupBy("entry").agg(F.count("*").alias("n")), "entry")
     blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
-    dealt = (still.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    dealt = (sized.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
                      "component", "leads", "set_id").join(sets.select("set_id", "shingles"), "set_id"))
