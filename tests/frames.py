@@ -63,3 +63,17 @@ def assert_same_rows(actual, expected, key: list[str] | None = None, rel: float
     for ra, re_ in zip(a, e):
         for name, x, y in zip(order, ra, re_):
             assert _close(x, y, rel), f"column {name}: {x!r} != {y!r}\nrow {ra}\nvs  {re_}"
+
+
+def broadcast_part(df) -> str:
+    """What builds the tables that a collected frame sent whole to every executor, since their last shuffle, as text."""
+    built, level, inside = [], -1, False
+    for line in df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*("))
+        if "BroadcastExchange" in line:
+            level, inside = depth, True
+        elif depth <= level or "ShuffleQueryStage" in line:
+            inside = False
+        if inside:
+            built.append(line)
+    return "\n".join(built)

@@ -13,6 +13,8 @@ from pricelens.operators import audits, distribution, fact, register, selection,
 from pricelens.operators.selection import ABOUT, ANY, AT_LEAST, AT_MOST, FilterSpec
 from pricelens.sources import schemas
 
+from .frames import broadcast_part
+
 D = dt.date
 T = dt.datetime
 
@@ -127,6 +129,14 @@ def test_window_edges_and_overlaps(spark):
     assert sorted(fast.collect()) == sorted(windows.overlapping_from_pairs(pairs).collect())
 
 
+def test_window_spans_stay_on_the_executors(spark):
+    reprices = windows.reprice_events(reprice_rows(spark, [dict(current_price_date=D(2023, 6, 10), periodic=14)]))
+    lines = register.sales_normalized(register_rows(spark, [dict(recorder_id="in", period=T(2023, 6, 1))]), buyers(spark))
+    pairs = windows.reprice_interval_join(lines, reprices)
+    assert [r["recorder_id"] for r in pairs.collect()] == ["in"]
+    assert "Generate" not in broadcast_part(pairs)
+
+
 def test_midnight_only_lines_on_the_edge_day(spark):
     reprices = windows.reprice_events(reprice_rows(spark, [dict(current_price_date=D(2023, 6, 10), periodic=1)]))
     rows = register_rows(spark, [dict(recorder_id="m", period=T(2023, 6, 12), sale=240.0),
