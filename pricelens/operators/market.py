@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import date_lit
 from .register import SALES_START
-from .windows import REPRICE_KEY
+from .windows import REPRICE_KEY, join_by_week
 
 #: Sums over a department add and take away quantities, which must leave exactly 0 where nothing was sold.
 EXACT = "decimal(38,9)"
@@ -100,16 +100,16 @@ def shelf_price_check(lines: DataFrame, reprices: DataFrame, as_of: str | dt.dat
 
     ``lines`` are qualifying register lines. A price is in force until the day
     before the product's next repricing. ``old_price_lines`` counts lines nearer
-    to the previous price. Prices are laid out by day and lines find theirs by
-    product and day, so one product's lines spread over many tasks.
+    to the previous price. Lines find their price by product and week, so one
+    product's lines spread over many tasks.
     """
     following = F.lead("current_price_date").over(Window.partitionBy("product_id").orderBy("current_price_date"))
     last_day = F.coalesce(F.date_sub(following, 1), date_lit(as_of))
     prices = reprices.select(*REPRICE_KEY, "current_price", "last_price", F.least(last_day, date_lit(as_of)).alias("last_day"))
-    in_force = prices.where("current_price_date <= last_day").select(
-        *REPRICE_KEY, "current_price", "last_price", F.explode(F.sequence("current_price_date", "last_day")).alias("day"))
+    in_force = prices.where("current_price_date <= last_day")
     amount = F.col("sale") + F.coalesce("discount", F.lit(0.0))
-    paid = lines.select("product_id", F.to_date("period").alias("day"), "quantity", amount.alias("amount")).join(in_force, ["product_id", "day"])
+    sold = lines.select("product_id", F.to_date("period").alias("day"), "quantity", amount.alias("amount"))
+    paid = join_by_week(sold, in_force, "current_price_date", "last_day", "day")
     unit = F.col("amount") / F.col("quantity")
     nearer = F.abs(unit - F.col("last_price")) < F.abs(unit - F.col("current_price"))
     found = paid.groupBy(*REPRICE_KEY).agg(F.count("*").alias("lines"), F.count_if(nearer).alias("old_price_lines"),

@@ -12,7 +12,7 @@ from pricelens.operators import market, ttest
 from pricelens.plans import jobs
 from pricelens.plans.workspace import Workspace
 
-from .frames import assert_same_rows, spark_result
+from .frames import assert_same_rows, broadcast_part, spark_result
 
 START, AS_OF = dt.date(2023, 1, 1), dt.date(2024, 2, 1)
 
@@ -99,6 +99,12 @@ def test_shelf_price_check(spark, odd_dir):
     assert_same_rows(spark_result(found), (found.columns, expected))
 
 
+def test_price_spans_stay_on_the_executors(spark, odd_dir):
+    checked = jobs.shelf_price_check(spark, odd_dir)
+    assert checked.collect()
+    assert "Generate" not in broadcast_part(checked)
+
+
 def test_tail_of_student_t():
     t = np.array([0.0, 12.706205, 4.302653, -2.228139, 1.959964, 2.5, 40.0])
     df = np.array([5.0, 1.0, 2.0, 10.0, 1e7, 3.7, 80.0])
