@@ -100,6 +100,15 @@ def test_qualification_and_normalisation(spark):
                         "late": "period_out_of_range"}
 
 
+def test_versions_are_sorted_after_the_shuffle_only(spark):
+    current = register.current_lines(register_rows(spark, [dict(recorder_id="a", quantity=1.0, recorded_at=T(2023, 6, 1)),
+                                                           dict(recorder_id="a", quantity=2.0, recorded_at=T(2023, 6, 2)),
+                                                           dict(recorder_id="a", quantity=2.0, recorded_at=T(2023, 6, 2))]))
+    assert [r["quantity"] for r in current.collect()] == [2.0]
+    plan = current._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "WindowGroupLimit" not in plan
+
+
 # ---- window join ----------------------------------------------------------------
 
 def test_window_edges_and_overlaps(spark):

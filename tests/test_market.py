@@ -99,9 +99,13 @@ def test_shelf_price_check(spark, odd_dir):
     assert_same_rows(spark_result(found), (found.columns, expected))
 
 
-def test_price_spans_stay_on_the_executors(spark, odd_dir):
-    checked = jobs.shelf_price_check(spark, odd_dir)
-    assert checked.collect()
+def test_price_spans_stay_on_the_executors(spark):
+    lines = spark.createDataFrame([("p", dt.datetime(2023, 3, 5, 10), 2.0, 18.0, 2.0), ("q", dt.datetime(2023, 3, 6), 1.0, 7.0, None)],
+                                  "product_id string, period timestamp_ntz, quantity double, sale double, discount double")
+    reprices = spark.createDataFrame([("p", dt.date(2023, 1, 2), 10.0, 8.0), ("q", dt.date(2023, 3, 6), 7.0, 8.0)],
+                                     "product_id string, current_price_date date, current_price double, last_price double")
+    checked = market.shelf_price_check(lines, reprices, "2024-02-01")
+    assert sorted((r["product_id"], r["lines"], r["mean_price"]) for r in checked.collect()) == [("p", 1, 10.0), ("q", 1, 7.0)]
     assert "Generate" not in broadcast_part(checked)
 
 

@@ -131,3 +131,18 @@ def test_rollback_job_ends_at_the_first_refresh(spark, sf_tiny):
     assert {r["as_of"] for r in rows} == {dt.date(2023, 10, 1)} and len(rows) == 7
     fact = {r["table_name"]: r["row_count"] for r in rows}["sales_and_coeffs"]
     assert fact == jobs.sales_and_coeffs(spark, sf_tiny, as_of="2023-10-01").count()
+
+
+def test_table_jobs_have_bounded_tasks(spark):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    with snapshot.bounded_tasks(spark):
+        assert spark.conf.get(setting) == snapshot.TASK_BYTES
+    assert spark.conf.get(setting) == before
+    spark.conf.set(setting, "8MB")
+    try:
+        with snapshot.bounded_tasks(spark):
+            assert spark.conf.get(setting) == "8MB"
+        assert spark.conf.get(setting) == "8MB"
+    finally:
+        spark.conf.unset(setting)
