@@ -19,6 +19,9 @@ batch changes. A batch first fixes its *plan* — the versions that win and
 the versions they replace — before any table changes; every later step is a
 pure function of the plan and of tables this batch has already updated, so
 replaying a batch after a failure gives the same tables.
+
+The first batch, often years of sales, finds no tables to merge with. Each table is
+then written once, from the one before it, and a replay writes them again.
 """
 
 from __future__ import annotations
@@ -49,6 +52,11 @@ DAYS_PER_PARTITION = 7
 
 LEVELS = ("register", "daily", "fact")
 
+# Step of the log that ends a pipeline's first batch.
+LOADED = "loaded"
+# Parts of a register bucket that are sorted apart when the register is first written.
+BUCKET_SLICES = 32
+
 LINES_SCHEMA = T.StructType([
     T.StructField("recorder_id", T.StringType()), T.StructField("line_number", T.IntegerType()),
     T.StructField("product_id", T.StringType()), T.StructField("period", T.TimestampNTZType()),
@@ -129,10 +137,37 @@ class RegisterPipeline:
 
     # ---- one micro-batch ------------------------------------------------------
 
+    def _load(self, batch: DataFrame) -> None:
+        """Write all tables from the first batch."""
+        place = ("part_bucket", "slice")
+        placed = (batch.select(*schemas.SALES_REGISTER.fieldNames(), hash_bucket(LINE_KEY, self.register_buckets).alias(place[0]),
+                               F.pmod(F.hash(*LINE_KEY), F.lit(BUCKET_SLICES)).alias(place[1])))
+        self.register.load(reg.current_lines(placed.repartition(*place), place))
+        if self.level == "register":
+            return
+
+        def load(table: PartitionedTable, rows: DataFrame) -> None:
+            table.load(self._day_parts(rows).hint("rebalance", *table.partition_cols))
+
+        current = self.register.rows().where(self.rules.qualifies())
+        lines = reg.normalize_lines(current, self.sources.counterparty, self.rules)
+        load(self.lines, lines.withColumn("date", F.to_date("period")))
+        load(self.daily, windows.daily_line_totals(self.lines.rows()))
+        if self.level == "fact":
+            daily = windows.daily_reprice_from_totals(
+                self.daily.rows(), windows.reprice_events(self.sources.price_change_coefficients))
+            load(self.fact, fact_ops.sales_and_coeffs(daily, self.sources.products, self.sources.weekly_seasonality))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         self._complete_compaction()
         self.log.begin(batch_id)
+        if self.log.done(batch_id, LOADED):
+            return
+        if not self.log.steps():
+            self._load(batch)
+            self.log.record(batch_id, LOADED)
+            return
         bucket = hash_bucket(LINE_KEY, self.register_buckets)
 
         def plan() -> DataFrame:

@@ -58,6 +58,14 @@ class StepLog:
         last = min((r["batch_id"] for r in rows), default=0)
         return last, {r["step"] for r in rows if r["batch_id"] == last}
 
+    def steps(self) -> set[tuple[int, str]]:
+        """All completed (batch, step) stages."""
+        try:
+            return {(r["batch_id"], r["step"]) for r in
+                    self.spark.read.schema("batch_id long, step string").parquet(self.path).distinct().collect()}
+        except AnalysisException:
+            return set()
+
     def done(self, batch_id: int, step: str) -> bool:
         if self._batch != batch_id:
             self.begin(batch_id)
@@ -103,6 +111,19 @@ class PartitionedTable:
         """Current rows without the storage columns."""
         return self.read().select(*[f.name for f in self.schema.fields])
 
+    def load(self, rows: DataFrame) -> None:
+        """Write the first rows of the table (carrying the partition columns), without a staging copy.
+
+        A load that was stopped is repeated; partitions that only the stopped one wrote are emptied.
+        """
+        left = self._stored().select(*self.partition_cols).distinct().collect()
+        data = rows.select(*[f.name for f in self.schema.fields], F.lit(False).alias(MARKER), *self.partition_cols)
+        if left:
+            data = data.unionByName(self.spark.createDataFrame(left, self.stored_schema[-len(self.partition_cols):])
+                                    .withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
+        (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_cols).parquet(self.path))
+
     def replace_partitions(self, batch_id: int, step_log: StepLog, parts: DataFrame,
                            compute: Callable[[], DataFrame]) -> None:
         """Replace the rows of ``parts`` with ``compute()`` (which carries the partition columns).
