@@ -110,6 +110,20 @@ def test_register_in_one_file_or_in_a_folder(spark, odd_dir, job):
     assert_same_rows(spark_result(getattr(jobs, job)(spark, folder)), spark_result(getattr(jobs, job)(spark, odd_dir)))
 
 
+def test_first_batch_is_written_once_and_replaces_a_stopped_one(spark, odd_dir):
+    src, root = load_sources(spark, odd_dir), tempfile.mkdtemp(prefix="pricelens-first-")
+    pipe = RegisterPipeline(spark, root, src, "fact", **GRAIN)
+    # A stopped first run left sales of a day that the repeated one doesn't hold.
+    day = F.lit("2023-06-01 12:00:00").cast("timestamp_ntz")
+    pipe._load(src.sales_register.limit(50).withColumn("period", day))
+    sold = src.sales_register.where("period < '2023-03-01'")
+    pipe.process_batch(sold, 0)
+    assert not os.path.exists(os.path.join(root, "_staging"))
+    assert_same_rows(spark_result(pipe.current_register()), spark_result(reg.current_lines(sold)))
+    totals = windows.daily_line_totals(reg.sales_normalized(sold, src.counterparty))
+    assert_same_rows(spark_result(pipe.daily.rows()), spark_result(totals.select(pipe.daily.rows().columns)))
+
+
 def test_files_of_a_failed_run_may_be_replaced(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="pricelens-replaced-")
     path = os.path.join(folder, "sales_register.parquet")
