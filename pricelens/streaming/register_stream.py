@@ -98,6 +98,8 @@ class RegisterPipeline:
 
     def current_register(self) -> DataFrame:
         """The current version of every line received so far."""
+        if {step for _, step in self.log.steps()} == {LOADED}:
+            return self.register.rows()     # one version of each line so far
         return reg.current_lines(self.register.rows())
 
     def compact_register(self) -> None:
