@@ -146,3 +146,10 @@ def test_table_jobs_have_bounded_tasks(spark):
         assert spark.conf.get(setting) == "8MB"
     finally:
         spark.conf.unset(setting)
+
+
+def test_shuffles_have_more_parts_for_larger_sources(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with snapshot.bounded_tasks(spark, 1 << 30):
+        assert spark.conf.get(setting) == "256"
+    assert spark.conf.get(setting, None) is None
