@@ -6,9 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators import selection
+from pricelens.operators import register, selection
 from pricelens.plans import jobs
 from pricelens.plans.workspace import Workspace
+from pricelens.sources.tables import load_sources
 
 BATCH_REPORTS = [
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -64,3 +65,9 @@ def test_one_product_is_read_from_one_bucket(spark, sf_tiny):
 def test_selections_do_not_scan_the_daily_fact(spark, sf_tiny):
     plan = _plan(jobs.reprice_list(spark, sf_tiny, selection.EXAMPLE_THRESHOLDS))
     assert "reprice_index" in plan and "sales_and_coeffs" not in plan
+
+
+def test_lines_that_do_not_count_are_judged_before_the_shuffle(spark, sf_tiny):
+    lines = register.qualifying_lines(load_sources(spark, sf_tiny).sales_register)
+    above, _ = _plan(lines.select("recorder_id", "quantity")).split("Exchange", 1)
+    assert "recorder_type" not in above
