@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators import register, selection
+from pricelens.operators import register, selection, ttest
 from pricelens.plans import jobs
 from pricelens.plans.workspace import Workspace
 from pricelens.sources.tables import load_sources
@@ -71,3 +71,10 @@ def test_lines_that_do_not_count_are_judged_before_the_shuffle(spark, sf_tiny):
     lines = register.qualifying_lines(load_sources(spark, sf_tiny).sales_register)
     above, _ = _plan(lines.select("recorder_id", "quantity")).split("Exchange", 1)
     assert "recorder_type" not in above
+
+
+def test_tests_shuffle_days_and_not_what_is_gathered_from_them(spark, sf_tiny):
+    fact = Workspace.of(spark, sf_tiny).fact
+    for frame in (ttest.ttest_results(fact), ttest.reprice_ttest(fact)):
+        _, below = _plan(frame).split("hashpartitioning(")
+        assert "partial_" not in below
