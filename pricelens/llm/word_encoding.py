@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
-#: Distinct words a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words a worker remembers (about 130 bytes each). Then it forgets the later half: frequent words come early.
+REMEMBERED_WORDS = 2_000_000
+#: New words that pass through the tokenizer as one text.
+WORDS_AT_ONCE = 1000
+#: A control character that texts hardly ever hold, put between them.
+DIVIDER = "\x01"
 #: Characters of text encoded in one go; longer texts form a group of their own.
 GROUP_CHARS = 1_000_000
 
@@ -31,11 +36,27 @@ class TextEncoder:
         self._known: dict[bytes, bytes] = {}
         whole, *parts = self._packed(["a Bc.\n\t d", "a", "Bc.", "d"])
         self._by_word = whole == b"".join(parts)
+        one, around = self._packed([DIVIDER, f"a {DIVIDER} d"])
+        self._divider = int.from_bytes(one, "little") if self._by_word and len(one) == 4 and around == parts[0] + one + parts[2] else None
 
     def _packed(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
+    def _packed_words(self, words: list[str]) -> list[bytes]:
+        """Like :meth:`_packed` for single words, with many of them in one text where the divider is a token of its own."""
+        if self._divider is None:
+            return self._packed(words)
+        lots = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        found = []
+        for lot, ids in zip(lots, self._packed([f" {DIVIDER} ".join(lot) for lot in lots]), strict=True):
+            ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self._divider)).tolist()
+            if len(ends) == len(lot) - 1:
+                found += [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)], strict=True)]
+            else:  # some word holds the divider itself
+                found += self._packed(lot)
+        return found
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text is empty."""
         if not self._by_word:
@@ -44,10 +65,10 @@ class TextEncoder:
         words = [(t or "").encode("utf-8").split() for t in texts]
         known = self._known
         if len(known) > REMEMBERED_WORDS:
-            known.clear()
+            known = self._known = dict(islice(known.items(), REMEMBERED_WORDS // 2))
         new = list(set().union(*words).difference(known))
         if new:
-            known.update(zip(new, self._packed([w.decode("utf-8") for w in new]), strict=True))
+            known.update(zip(new, self._packed_words([w.decode("utf-8") for w in new]), strict=True))
         return [b"".join(map(known.__getitem__, ws)) for ws in words]
 
 
