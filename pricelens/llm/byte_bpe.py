@@ -5,21 +5,24 @@ where no match of the split pattern can reach across. A block of documents is
 kept as positions in its own list of distinct words. The lists are shuffled by
 word, so that one task sees every copy of a word and encodes it once; the ids
 return to their blocks, where the positions put the documents together again.
+Positions and lists go through one shuffle, which both steps read, so that the
+positions are on disk once.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from .storage import materialise
 from .word_encoding import batch_rows, text_groups
 
 #: Characters of text in a block. Larger blocks repeat fewer words between them.
@@ -29,7 +32,8 @@ WORD = re.compile(r"\s*\S+|\s+")
 #: White space to Python's patterns but not to the vocabulary's; such texts stay whole.
 UNCLEAR_SPACE = re.compile("[\x1c-\x1f]")
 
-BLOCKS = "block long, part int, payload binary"
+#: ``place`` deals rows out: a part of the words, or a block's documents, whose place is below zero.
+BLOCKS = "place long, block long, part int, payload binary"
 ENCODED = "doc_id long, n_tokens long, ids binary"
 
 
@@ -85,10 +89,14 @@ def _gather(at: np.ndarray, starts: np.ndarray, lengths: np.ndarray, values: np.
 
 
 def _word_blocks(parts: int):
-    """Rows of blocks: documents as word positions (part -1), and distinct words by part."""
+    """Rows of blocks: documents as word positions (part -1), and distinct words by part.
+
+    A block's number also depends on its words. Should Spark have to cut an input again
+    whose rows then come in another order, positions never meet the words of another cut.
+    """
 
     def cut(batches):
-        partition = TaskContext.get().partitionId() << 32
+        partition = TaskContext.get().partitionId()
         for number, group in enumerate(text_groups(batch_rows(batches, "doc_id", "text"), BLOCK_CHARS)):
             seen: dict[str, int] = {}
             docs = []
@@ -114,9 +122,12 @@ def _word_blocks(parts: int):
             bounds = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1, append=-1)) if words else []
             for a, b in zip(bounds[:-1], bounds[1:]):
                 rows.append((int(part[order[a]]), pack([words[i] for i in order[a:b]])))
+            name = f"{partition} {number} ".encode() + b"".join(payload for _, payload in rows)
+            block = int.from_bytes(hashlib.blake2b(name, digest_size=8).digest(), "little") >> 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array([partition + number] * len(rows), pa.int64()), pa.array([r[0] for r in rows], pa.int32()),
-                 pa.array([r[1] for r in rows], pa.binary())], ["block", "part", "payload"])
+                [pa.array([-1 - block if r[0] < 0 else r[0] for r in rows], pa.int64()), pa.array([block] * len(rows), pa.int64()),
+                 pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())],
+                ["place", "block", "part", "payload"])
 
     return cut
 
@@ -129,12 +140,13 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str) -> DataFram
     table gives an empty result.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = materialise(docs.select("doc_id", "text").mapInArrow(_word_blocks(parts), BLOCKS), "word-blocks")
+    placed = docs.select("doc_id", "text").mapInArrow(_word_blocks(parts), BLOCKS).groupBy("place")
 
     def encode_words(table: pa.Table) -> pa.Table:
         encode = _encoding(ranks_path, pattern).encode_ordinary
         known: dict[bytes, bytes] = {}
         payloads = []
+        table = table.filter(pc.greater_equal(table["part"], 0))
         for payload in table["payload"]:
             words = unpack(payload.as_py())
             for word in set(words).difference(known):
@@ -142,12 +154,14 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str) -> DataFram
             ids = [known[w] for w in words]
             payloads.append(pack([byte_planes(np.array([len(i) // 4 for i in ids], "<u4")),
                                   byte_planes(np.frombuffer(b"".join(ids), "<u4"))]))
-        return pa.table({"block": table["block"], "part": table["part"], "payload": pa.array(payloads, pa.binary())})
-
-    def reassemble(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(table["part"].to_pylist(), table["payload"].to_pylist()))
-        ids, nulls, counts, part, codes = unpack(rows[0][1])
-        words = [unpack(payload) for _, payload in rows[1:]]
+        return pa.table({"place": pc.subtract(-1, table["block"]), "block": table["block"], "part": table["part"],
+                         "payload": pa.array(payloads, pa.binary())})
+
+    def reassemble(documents: pa.Table, encoded: pa.Table) -> pa.Table:
+        if not documents.num_rows or documents["part"][0].as_py() >= 0:  # words, which are encoded already
+            return empty
+        ids, nulls, counts, part, codes = unpack(documents["payload"][0].as_py())
+        words = [unpack(payload) for _, payload in sorted(zip(encoded["part"].to_pylist(), encoded["payload"].to_pylist()))]
         lengths, flat = (np.concatenate([np.empty(0, "<u4"), *(from_byte_planes(w[i]) for w in words)]) for i in (0, 1))
         lengths = lengths.astype(np.int64)
         part = from_byte_planes(part)
@@ -162,8 +176,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str) -> DataFram
                          "n_tokens": pa.array(upto - begin, pa.int64()),
                          "ids": pa.array([tokens[4 * a:4 * b] for a, b in zip(begin, upto)], pa.binary())})
 
-    encoded = blocks.where("part >= 0").groupBy("part").applyInArrow(encode_words, BLOCKS)
-    return blocks.where("part < 0").unionByName(encoded).groupBy("block").applyInArrow(reassemble, ENCODED)
+    empty = pa.table({"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
+    return placed.cogroup(placed.applyInArrow(encode_words, BLOCKS).groupBy("place")).applyInArrow(reassemble, ENCODED)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:

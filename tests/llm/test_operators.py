@@ -85,6 +85,15 @@ def test_byte_ids_equal_the_library_and_decode_to_the_text(docs, nothing):
     assert byte_bpe.encode_documents(nothing, BYTE_RANKS, SPLIT_PATTERN).isEmpty()
 
 
+def test_byte_ids_shuffle_word_positions_once(docs, capsys):
+    encoded = byte_bpe.encode_documents(docs, BYTE_RANKS, SPLIT_PATTERN)
+    encoded.collect()
+    encoded.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    # Texts are cut into words once; both steps read that shuffle, and only ids are shuffled again.
+    assert (plan.count("MapInArrow"), plan.count("ReusedExchange"), plan.count("- Exchange")) == (1, 1, 2)
+
+
 def test_similar_documents_by_brute_force(spark, nothing):
     base = [words(i, 120).split() for i in range(4)]
     texts = [None, "", "one two", "One  two", "one two three"]
