@@ -38,8 +38,9 @@ from ..operators import fact as fact_ops
 from ..operators import register as reg
 from ..operators import windows
 from ..operators.register import LINE_KEY, SaleRules
-from ..session import STATE_VERSION, path_key, shared_dir
+from ..session import STATE_VERSION, input_files, path_key, shared_dir
 from ..sources import schemas
+from ..sources.snapshot import bounded_tasks
 from ..sources.tables import Sources, load_sources
 from .tables import PartitionedTable, StepLog, hash_bucket, stage_once
 
@@ -261,7 +262,8 @@ class RegisterPipeline:
         Files only ever arrive: one that changed after it was processed is an error.
         """
         arrived = self._check_arrivals(source)
-        self.start(source, file_glob, max_files_per_trigger).awaitTermination()
+        with bounded_tasks(self.spark, sum(size for _, size, _ in input_files(self.spark, source))):
+            self.start(source, file_glob, max_files_per_trigger).awaitTermination()
         # Only now: files of a failed run may still be replaced.
         arrived.write.mode("append").parquet(f"{self.root}/_arrivals")
 

@@ -121,7 +121,7 @@ class PartitionedTable:
         if left:
             data = data.unionByName(self.spark.createDataFrame(left, self.stored_schema[-len(self.partition_cols):])
                                     .withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
-        (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy(*self.partition_cols).parquet(self.path))
 
     def replace_partitions(self, batch_id: int, step_log: StepLog, parts: DataFrame,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import register as reg
 from pricelens.operators import windows
 from pricelens.plans import jobs
+from pricelens.sources import snapshot
 from pricelens.sources.tables import load_sources
 from pricelens.streaming.register_stream import RegisterPipeline
 
@@ -139,3 +140,13 @@ def test_files_of_a_failed_run_may_be_replaced(spark, odd_dir):
     pq.write_table(table, path)
     with pytest.raises(ValueError, match="changed after it was processed"):
         pipe.run(path)
+
+
+def test_first_batch_has_tasks_that_follow_the_register(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(snapshot, "SOURCE_BYTES_PER_PART", 1000)
+    path, setting = os.path.join(odd_dir, "sales_register.parquet"), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    pipe = RegisterPipeline(spark, tempfile.mkdtemp(prefix="pricelens-parts-"), load_sources(spark, odd_dir), "daily", **GRAIN)
+    parts = []
+    pipe.process_batch = lambda batch, number: parts.append((batch.sparkSession.conf.get(setting), spark.conf.get(setting)))
+    pipe.run(path)
+    assert parts == [(str(-(-os.path.getsize(path) // 1000)),) * 2]
